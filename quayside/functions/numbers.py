@@ -10,10 +10,10 @@ WAREHOUSE_DECIMAL = "decimal(38,9)"
 
 # Decimal text that fits decimal(38,9): optional sign, 1 to 29 integer digits,
 # optional '.' followed by digits; no spaces or exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]{1,29}(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]{1,29}(\.[0-9]+)?\z"
 # The same without a limit on integer digits.
-ANY_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+ANY_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

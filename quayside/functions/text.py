@@ -27,12 +27,12 @@ def email_domain(c: Column | str) -> Column:
     """Domain of a cleaned address (trimmed, lower-cased) with exactly one '@'
     and text on both sides; NULL otherwise."""
     clean = normalised_key(c)
-    return F.when(clean.rlike(r"^[^@]+@[^@]+$"), F.substring_index(clean, "@", -1))
+    return F.when(clean.rlike(r"^[^@]+@[^@]+\z"), F.substring_index(clean, "@", -1))
 
 
 def is_hex_digest(c: Column | str, length: int) -> Column:
     """True when the text is exactly ``length`` hex characters."""
-    return _col(c).rlike(f"^[0-9a-fA-F]{{{length}}}$")
+    return _col(c).rlike(f"^[0-9a-fA-F]{{{length}}}\\z")
 
 
 def named_flags(pairs: list[tuple[str, Column]]) -> Column:

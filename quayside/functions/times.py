@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 EPOCH = _dt.datetime(1970, 1, 1)
 
 _TRAILING_ZERO_OFFSET = r"\+00(:?00)?$"
-_WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-_WALL_CLOCK_WHOLE_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+_WALL_CLOCK_WHOLE_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
