@@ -101,5 +101,5 @@ def timestamp_to_epoch_decimal(c: Column | str) -> Column:
     Text that is not ``YYYY-MM-DD HH:MM:SS`` with an optional fraction gives NULL.
     """
     ts = parse_wall_clock(c)
-    micros = F.timestampdiff("MICROSECOND", F.lit(EPOCH), ts)
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH), ts)
     return (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(10,0)")

@@ -92,6 +92,29 @@ def write_sample_version_history(spark: SparkSession, data_dir: str, table: str)
     return replace_table(spark, sample_version_history(samples(spark, data_dir)), table)
 
 
+def upsert_samples(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+    """Merge sample rows into the current-state table keyed by sha256; a newer
+    or equal version replaces the stored one.  Rerunning changes nothing."""
+    from quayside.sinks.tables import merge_latest
+
+    return merge_latest(spark, table, batch.select(*SAMPLE.payload), ["sha256"], version_rank(SAMPLE.payload))
+
+
+def upsert_signatures(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+    """Merge signature rows into the current-state table keyed by sid."""
+    from quayside.sinks.tables import merge_latest
+
+    return merge_latest(spark, table, batch.select(*SIGNATURE.payload), ["sid"], version_rank(SIGNATURE.payload))
+
+
+def upsert_links(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+    """Merge link rows into a link table keyed by link id; among differing rows
+    of one id the greatest (sid, mid) stands, so reruns never duplicate."""
+    from quayside.sinks.tables import merge_latest
+
+    return merge_latest(spark, table, batch.select("mid", "id", "sid"), ["id"], F.struct("sid", "mid"))
+
+
 # ------------------------------------------------------------------- links
 
 def dedupe_link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
