@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from quayside.operators import columns, relational
 from quayside.sinks import files as file_sinks
-from quayside.sources import files as file_sources
 
 # Each document is a JSON array of field records; nested type objects are kept
 # as their compact JSON text.
-FIELD_RECORD_SCHEMA = "name string, type string"
+FIELD_RECORD_SCHEMA = "struct<name: string, type: string>"
 DICTIONARY_SCHEMA = "row_num int, TableName string, name string, type string"
 
 
@@ -29,11 +28,26 @@ def field_dictionary(fields: DataFrame, table_name: str) -> DataFrame:
     return numbered.select("row_num", "TableName", "name", "type")
 
 
+def field_records(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
+    """``(name, type)`` of every field record of every document.
+
+    Documents are read whole and parsed with ``from_json``, which renders a
+    nested ``type`` object as compact JSON in document order (the JSON file
+    source would keep its original layout).  A document holding a single
+    record object counts as a one-record list.
+    """
+    docs = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+    many = F.from_json("value", f"array<{FIELD_RECORD_SCHEMA}>")
+    one = F.from_json("value", FIELD_RECORD_SCHEMA)
+    records = F.coalesce(many, F.when(one.isNotNull(), F.array(one)), F.array().cast(f"array<{FIELD_RECORD_SCHEMA}>"))
+    return docs.select(F.explode(records).alias("f")).select("f.name", "f.type")
+
+
 def json_to_numbered_csv(spark: SparkSession, paths: Sequence[str] | str, table_name: str, dst: str) -> DataFrame:
     """Field-list documents to one numbered header CSV file (``dst`` replaced).
 
     Returns the written file as read back, in ``row_num`` order.
     """
-    fields = file_sources.read_json_document(spark, paths, FIELD_RECORD_SCHEMA)
+    fields = field_records(spark, paths)
     file_sinks.write_csv_single(field_dictionary(fields, table_name), dst, order_by=["row_num"])
     return spark.read.option("header", "true").schema(DICTIONARY_SCHEMA).csv(dst)
