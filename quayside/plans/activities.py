@@ -75,14 +75,34 @@ def external_meetings(acts: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
 
 # ------------------------------------------------------------------- reports
 
+def activity_report(
+    acts: DataFrame,
+    account: str,
+    activity_type: str,
+    start: str,
+    end: str,
+    zone: str = REPORT_ZONE,
+) -> DataFrame:
+    """Sorted distinct uids of one account's external, undeleted activities of
+    a type (compared lower-cased, untrimmed) whose local date lies in
+    ``start..end`` (inclusive) in ``zone``.
+
+    The account test is a bare-column equality, pushed into the scan.
+    """
+    rows = filters.filter_equals(acts, "account_crm_id", account)
+    rows = filters.filter_equals_ignore_case(rows, "activity_type", activity_type)
+    rows = filters.filter_flag_true(rows, "external")
+    rows = filters.filter_not_deleted(rows, DELETE_FLAGS)
+    rows = rows.where(filters.in_local_date_range(activity_instant(), zone, start, end))
+    return relational.sort_rows(relational.distinct_keys(rows, ["uid"]), ["uid"])
+
+
 def external_meeting_uids(
     acts: DataFrame, account: str, start: str, end: str, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Sorted distinct uids of one account's external, undeleted meetings whose
     local date lies in ``start..end``."""
-    rows = filters.filter_equals(acts, "account_crm_id", account).where(is_external_meeting())
-    rows = rows.where(filters.in_local_date_range(activity_instant(), zone, start, end))
-    return relational.sort_rows(relational.distinct_keys(rows, ["uid"]), ["uid"])
+    return activity_report(acts, account, "meeting", start, end, zone)
 
 
 def external_meeting_uids_report(spark: SparkSession, data_dir: str) -> DataFrame:

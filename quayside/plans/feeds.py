@@ -227,6 +227,13 @@ def promote_feed(
     return spark.table(target)
 
 
+def promote_staging(
+    spark: SparkSession, feed: Feed, staging: str, target: str, quarantine: str | None = None
+) -> DataFrame:
+    """Promote the rows of a staging (landing) catalog table into ``target``."""
+    return promote_feed(spark, feed, spark.table(staging), target, quarantine)
+
+
 def land_and_promote_all(
     spark: SparkSession,
     dumps: dict[str, Sequence[str]],

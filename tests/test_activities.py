@@ -87,3 +87,11 @@ def test_local_range_filter_is_exact_at_bounds(spark):
     df = spark.createDataFrame([(s,) for s in stamps], "t string").select(F.col("t").cast("timestamp_ntz").alias("ts"))
     kept = filters.filter_local_date_range(df, "ts", "America/Los_Angeles", "2022-12-15", "2023-03-15")
     assert sorted(str(r.ts) for r in kept.collect()) == ["2022-12-15 08:00:00", "2023-03-16 06:59:59.999999"]
+
+
+def test_activity_report_by_type(spark, small_dir):
+    acts = A.activities(spark, small_dir)
+    calls = A.activity_report(acts, A.REPORT_ACCOUNT, "Call", A.REPORT_START, A.REPORT_END)
+    meetings = A.activity_report(acts, A.REPORT_ACCOUNT, "MEETING", A.REPORT_START, A.REPORT_END)
+    assert rows_of(meetings) == rows_of(A.external_meeting_uids_report(spark, small_dir))
+    assert not set(rows_of(calls)) & set(rows_of(meetings))
