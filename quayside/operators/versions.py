@@ -31,12 +31,53 @@ def version_history(
 
     Adds ``version_no`` (1-based), ``valid_from``, ``valid_to`` (the next
     version's ``valid_from``, NULL for the last) and ``is_current``.
+
+    A window per key would sort each key's versions in one task, so a key
+    holding a third of all rows would hold a third of the work.  Instead the
+    rows are range-partitioned on (keys, order) and sorted within partitions;
+    a key then spans one or more consecutive *blocks* (its rows inside one
+    partition).  Positions and the next value are found inside each block,
+    and per-block offsets come from a table of blocks, which holds at most one
+    row per key and partition.  The sorted rows are checkpointed so both
+    passes see one partitioning.  ``order`` must make rows of a key distinct
+    (ties would be numbered in any order).
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.select(
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key_cols = [F.col(k) for k in keys]
+    sorted_rows = (
+        df.withColumn("_qs_from", valid_from)
+        .repartitionByRange(parts, *key_cols, *order)
+        .sortWithinPartitions(*key_cols, *order)
+        .withColumn("_qs_pid", F.spark_partition_id())
+        .withColumn("_qs_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    in_block = Window.partitionBy("_qs_pid", *keys).orderBy("_qs_pos")
+    local = sorted_rows.withColumn("_qs_i", F.row_number().over(in_block)).withColumn(
+        "_qs_next", F.lead("_qs_from").over(in_block)
+    )
+    blocks = sorted_rows.groupBy("_qs_pid", *keys).agg(
+        F.count(F.lit(1)).alias("_qs_n"), F.min_by("_qs_from", "_qs_pos").alias("_qs_first")
+    )
+    across = Window.partitionBy(*keys).orderBy("_qs_pid")
+    blocks = blocks.select(
+        F.col("_qs_pid").alias("_qs_bpid"),
+        *[F.col(k).alias(f"_qs_k_{i}") for i, k in enumerate(keys)],
+        "_qs_n",
+        F.coalesce(F.sum("_qs_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_qs_off"),
+        F.lead("_qs_first").over(across).alias("_qs_next_first"),
+        F.lead("_qs_pid").over(across).isNull().alias("_qs_last_block"),
+    )
+    cond = F.col("_qs_pid") == F.col("_qs_bpid")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_qs_k_{i}"))
+    joined = local.join(blocks, cond)
+    block_end = F.col("_qs_i") == F.col("_qs_n")
+    return joined.select(
         *df.columns,
-        F.row_number().over(w).alias("version_no"),
-        valid_from.alias("valid_from"),
-        F.lead(valid_from).over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        (F.col("_qs_off") + F.col("_qs_i")).cast("int").alias("version_no"),
+        F.col("_qs_from").alias("valid_from"),
+        F.when(block_end, F.col("_qs_next_first")).otherwise(F.col("_qs_next")).alias("valid_to"),
+        (block_end & F.col("_qs_last_block")).alias("is_current"),
     )

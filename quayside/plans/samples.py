@@ -80,7 +80,7 @@ def sample_version_history(df: DataFrame) -> DataFrame:
     return versions.version_history(
         df.dropDuplicates(),
         ["sha256"],
-        [version_time().alias("_t"), *[F.col(c) for c in SAMPLE.payload]],
+        [version_time(), *[F.col(c) for c in SAMPLE.payload]],
         version_time(),
     )
 

@@ -115,3 +115,21 @@ def test_components_on_links(spark, small_dir):
         for m in members:
             want[m] = (root, len(members))
     assert got == want
+
+
+def test_version_history_with_a_hot_key_matches_window(spark):
+    from pyspark.sql import Window
+
+    from quayside.operators import versions
+
+    # made-up versions: one key holds most rows, spread over many partitions
+    rows = [("hot", i, f"v{i:05d}") for i in range(3000)] + [(f"k{i % 7}", i, f"w{i}") for i in range(200)]
+    rows += [(None, 1, "n1"), (None, 2, "n2"), ("k1", None, "tie-null")]
+    df = spark.createDataFrame(rows, "k string, t int, p string")
+    got = versions.version_history(df, ["k"], [F.col("t"), F.col("p")], F.col("t"))
+    w = Window.partitionBy("k").orderBy("t", "p")
+    want = df.select(
+        "*", F.row_number().over(w).alias("version_no"), F.col("t").alias("valid_from"),
+        F.lead("t").over(w).alias("valid_to"), F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+    )
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
