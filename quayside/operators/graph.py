@@ -60,16 +60,27 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star centred on its smallest node.
+
+    Edges are oriented larger -> smaller, so that holds exactly when no node
+    is both a leaf (``a``) and a centre (``b``) and no leaf has two edges; a
+    single aggregation answers both.
+    """
+    roles = edges.select(F.col("a").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).union(
+        edges.select(F.col("b").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    per = roles.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    bad = per.where((F.col("leaf") > 1) | ((F.col("leaf") >= 1) & (F.col("centre") == 1)))
+    return bad.limit(1).count() == 0
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge frame ``(a, b)`` of
     text labels; ``root`` is the smallest label of the node's component."""
     current = _canonical(edges).checkpoint(eager=True)
-    while True:
-        step = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
-        current = step
-        if changed == 0:
-            break
+    while not _is_star_forest(current):
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
     # converged: every non-root node has exactly one edge, to its root
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).distinct()

@@ -20,7 +20,7 @@ tables, used by the test suite as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import numbers, text, times
@@ -152,6 +152,31 @@ def approx_distinct_meetings_per_account(spark: SparkSession, data_dir: str) ->
     )
 
 
+def account_meeting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: distinct local days with an external, undeleted meeting,
+    the first and last such day, and the longest gap in days between two
+    consecutive meeting days (NULL with a single day).
+
+    Rows are reduced to distinct (account, local day) pairs before the
+    per-account window, so the window never holds more rows than the account
+    has meeting days, whatever its share of the activity rows.
+    """
+    days = (
+        external_meetings(activities(spark, data_dir))
+        .where(F.col("account_crm_id").isNotNull() & F.col("local_date").isNotNull())
+        .select("account_crm_id", "local_date")
+        .distinct()
+    )
+    w = Window.partitionBy("account_crm_id").orderBy("local_date")
+    gaps = days.withColumn("gap", F.datediff("local_date", F.lag("local_date").over(w)))
+    return gaps.groupBy("account_crm_id").agg(
+        F.count(F.lit(1)).alias("meeting_days"),
+        F.min("local_date").alias("first_meeting_day"),
+        F.max("local_date").alias("last_meeting_day"),
+        F.max("gap").alias("longest_gap_days"),
+    )
+
+
 def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CRM account row: activity rows, distinct uids and the latest instant.
 
@@ -382,6 +407,16 @@ WHERE qualifies AND account_crm_id IS NOT NULL
 GROUP BY account_crm_id
 """
 
+ACCOUNT_MEETING_GAPS_SQL = _ACTIVITY_PARSED_SQL + """
+SELECT account_crm_id, count(*) AS meeting_days, min(local_date) AS first_meeting_day,
+       max(local_date) AS last_meeting_day, max(gap) AS longest_gap_days
+FROM (SELECT account_crm_id, local_date,
+             CAST(local_date - lag(local_date) OVER (PARTITION BY account_crm_id ORDER BY local_date) AS INTEGER) AS gap
+      FROM (SELECT DISTINCT account_crm_id, local_date FROM located
+            WHERE qualifies AND account_crm_id IS NOT NULL AND local_date IS NOT NULL))
+GROUP BY account_crm_id
+"""
+
 ACCOUNT_ACTIVITY_SUMMARY_SQL = _ACTIVITY_PARSED_SQL + """
 SELECT a.id, a.account_crm_id,
        CAST(count(p.account_crm_id) AS BIGINT) AS activity_rows,

@@ -192,6 +192,28 @@ def family_signature_category_matrix(spark: SparkSession, data_dir: str) -> Data
     return joined.groupBy("family_key", "category").agg(F.countDistinct("mid").alias("samples"))
 
 
+def signature_category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signature category and creation month of samples: distinct matched
+    samples, all distinct samples created that month, and the share.
+
+    A sample's month comes from any of its rows with a readable create_date; a
+    sample created in two months counts in both.  Every side is reduced to
+    distinct pairs before the joins; the month totals hold one row per month.
+    """
+    month = F.date_format(times.parse_wall_clock("create_date", fraction=False), "yyyy-MM")
+    made = samples(spark, data_dir).select("mid", month.alias("month")).where(F.col("month").isNotNull() & F.col("mid").isNotNull()).distinct()
+    totals = made.groupBy("month").agg(F.count(F.lit(1)).alias("month_samples"))
+    pairs = links(spark, data_dir).select("mid", "sid").where(F.col("mid").isNotNull() & F.col("sid").isNotNull()).distinct()
+    cats = signatures(spark, data_dir).select("sid", "category").where(F.col("category").isNotNull()).distinct()
+    matched = pairs.join(cats, "sid").select("mid", "category").distinct().join(made, "mid")
+    per = matched.groupBy("category", "month").agg(F.countDistinct("mid").alias("matched_samples"))
+    out = per.join(totals, "month")
+    return out.select(
+        "category", "month", "matched_samples", "month_samples",
+        (F.col("matched_samples") / F.col("month_samples")).alias("share"),
+    )
+
+
 # ----------------------------------------------------------------- samples
 
 def family_daily_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,6 +399,23 @@ JOIN signatures g ON g.sid = l.sid
 GROUP BY 1, 2
 """
 
+SIGNATURE_CATEGORY_MONTHLY_SHARE_SQL = """
+WITH made AS (
+  SELECT DISTINCT mid, strftime(try_strptime(create_date, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month
+  FROM malware_samples WHERE mid IS NOT NULL AND try_strptime(create_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), totals AS (SELECT month, count(*) AS month_samples FROM made GROUP BY month),
+matched AS (
+  SELECT DISTINCT g.category, m.month, m.mid
+  FROM (SELECT DISTINCT mid, sid FROM sample_signature_links WHERE mid IS NOT NULL AND sid IS NOT NULL) l
+  JOIN (SELECT DISTINCT sid, category FROM signatures WHERE category IS NOT NULL) g ON g.sid = l.sid
+  JOIN made m ON m.mid = l.mid
+)
+SELECT category, month, count(*) AS matched_samples, t.month_samples,
+       count(*) / t.month_samples AS share
+FROM matched JOIN totals t USING (month)
+GROUP BY category, month, t.month_samples
+"""
+
 FAMILY_DAILY_NEW_SAMPLES_SQL = r"""
 SELECT lower(regexp_replace(family, '^\s+|\s+$', '', 'g')) AS family_key,
        CAST(try_strptime(create_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS create_day,

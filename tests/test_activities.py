@@ -28,6 +28,7 @@ REPORTS = [
     (A.participant_email_domains, A.PARTICIPANT_EMAIL_DOMAINS_SQL),
     (A.orphan_participants, A.ORPHAN_PARTICIPANTS_SQL),
     (A.meeting_participant_counts, A.MEETING_PARTICIPANT_COUNTS_SQL),
+    (A.account_meeting_gaps, A.ACCOUNT_MEETING_GAPS_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ REPORTS = [
     (S.duplicate_hash_conflicts, S.DUPLICATE_HASH_CONFLICTS_SQL),
     (S.hash_format_validation, S.HASH_FORMAT_VALIDATION_SQL),
     (S.signature_version_range_check, S.SIGNATURE_VERSION_RANGE_CHECK_SQL),
+    (S.signature_category_monthly_share, S.SIGNATURE_CATEGORY_MONTHLY_SHARE_SQL),
 ]
 
 
