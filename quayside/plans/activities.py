@@ -353,7 +353,7 @@ ACTIVITY_TYPE_COUNTS_STATEMENT = (
 )
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # DuckDB statements over the raw tables (registered as views by name) that
 # state what each report returns.
 

@@ -324,7 +324,7 @@ def clustered_sample_table(spark: SparkSession, data_dir: str, table: str) -> Da
     return write_clustered_table(spark, rows, table, ["mid"])
 
 
-# --------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 
 _VERSION_ORDER_SAMPLE = ", ".join(
     ["try_strptime(update_date, '%Y-%m-%d %H:%M:%S') DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in SAMPLE.payload]

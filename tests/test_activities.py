@@ -1,4 +1,4 @@
-"""CRM activity reports against their reference SQL, on two data sizes."""
+"""CRM activity reports against their DuckDB check SQL, on two data sizes."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Sample, signature and link analytics against reference SQL or brute force."""
+"""Sample, signature and link analytics against DuckDB check SQL or brute force."""
 
 from __future__ import annotations
 
