@@ -23,6 +23,40 @@ def hourly_meeting_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_hourly_updates(spark: SparkSession, updates: DataFrame, result_dir: str) -> None:
+    """Fold updated (account, hour, count) rows into the day-partitioned result.
+
+    Only the days present in ``updates`` are rewritten: their stored rows,
+    minus the updated keys, plus the updates.  The kept rows are checkpointed
+    first because a folder cannot be overwritten from a query that reads it.
+    Replaying the same updates gives the same result.
+    """
+    keyed = updates.withColumn("day", F.to_date("window_start"))
+    days = keyed.select("day").distinct()
+    merged = keyed
+    if _exists(spark, result_dir):
+        stored = spark.read.parquet(result_dir).join(days, "day", "left_semi")
+        kept = stored.join(keyed.select("account_crm_id", "window_start"), ["account_crm_id", "window_start"], "left_anti")
+        merged = kept.select(*keyed.columns).unionByName(keyed).checkpoint(eager=True)
+    # one file per touched day: a day holds at most accounts x 24 update rows
+    (
+        merged.repartition("day").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(result_dir)
+    )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_hourly_counts(spark: SparkSession, result_dir: str) -> DataFrame:
+    return spark.read.parquet(result_dir).select("account_crm_id", "window_start", "meeting_rows")
+
+
 def meeting_counts_hourly_stream(
     spark: SparkSession,
     source_dir: str,
@@ -35,10 +69,12 @@ def meeting_counts_hourly_stream(
 
     ``schema`` (a ``StructType`` or DDL string) is the activity files' schema.
 
-    No watermark is set, so a late row still counts in its own hour.  Each
-    micro-batch writes the complete result table over ``result_dir``; writing
-    is idempotent per batch, and the aggregation state is restored from the
-    checkpoint on restart.
+    No watermark is set, so a late row still counts in its own hour.  The
+    aggregation runs in update mode: each micro-batch emits only the groups
+    whose counts changed, and those are merged into a result folder
+    partitioned by day, rewriting only the touched days.  The aggregation
+    state is restored from the checkpoint on restart, and a replayed batch
+    merges to the same result.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -46,10 +82,10 @@ def meeting_counts_hourly_stream(
     counts = hourly_meeting_counts(reader.parquet(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        merge_hourly_updates(spark, batch, result_dir)
 
     return (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

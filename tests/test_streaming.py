@@ -81,5 +81,5 @@ def test_hourly_counts_include_late_rows(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/staged{i}")
         _arrive([os.path.join(f"{scratch}/staged{i}", f) for f in os.listdir(f"{scratch}/staged{i}") if f.endswith(".parquet")], inbox)
         stream_activities.meeting_counts_hourly_stream(spark, inbox, schema, result, ck).awaitTermination()
-    got = [(r.account_crm_id, str(r.window_start), r.meeting_rows) for r in spark.read.parquet(result).collect()]
+    got = [(r.account_crm_id, str(r.window_start), r.meeting_rows) for r in stream_activities.read_hourly_counts(spark, result).collect()]
     assert got == [("A", "2023-01-01 10:00:00", 3)]
