@@ -20,7 +20,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import numbers, text
@@ -246,28 +246,33 @@ def land_and_promote_all(
     ``dumps`` maps a feed name (``sample``, ``signature``, ``link``) to its dump
     files.  Landing folders go under ``landing_root``; typed tables
     ``<feed>_events`` and quarantine tables ``<feed>_quarantine`` go in
-    ``database``.  Counts come from the written data, so
-    ``source_rows = landed_rows = promoted_rows + quarantined_rows`` can be
-    checked by the caller.
+    ``database``.  The source, promoted and quarantined counts are observed
+    metrics of the passes that land, append and divert the rows, so counting
+    costs no extra read of the dumps; the landed count comes from the Parquet
+    footers.  ``source_rows = landed_rows = promoted_rows + quarantined_rows``
+    can then be checked by the caller.
     """
     at = at or run_instant()
     rows = []
     for name, paths in dumps.items():
         feed = FEEDS[name]
-        source = read_feed_dump(spark, feed, paths)
-        source_rows = source.count()
+        source_obs, promoted_obs, quarantined_obs = Observation(), Observation(), Observation()
+        source = read_feed_dump(spark, feed, paths).observe(source_obs, F.count(F.lit(1)).alias("n"))
         dst = f"{landing_root.rstrip('/')}/{name}"
         file_sinks.write_parquet(land(source, feed, at), dst)
         landed = spark.read.parquet(dst)
         target, quarantine = f"{database}.{name}_events", f"{database}.{name}_quarantine"
-        before = spark.table(target).count() if spark.catalog.tableExists(target) else 0
-        promote_feed(spark, feed, landed, target, quarantine)
+        ensure_table(spark, target, typed_schema(feed))
+        typed = typed_rows(landed, feed).observe(promoted_obs, F.count(F.lit(1)).alias("n"))
+        table_sinks.append_table(typed, target)
+        diverted = quarantine_rows(landed, feed).observe(quarantined_obs, F.count(F.lit(1)).alias("n"))
+        diverted.write.mode("append").format("parquet").saveAsTable(quarantine)
         rows.append((
             name,
-            source_rows,
+            source_obs.get["n"],
             landed.count(),
-            spark.table(target).count() - before,
-            quarantine_rows(landed, feed).count(),
+            promoted_obs.get["n"],
+            quarantined_obs.get["n"],
         ))
     schema = "feed string, source_rows bigint, landed_rows bigint, promoted_rows bigint, quarantined_rows bigint"
     return spark.createDataFrame(rows, schema)
