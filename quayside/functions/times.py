@@ -12,8 +12,14 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The Unix epoch as a UTC wall-clock value.
-EPOCH = _dt.datetime(1970, 1, 1)
+# The Unix epoch as a UTC wall-clock text; literals are built as
+# timestamp_ntz from text so no session or machine zone is involved.
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def epoch_ntz() -> Column:
+    """The Unix epoch as a ``timestamp_ntz`` literal."""
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 _TRAILING_ZERO_OFFSET = r"\+00(:?00)?$"
 _WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
@@ -81,7 +87,7 @@ def format_utc(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Co
 
 def epoch_seconds_to_date(c: Column | str, zone: str = "UTC") -> Column:
     """Epoch seconds to the calendar date in ``zone``."""
-    ts = F.timestamp_add("SECOND", _col(c).cast("bigint"), F.lit(EPOCH))
+    ts = F.timestamp_add("SECOND", _col(c).cast("bigint"), epoch_ntz())
     return local_date(ts, zone)
 
 
@@ -101,5 +107,5 @@ def timestamp_to_epoch_decimal(c: Column | str) -> Column:
     Text that is not ``YYYY-MM-DD HH:MM:SS`` with an optional fraction gives NULL.
     """
     ts = parse_wall_clock(c)
-    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH), ts)
+    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
     return (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(10,0)")
