@@ -475,6 +475,15 @@ SELECT uid, lead_id, account_crm_id, activity_at, activity_type,
 FROM parsed
 """
 
+ACTIVITIES_BY_LOCAL_MONTH_SQL = _ACTIVITY_PARSED_SQL + """
+SELECT uid, lead_id, account_crm_id, activity_at, activity_type,
+       CASE lower(external) WHEN 'true' THEN true WHEN 'false' THEN false END AS external,
+       CASE lower(deleted) WHEN 'true' THEN true WHEN 'false' THEN false END AS deleted,
+       CASE lower(is_source_hard_deleted) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_source_hard_deleted,
+       strftime(local_date, '%Y-%m') AS local_month
+FROM located
+"""
+
 ACCOUNT_CRM_ID_CONFLICTS_SQL = """
 SELECT account_crm_id, count(*) AS account_count, list_sort(list(id)) AS ids
 FROM crm_accounts GROUP BY account_crm_id HAVING count(*) >= 2

@@ -337,6 +337,24 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+_VERSION_ORDER_SIGNATURE = ", ".join(
+    ["try_strptime(update_date, '%Y-%m-%d %H:%M:%S') DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in SIGNATURE.payload]
+)
+
+LATEST_SIGNATURE_PER_SID_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY sid ORDER BY {_VERSION_ORDER_SIGNATURE}) AS rn
+  FROM signatures)
+WHERE rn = 1
+"""
+
+LINK_PER_ID_SQL = """
+SELECT mid, id, sid FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY sid DESC NULLS LAST, mid DESC NULLS LAST) AS rn
+  FROM sample_signature_links)
+WHERE rn = 1
+"""
+
 SAMPLE_VERSION_HISTORY_SQL = f"""
 SELECT *,
        CAST(row_number() OVER w AS INTEGER) AS version_no,

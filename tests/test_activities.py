@@ -96,3 +96,10 @@ def test_activity_report_by_type(spark, small_dir):
     meetings = A.activity_report(acts, A.REPORT_ACCOUNT, "MEETING", A.REPORT_START, A.REPORT_END)
     assert rows_of(meetings) == rows_of(A.external_meeting_uids_report(spark, small_dir))
     assert not set(rows_of(calls)) & set(rows_of(meetings))
+
+
+@pytest.mark.parametrize("size", ["small_dir", "odd_dir"])
+def test_partitioned_by_local_month(spark, request, size, scratch):
+    data_dir = request.getfixturevalue(size)
+    out = A.activities_partitioned_by_local_month(spark, data_dir, f"{scratch}/by_month")
+    assert_matches_sql(out, data_dir, A.ACTIVITIES_BY_LOCAL_MONTH_SQL)

@@ -134,3 +134,24 @@ def test_version_history_with_a_hot_key_matches_window(spark):
         F.lead("t").over(w).alias("valid_to"), F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
     )
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+@pytest.mark.parametrize("size", ["small_dir", "odd_dir"])
+def test_upserts_reach_latest_state_and_are_idempotent(spark, request, size, scratch):
+    import uuid
+
+    data_dir = request.getfixturevalue(size)
+    db = f"u_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    early = F.coalesce(S.version_time() < F.lit("2021-01-01 00:00:00").cast("timestamp_ntz"), F.lit(True))
+    samples, sigs, links = S.samples(spark, data_dir), S.signatures(spark, data_dir), S.links(spark, data_dir)
+    S.latest_samples(samples.where(early)).write.format("parquet").saveAsTable(f"{db}.s")
+    S.latest_signatures(sigs.where(early)).write.format("parquet").saveAsTable(f"{db}.g")
+    S.upsert_links(spark, links.where((F.col("id").try_cast("decimal(38,0)") % 2) == 0), f"{db}.l")
+    for _ in range(2):
+        s_out = S.upsert_samples(spark, samples, f"{db}.s")
+        g_out = S.upsert_signatures(spark, sigs, f"{db}.g")
+        l_out = S.upsert_links(spark, links, f"{db}.l")
+        assert_matches_sql(s_out, data_dir, S.LATEST_SAMPLE_PER_HASH_SQL)
+        assert_matches_sql(g_out, data_dir, S.LATEST_SIGNATURE_PER_SID_SQL)
+        assert_matches_sql(l_out, data_dir, S.LINK_PER_ID_SQL)
