@@ -6,8 +6,8 @@ promotion, where bad text can be diverted instead of failing a read.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,27 +91,61 @@ def write_csv_export(df: DataFrame, path: str, files: int | None = None) -> None
     out.write.mode("overwrite").options(**EXPORT_DIALECT, **_WRITE_EXACT).csv(path)
 
 
-def read_headers(spark: SparkSession, path: str | Sequence[str], sep: str = "|") -> DataFrame:
+def data_files(spark: SparkSession, path: str | Sequence[str]) -> list[str]:
+    """The data files a reader would take from paths, folders or globs: a
+    folder contributes its direct children whose names do not start with
+    ``_`` or ``.``."""
+    out = []
+    for p in _paths(path):
+        fs, hpath = _hadoop_fs(spark, p)
+        for st in fs.globStatus(hpath) or []:
+            if st.isDirectory():
+                out += [c.getPath().toString() for c in fs.listStatus(st.getPath())
+                        if c.isFile() and not _is_hidden(c.getPath().getName())]
+            else:
+                out.append(st.getPath().toString())
+    return out
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a (possibly compressed) text file; reads only as many
+    bytes as that line needs."""
+    fs, hpath = _hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
+            spark.sparkContext._jsc.hadoopConfiguration()
+        ).getCodec(hpath)
+        raw = codec.createInputStream(stream) if codec is not None else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(raw, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def header_columns(line: str | None, sep: str = "|") -> list[str]:
+    """Column names of a header line: split on the separator, byte-order mark
+    removed, surrounding double quotes removed."""
+    if line is None:
+        return []
+    names = line.lstrip("\ufeff").split(sep)
+    return [n[1:-1] if len(n) >= 2 and n[0] == n[-1] == '"' else n for n in names]
+
+
+def read_headers(spark: SparkSession, path: str | Sequence[str], sep: str = "|", threads: int = 32) -> DataFrame:
     """The header of every delimited file: one ``(file, columns)`` row per file.
 
-    Only the first split of each file is scanned; its first line is the header.
-    Within a split Spark returns lines in file order, so the line with the
-    smallest row id among those of the split starting at byte 0 is the header.
-    Quoted header names are unquoted.
+    Only the first line of each file is read, through the Hadoop file system
+    on a pool of driver threads, so validating headers costs a few kilobytes
+    per file instead of a pass over the data (Spark cannot skip the splits
+    after a file's first).  The result has one row per file: metadata, like a
+    file listing.
     """
-    lines = spark.read.text(_paths(path)).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("pos"),
-    )
-    first = lines.where(F.col("start") == 0).groupBy("file").agg(F.min_by("value", "pos").alias("line"))
-    names = F.split(F.regexp_replace(F.col("line"), "^\ufeff", ""), re.escape(sep))
-    return first.select("file", F.transform(names, _unquote).alias("columns"))
-
-
-def _unquote(name):
-    return F.regexp_replace(name, r'^"(.*)"$', "$1")
+    files = data_files(spark, path)
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(files)))) as pool:
+        lines = list(pool.map(lambda f: first_line(spark, f), files))
+    rows = [(f, header_columns(line, sep)) for f, line in zip(files, lines)]
+    return spark.createDataFrame(rows, "file string, columns array<string>")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
