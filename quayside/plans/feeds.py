@@ -172,9 +172,10 @@ def dump_to_parquet(spark: SparkSession, paths: Sequence[str], dst: str) -> Data
 def inspect_dump(spark: SparkSession, paths: Sequence[str], n: int = 100, at=None) -> DataFrame:
     """Dry run: read a dump, stamp the ingestion time and preview ``n`` rows.
 
-    Nothing is written; the limit is pushed into the scan.
+    Quoted fields may span lines, so the dump is read record-wise; nothing is
+    written and the scan stops once ``n`` rows are found.
     """
-    rows = file_sources.read_dump(spark, list(paths))
+    rows = file_sources.read_dump_multiline(spark, list(paths))
     return relational.preview(columns.with_ingestion_time(rows, at), n)
 
 
