@@ -7,12 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds (tasks
+    x partitions small files).  The ``rebalance`` hint hashes on the partition
+    columns and lets adaptive execution split a partition that holds a large
+    share of the rows and merge small ones, so a hot day is written by several
+    tasks rather than one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a Parquet folder; writing stays parallel (one file per task)."""
-    w = df.write.mode("overwrite")
+    """Replace a Parquet folder; writing stays parallel."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_parquet_single(df: DataFrame, path: str) -> None:
@@ -46,7 +58,7 @@ def write_schema_only(df: DataFrame, path: str) -> None:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -38,9 +38,8 @@ def merge_hourly_updates(spark: SparkSession, updates: DataFrame, result_dir: st
         stored = spark.read.parquet(result_dir).join(days, "day", "left_semi")
         kept = stored.join(keyed.select("account_crm_id", "window_start"), ["account_crm_id", "window_start"], "left_anti")
         merged = kept.select(*keyed.columns).unionByName(keyed).checkpoint(eager=True)
-    # one file per touched day: a day holds at most accounts x 24 update rows
     (
-        merged.repartition("day").write.mode("overwrite")
+        merged.hint("rebalance", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(result_dir)
