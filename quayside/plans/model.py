@@ -95,13 +95,18 @@ def fit_status_model(frame: DataFrame) -> tuple[PipelineModel, DataFrame, DataFr
     train, holdout = labelled.randomSplit([1 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=SEED)
     features = status_pipeline().fit(train)
     lr = LogisticRegression(family="multinomial", maxIter=60, elasticNetParam=0.0)
-    tuned = TrainValidationSplit(
-        estimator=lr,
-        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).build(),
-        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-        trainRatio=0.75,
-        seed=SEED,
-    ).fit(features.transform(train))
+    vectors = features.transform(train).select("features", "label").persist()
+    try:
+        tuned = TrainValidationSplit(
+            estimator=lr,
+            estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).build(),
+            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+            trainRatio=0.75,
+            seed=SEED,
+            parallelism=len(REG_PARAMS),
+        ).fit(vectors)
+    finally:
+        vectors.unpersist()
     return PipelineModel(stages=[*features.stages, tuned.bestModel]), train, holdout
 
 
