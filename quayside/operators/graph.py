@@ -39,7 +39,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
     larger = both.where(F.col("b") > F.col("a"))
-    return larger.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    # repeated edges are harmless here: small-star de-duplicates its output
+    return larger.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
