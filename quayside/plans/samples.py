@@ -214,6 +214,37 @@ def signature_category_monthly_share(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def link_fanout_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linked sample id: link rows, distinct matched signatures, and distinct
+    categories among the matched signatures present in the signature feed.
+
+    Links are counted per (mid, sid) pair first; categories join on the pairs,
+    not on raw link rows.
+    """
+    lk = links(spark, data_dir).where(F.col("mid").isNotNull() & F.col("sid").isNotNull())
+    pairs = lk.groupBy("mid", "sid").agg(F.count(F.lit(1)).alias("n"))
+    cats = signatures(spark, data_dir).select("sid", "category").where(F.col("category").isNotNull()).distinct()
+    per = pairs.groupBy("mid").agg(F.sum("n").cast("bigint").alias("link_rows"), F.count(F.lit(1)).alias("signatures"))
+    per_cat = pairs.join(cats, "sid").groupBy("mid").agg(F.countDistinct("category").alias("categories"))
+    out = per.join(per_cat, "mid", "left")
+    return out.select("mid", "link_rows", "signatures", F.coalesce("categories", F.lit(0)).alias("categories"))
+
+
+def platform_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised platform (NULL is one group): first and last creation
+    day, distinct samples and distinct active creation days, over rows with a
+    readable create_date."""
+    day = F.to_date(times.parse_wall_clock("create_date", fraction=False))
+    rows = samples(spark, data_dir).select(text.normalised_key("platform").alias("platform_key"), day.alias("day"), "sha256")
+    rows = rows.where(F.col("day").isNotNull())
+    return rows.groupBy("platform_key").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.countDistinct("sha256").alias("samples"),
+        F.countDistinct("day").alias("active_days"),
+    )
+
+
 # ----------------------------------------------------------------- samples
 
 def family_daily_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,6 +465,24 @@ FROM matched JOIN totals t USING (month)
 GROUP BY category, month, t.month_samples
 """
 
+LINK_FANOUT_PER_SAMPLE_SQL = """
+WITH pairs AS (
+  SELECT mid, sid, count(*) AS n FROM sample_signature_links
+  WHERE mid IS NOT NULL AND sid IS NOT NULL GROUP BY mid, sid
+), cats AS (SELECT DISTINCT sid, category FROM signatures WHERE category IS NOT NULL)
+SELECT p.mid, CAST(sum(p.n) AS BIGINT) AS link_rows, count(*) AS signatures,
+       coalesce((SELECT count(DISTINCT c.category) FROM pairs q JOIN cats c ON c.sid = q.sid WHERE q.mid = p.mid), 0) AS categories
+FROM pairs p GROUP BY p.mid
+"""
+
+PLATFORM_ACTIVITY_SPAN_SQL = r"""
+SELECT lower(regexp_replace(platform, '^\s+|\s+$', '', 'g')) AS platform_key,
+       min(d) AS first_day, max(d) AS last_day, count(DISTINCT sha256) AS samples, count(DISTINCT d) AS active_days
+FROM (SELECT *, CAST(try_strptime(create_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS d FROM malware_samples)
+WHERE d IS NOT NULL
+GROUP BY 1
+"""
+
 FAMILY_DAILY_NEW_SAMPLES_SQL = r"""
 SELECT lower(regexp_replace(family, '^\s+|\s+$', '', 'g')) AS family_key,
        CAST(try_strptime(create_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS create_day,

@@ -25,6 +25,8 @@ REPORTS = [
     (S.hash_format_validation, S.HASH_FORMAT_VALIDATION_SQL),
     (S.signature_version_range_check, S.SIGNATURE_VERSION_RANGE_CHECK_SQL),
     (S.signature_category_monthly_share, S.SIGNATURE_CATEGORY_MONTHLY_SHARE_SQL),
+    (S.link_fanout_per_sample, S.LINK_FANOUT_PER_SAMPLE_SQL),
+    (S.platform_activity_span, S.PLATFORM_ACTIVITY_SPAN_SQL),
 ]
 
 
