@@ -148,6 +148,22 @@ def land_feed(
     return spark.read.parquet(dst)
 
 
+def land_accepted_files(
+    spark: SparkSession, feed: Feed, paths: Sequence[str], dst: str, at: _dt.datetime | None = None
+) -> DataFrame:
+    """Validate every dump file's header, then land only the files that carry
+    all payload columns (extra columns are dropped on landing) into ``dst``.
+
+    Returns the header report; rejected files are listed there and never
+    read.  When no file is accepted nothing is written.
+    """
+    report = header_report(spark, feed, paths).persist()
+    accepted = [r.file for r in report.where(F.size("missing") == 0).select("file").collect()]
+    if accepted:
+        land_feed(spark, feed, accepted, dst, at)
+    return report
+
+
 def land_sample_events(spark: SparkSession, paths: Sequence[str], dst: str, at=None) -> DataFrame:
     """Land the sample dump as the 19-column sample landing table."""
     return land_feed(spark, SAMPLE, paths, dst, at)

@@ -104,3 +104,13 @@ def test_samples_by_create_day_replace_only_batch_days(spark, scratch):
     assert sorted((r.sha256, r.create_day) for r in back.collect()) == [("junk", "unknown"), ("new", "2021-01-01")]
     every = spark.read.parquet(folder).select("sha256", F.col("create_day").cast("string")).collect()
     assert sorted(r.sha256 for r in every) == ["junk", "new", "old-out"]
+
+
+def test_land_accepted_files_rejects_before_landing(spark, scratch):
+    good = _dump(spark, [("1", "2", "3")], "mid string, id string, sid string", f"{scratch}/g", files=1)
+    extra = _dump(spark, [("4", "5", "6", "x")], "mid string, id string, sid string, unused string", f"{scratch}/e", files=1)
+    bad = _dump(spark, [("7", "8", "x")], "mid string, id string, unused string", f"{scratch}/b", files=1)
+    report = feeds.land_accepted_files(spark, feeds.LINK, good + extra + bad, f"{scratch}/land", AT)
+    assert sorted(r.status for r in report.collect()) == ["ok", "rejected", "rejected"]
+    landed = spark.read.parquet(f"{scratch}/land")
+    assert sorted((r.mid, r.id, r.sid) for r in landed.collect()) == [("1", "2", "3"), ("4", "5", "6")]
