@@ -92,6 +92,20 @@ def write_sample_version_history(spark: SparkSession, data_dir: str, table: str)
     return replace_table(spark, sample_version_history(samples(spark, data_dir)), table)
 
 
+def create_sample_state(spark: SparkSession, rows: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Create the current-state sample table, keyed by sha256 hash buckets."""
+    from quayside.sinks.tables import create_keyed_table
+
+    return create_keyed_table(spark, latest_samples(rows), table, ["sha256"], buckets).select(*SAMPLE.payload)
+
+
+def create_signature_state(spark: SparkSession, rows: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Create the current-state signature table, keyed by sid hash buckets."""
+    from quayside.sinks.tables import create_keyed_table
+
+    return create_keyed_table(spark, latest_signatures(rows), table, ["sid"], buckets).select(*SIGNATURE.payload)
+
+
 def upsert_samples(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Merge sample rows into the current-state table keyed by sha256; a newer
     or equal version replaces the stored one.  Rerunning changes nothing."""

@@ -85,33 +85,108 @@ def append_table(df: DataFrame, table: str) -> None:
     df.write.insertInto(table)
 
 
+# Partition column of keyed tables: a hash bucket of the key columns, and the
+# table property that records how many buckets a keyed table has.
+BUCKET = "_key_bucket"
+BUCKETS_PROPERTY = "quayside.key_buckets"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row's key: a stable hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def key_buckets(spark: SparkSession, table: str) -> int | None:
+    """Bucket count of a keyed table, or ``None`` for a plain table."""
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_q(table)}").collect()}
+    value = props.get(BUCKETS_PROPERTY)
+    return int(value) if value else None
+
+
+def create_keyed_table(
+    spark: SparkSession, df: DataFrame, table: str, keys: Sequence[str], buckets: int = 64
+) -> DataFrame:
+    """Create a new table partitioned by key-hash bucket, so later merges
+    rewrite only the buckets their batches touch; fails if the table exists.
+
+    A partitioned table is never renamed: the catalog keeps each partition's
+    location, which a rename of the table would leave behind.
+    """
+    out = df.withColumn(BUCKET, key_bucket(keys, buckets))
+    out.write.mode("errorifexists").format("parquet").partitionBy(BUCKET).saveAsTable(table)
+    spark.sql(f"ALTER TABLE {_q(table)} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+    return spark.table(table)
+
+
+def _latest(both: DataFrame, keys: Sequence[str], cols: Sequence[str], rank: Column) -> DataFrame:
+    payload = [c for c in cols if c not in keys]
+    order = F.struct(rank.alias("r"), F.col("_qs_src"))
+    if not payload:
+        return both.select(*keys).distinct()
+    merged = both.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_qs_row"))
+    return merged.select(*keys, "_qs_row.*").select(*cols)
+
+
 def merge_latest(
     spark: SparkSession,
     table: str,
     batch: DataFrame,
     keys: Sequence[str],
     rank: Column,
+    buckets: int = 64,
 ) -> DataFrame:
     """Merge ``batch`` into ``table`` keyed by ``keys``: per key the row with the
     greatest ``rank`` stands, and on equal rank the batch row replaces the
-    table row.  Absent keys are inserted; absent tables are created.
-
-    Without a transactional table format this is a copy-on-write merge: the
-    merged rows are written to a staging table and swapped in, so readers never
-    see half a merge and a rerun with the same batch changes nothing.  Per key
-    the winner is found with ``max_by``, a map-side combinable aggregate, so a
-    key carrying a large share of the rows is reduced before the shuffle.
+    table row.  Absent keys are inserted; absent tables are created.  Merging
+    the same batch again changes nothing.
+
+    Per key the winner is found with ``max_by``, a map-side combinable
+    aggregate, so a key carrying a large share of the rows is reduced before
+    the shuffle.  An absent table is created as a keyed table with ``buckets``
+    buckets.  Returns the table's rows with the batch's columns.
+
+    On a keyed table (see :func:`create_keyed_table`) only the buckets that
+    the batch touches are read (partition pruning) and overwritten (dynamic
+    partition overwrite), so a merge costs in proportion to the batch, not the
+    table.  Each key lives in one bucket and the merge is idempotent, so a
+    merge interrupted while its buckets are being committed is completed by
+    running it again.  On a plain table the merge is copy-on-write: the merged
+    rows go to a staging table that is swapped in, so readers never see half a
+    merge.
     """
     cols = batch.columns
-    parts = [batch.withColumn("_qs_src", F.lit(1))]
-    if table_exists(spark, table):
-        parts.insert(0, spark.table(table).select(*cols).withColumn("_qs_src", F.lit(0)))
-    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    payload = [c for c in cols if c not in keys]
-    order = F.struct(rank.alias("r"), F.col("_qs_src"))
-    if payload:
-        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_qs_row"))
-        merged = merged.select(*keys, "_qs_row.*").select(*cols)
-    else:
-        merged = both.select(*keys).distinct()
-    return replace_table(spark, merged, table)
+    if not table_exists(spark, table):
+        first = _latest(batch.withColumn("_qs_src", F.lit(1)), keys, cols, rank)
+        return create_keyed_table(spark, first, table, keys, buckets).select(*cols)
+    stored_buckets = key_buckets(spark, table)
+    if stored_buckets:
+        return _merge_buckets(spark, table, batch, keys, rank, stored_buckets).select(*cols)
+    stored = spark.table(table).select(*cols).withColumn("_qs_src", F.lit(0))
+    both = stored.unionByName(batch.withColumn("_qs_src", F.lit(1)))
+    return replace_table(spark, _latest(both, keys, cols, rank), table).select(*cols)
+
+
+def _merge_buckets(
+    spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str], rank: Column, buckets: int
+) -> DataFrame:
+    cols = batch.columns
+    incoming = batch.withColumn(BUCKET, key_bucket(keys, buckets))
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ids
+    if not touched:
+        return spark.table(table)
+    stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+    both = stored.withColumn("_qs_src", F.lit(0)).unionByName(incoming.withColumn("_qs_src", F.lit(1)))
+    merged = _latest(both, [*keys, BUCKET], [*cols, BUCKET], rank)
+    # the merged buckets are materialised first: a table cannot be overwritten
+    # by a query that reads it
+    merged = merged.checkpoint(eager=True)
+    table_cols = spark.table(table).columns
+    # insertInto takes the overwrite mode from the session, not from a writer option
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        merged.select(*table_cols).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    return spark.table(table)

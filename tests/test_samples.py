@@ -147,7 +147,7 @@ def test_upserts_reach_latest_state_and_are_idempotent(spark, request, size, scr
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
     early = F.coalesce(S.version_time() < F.lit("2021-01-01 00:00:00").cast("timestamp_ntz"), F.lit(True))
     samples, sigs, links = S.samples(spark, data_dir), S.signatures(spark, data_dir), S.links(spark, data_dir)
-    S.latest_samples(samples.where(early)).write.format("parquet").saveAsTable(f"{db}.s")
+    S.create_sample_state(spark, samples.where(early), f"{db}.s", buckets=8)
     S.latest_signatures(sigs.where(early)).write.format("parquet").saveAsTable(f"{db}.g")
     S.upsert_links(spark, links.where((F.col("id").try_cast("decimal(38,0)") % 2) == 0), f"{db}.l")
     for _ in range(2):

@@ -80,3 +80,21 @@ def test_read_query_materializes(spark, db):
 def test_query_view_caches(spark):
     out = S.query_view(spark.range(4), "four", "SELECT sum(id) AS s FROM four", cache=True)
     assert out.first().s == 6
+
+
+def test_keyed_table_merge_rewrites_only_touched_buckets(spark, db):
+    target = f"{db}.k"
+    rows = [(f"k{i}", i, "a") for i in range(200)]
+    T.create_keyed_table(spark, spark.createDataFrame(rows, "k string, v int, p string"), target, ["k"], buckets=16)
+    assert T.key_buckets(spark, target) == 16
+    before = {r.f for r in spark.table(target).select(F.col("_metadata.file_path").alias("f")).collect()}
+    batch = spark.createDataFrame([("k1", 5, "b"), ("k2", 0, "z"), ("new", 1, None), ("new", 1, "y")], "k string, v int, p string")
+    for _ in range(2):
+        out = T.merge_latest(spark, target, batch, ["k"], F.struct("v", "p"))
+        got = {r.k: (r.v, r.p) for r in out.collect()}
+        assert len(got) == 201 and out.count() == 201
+        assert got["k1"] == (5, "b") and got["k2"] == (2, "a") and got["new"] == (1, "y") and got["k150"] == (150, "a")
+    after = {r.f for r in spark.table(target).select(F.col("_metadata.file_path").alias("f")).collect()}
+    touched = {r[0] for r in batch.select(T.key_bucket(["k"], 16)).distinct().collect()}
+    untouched_files = {f for f in before if not any(f"{T.BUCKET}={b}/" in f for b in touched)}
+    assert untouched_files and untouched_files <= after
