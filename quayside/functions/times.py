@@ -22,6 +22,8 @@ def epoch_ntz() -> Column:
     return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 _TRAILING_ZERO_OFFSET = r"\+00(:?00)?$"
+# A date-time that still carries an explicit non-zero UTC offset.
+_ZONED = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?[+-]\d{2}(:?\d{2})?\z"
 _WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 _WALL_CLOCK_WHOLE_SECONDS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
@@ -30,14 +32,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def instant_to_utc(ts: Column) -> Column:
+    """An instant (``timestamp``) as UTC wall-clock ``timestamp_ntz``, without
+    going through the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch_ntz())
+
+
 def parse_utc_timestamp(c: Column | str) -> Column:
     """Text such as ``2022-06-01 12:26:54.5+00`` to a UTC ``timestamp_ntz``.
 
-    Only a trailing zero offset is removed (``+00`` or ``+00:00``); text that is
-    not a date-time gives NULL instead of failing the job.
+    A trailing zero offset (``+00`` or ``+00:00``) is removed and the rest read
+    as UTC wall-clock time.  Text with another explicit offset (``-05``,
+    ``+05:30``) is read as that instant and converted to UTC, rather than
+    having its offset silently dropped.  Text that is not a date-time gives
+    NULL instead of failing the job.
     """
     stripped = F.regexp_replace(_col(c), _TRAILING_ZERO_OFFSET, "")
-    return stripped.try_cast("timestamp_ntz")
+    zoned = instant_to_utc(stripped.try_cast("timestamp"))
+    return F.when(stripped.rlike(_ZONED), zoned).otherwise(stripped.try_cast("timestamp_ntz"))
 
 
 def parse_wall_clock(c: Column | str, fraction: bool = True) -> Column:
