@@ -7,7 +7,8 @@ each round moves every edge towards the smallest label of its neighbourhood,
 and the process stops when a round changes no edge.  The number of rounds
 grows with the logarithm of the graph size, not its diameter, and no round
 gathers a node's neighbours into one task: a hub node's edges are rewritten
-by a join with a one-row-per-node aggregate.
+by a join with a one-row-per-node aggregate, which is checkpointed so that
+adaptive execution can split the hub's partition across tasks.
 
 Each round's edge set is checkpointed to the shared checkpoint folder, so the
 plan stays short and a lost executor recomputes one round, not the history.
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.relational import per_key_side
+
 
 def numeric_first_key(c: Column) -> Column:
     """A text key whose binary order sorts digit strings by numeric value, then
@@ -37,7 +40,7 @@ def numeric_first_key(c: Column) -> Column:
 def _large_star(edges: DataFrame) -> DataFrame:
     # each node links its larger neighbours to the smallest label it sees
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    low = per_key_side(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
     larger = both.where(F.col("b") > F.col("a"))
     # repeated edges are harmless here: small-star de-duplicates its output
     return larger.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -48,7 +51,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     directed = edges.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).where(F.col("a") != F.col("b"))
-    low = directed.groupBy("a").agg(F.min("b").alias("m"))
+    low = per_key_side(directed.groupBy("a").agg(F.min("b").alias("m")))
     moved = directed.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     anchors = low.select(F.col("a"), F.col("m").alias("b"))
     out = moved.union(anchors).where(F.col("a") != F.col("b"))

@@ -38,6 +38,25 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.union(b)
 
 
+def per_key_side(df: DataFrame) -> DataFrame:
+    """Prepare the per-key side of a join (one row per key: distinct keys or
+    per-key results) so that adaptive execution can split a hot key on the
+    other side.
+
+    Spark splits a skewed sort-merge-join partition only when both inputs are
+    plain shuffles; a side computed by an aggregation hides its shuffle under
+    the aggregate, and the hot partition would then be joined by one task.
+    Checkpointing the small side into the shared checkpoint folder turns it
+    into a scan, which makes the join eligible: the big side's hot partition
+    is cut into pieces and the matching keyed partition is read by each.  In a
+    session without a checkpoint folder the side is returned unchanged (the
+    join is still exact, only not split).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def top_n(df: DataFrame, n: int, order_by: Sequence[Column], rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order, numbered 1..n in column ``rank``.
 

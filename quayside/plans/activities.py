@@ -304,7 +304,7 @@ def account_crm_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accounts = read_data_table(spark, data_dir, "crm_accounts")
     repeated = accounts.groupBy("account_crm_id").count().where(F.col("count") >= 2).select("account_crm_id")
-    rows = accounts.join(repeated, "account_crm_id", "left_semi")
+    rows = accounts.join(relational.per_key_side(repeated), "account_crm_id", "left_semi")
     return rows.groupBy("account_crm_id").agg(
         F.count(F.lit(1)).alias("account_count"), F.sort_array(F.collect_list("id")).alias("ids")
     )
@@ -323,7 +323,8 @@ def activity_uids(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Participant rows whose activity is missing from the activity extract."""
     parts = read_data_table(spark, data_dir, "activity_participants")
-    return parts.join(activity_uids(spark, data_dir), "activity_uid", "left_anti").select(*parts.columns)
+    uids = relational.per_key_side(activity_uids(spark, data_dir))
+    return parts.join(uids, "activity_uid", "left_anti").select(*parts.columns)
 
 
 def meeting_participant_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import numbers, text
+from quayside.operators import relational
 from quayside.plans import samples as sample_plans
 
 # Verdict codes a status may take.
@@ -37,7 +38,9 @@ REG_PARAMS = (0.1, 1.0, 10.0, 100.0)
 def signature_evidence(links: DataFrame, signatures: DataFrame) -> DataFrame:
     """Per sample id: distinct matched signatures and the set of their categories."""
     pairs = links.where(F.col("mid").isNotNull() & F.col("sid").isNotNull()).select("mid", "sid").distinct()
-    cats = signatures.select("sid", F.lower("category").alias("category")).where(F.col("category").isNotNull()).distinct()
+    cats = relational.per_key_side(
+        signatures.select("sid", F.lower("category").alias("category")).where(F.col("category").isNotNull()).distinct()
+    )
     per_sig = pairs.groupBy("mid").agg(F.count(F.lit(1)).alias("matched_signatures"))
     per_cat = pairs.join(cats, "sid").groupBy("mid").agg(F.collect_set("category").alias("categories"))
     return per_sig.join(per_cat, "mid", "left")

@@ -183,8 +183,12 @@ def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
     Each side is reduced to its distinct keys before the join, so a key
     repeated in the feed cannot multiply link rows.
     """
-    known_mids = samples(spark, data_dir).select("mid").where(F.col("mid").isNotNull()).distinct().withColumn("_s", F.lit(True))
-    known_sids = signatures(spark, data_dir).select("sid").where(F.col("sid").isNotNull()).distinct().withColumn("_g", F.lit(True))
+    known_mids = relational.per_key_side(
+        samples(spark, data_dir).select("mid").where(F.col("mid").isNotNull()).distinct().withColumn("_s", F.lit(True))
+    )
+    known_sids = relational.per_key_side(
+        signatures(spark, data_dir).select("sid").where(F.col("sid").isNotNull()).distinct().withColumn("_g", F.lit(True))
+    )
     lk = links(spark, data_dir)
     flagged = lk.join(known_mids, "mid", "left").join(known_sids, "sid", "left")
     no_s, no_g = F.col("_s").isNull(), F.col("_g").isNull()
@@ -201,7 +205,7 @@ def family_signature_category_matrix(spark: SparkSession, data_dir: str) -> Data
     """
     pairs = links(spark, data_dir).select("mid", "sid").where(F.col("mid").isNotNull() & F.col("sid").isNotNull()).distinct()
     fams = samples(spark, data_dir).select("mid", family_key().alias("family_key")).distinct()
-    cats = signatures(spark, data_dir).select("sid", "category").distinct()
+    cats = relational.per_key_side(signatures(spark, data_dir).select("sid", "category").distinct())
     joined = pairs.join(cats, "sid").join(fams, "mid")
     return joined.groupBy("family_key", "category").agg(F.countDistinct("mid").alias("samples"))
 
@@ -218,7 +222,9 @@ def signature_category_monthly_share(spark: SparkSession, data_dir: str) -> Data
     made = samples(spark, data_dir).select("mid", month.alias("month")).where(F.col("month").isNotNull() & F.col("mid").isNotNull()).distinct()
     totals = made.groupBy("month").agg(F.count(F.lit(1)).alias("month_samples"))
     pairs = links(spark, data_dir).select("mid", "sid").where(F.col("mid").isNotNull() & F.col("sid").isNotNull()).distinct()
-    cats = signatures(spark, data_dir).select("sid", "category").where(F.col("category").isNotNull()).distinct()
+    cats = relational.per_key_side(
+        signatures(spark, data_dir).select("sid", "category").where(F.col("category").isNotNull()).distinct()
+    )
     matched = pairs.join(cats, "sid").select("mid", "category").distinct().join(made, "mid")
     per = matched.groupBy("category", "month").agg(F.countDistinct("mid").alias("matched_samples"))
     out = per.join(totals, "month")
@@ -237,7 +243,9 @@ def link_fanout_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lk = links(spark, data_dir).where(F.col("mid").isNotNull() & F.col("sid").isNotNull())
     pairs = lk.groupBy("mid", "sid").agg(F.count(F.lit(1)).alias("n"))
-    cats = signatures(spark, data_dir).select("sid", "category").where(F.col("category").isNotNull()).distinct()
+    cats = relational.per_key_side(
+        signatures(spark, data_dir).select("sid", "category").where(F.col("category").isNotNull()).distinct()
+    )
     per = pairs.groupBy("mid").agg(F.sum("n").cast("bigint").alias("link_rows"), F.count(F.lit(1)).alias("signatures"))
     per_cat = pairs.join(cats, "sid").groupBy("mid").agg(F.countDistinct("category").alias("categories"))
     out = per.join(per_cat, "mid", "left")

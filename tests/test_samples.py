@@ -157,3 +157,37 @@ def test_upserts_reach_latest_state_and_are_idempotent(spark, request, size, scr
         assert_matches_sql(s_out, data_dir, S.LATEST_SAMPLE_PER_HASH_SQL)
         assert_matches_sql(g_out, data_dir, S.LATEST_SIGNATURE_PER_SID_SQL)
         assert_matches_sql(l_out, data_dir, S.LINK_PER_ID_SQL)
+
+
+def test_hot_signature_partition_is_split(spark, scratch):
+    # made-up feeds: one signature id carries a third of all link rows
+    n = 300_000
+    links = spark.range(n).select(
+        (F.col("id") % 40_000).cast("string").alias("mid"),
+        F.col("id").cast("string").alias("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("100003")).otherwise((F.col("id") % 5_000 + 200_000).cast("string")).alias("sid"),
+    )
+    links.write.parquet(f"{scratch}/sample_signature_links.parquet")
+    spark.range(40_000).select(F.col("id").cast("string").alias("mid")).write.parquet(f"{scratch}/malware_samples.parquet")
+    spark.range(4_000).select((F.col("id") + 200_000).cast("string").alias("sid")).write.parquet(f"{scratch}/signatures.parquet")
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1048576",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1048576",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = S.orphan_links(spark, scratch)
+        got = out.groupBy("missing").count().collect()
+        orphans = dict((r.missing, r["count"]) for r in got)
+        out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert "skewed" in plan
+    # sids 200000..204999 exist only up to 203999; 100003 never exists
+    assert orphans == {"signature": n // 3 + sum(1 for i in range(n) if i % 3 and i % 5_000 >= 4_000)}
