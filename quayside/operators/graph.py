@@ -106,8 +106,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     names = labelled.select(F.col("a").alias("node"), "_value").distinct()
     labels = component_labels(labelled.select("a", "b")).where(F.col("node").startswith("L"))
-    with_names = labels.join(names, "node").join(
-        names.select(F.col("node").alias("root"), F.col("_value").alias("cluster_id")), "root"
-    )
-    sizes = with_names.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # most nodes may share one root (a giant component): the per-root sides
+    # are prepared so the root's partition can be split across tasks
+    root_names = per_key_side(names.select(F.col("node").alias("root"), F.col("_value").alias("cluster_id")))
+    with_names = labels.join(names, "node").join(root_names, "root")
+    sizes = per_key_side(labels.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size")))
     return with_names.join(sizes, "root").select(F.col("_value").alias(left), "cluster_id", "cluster_size")
