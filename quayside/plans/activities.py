@@ -227,8 +227,8 @@ def activity_lookback_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def activities_within_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity rows at or after the start of a UTC lookback from the as-of date."""
     acts = activities(spark, data_dir)
-    cutoff = times.lookback_start(LOOKBACK_AS_OF, LOOKBACK_DAYS, "UTC")
-    return acts.where(activity_instant() >= cutoff)
+    timed = acts.withColumn("_qs_at", activity_instant())
+    return filters.filter_within_days(timed, "_qs_at", LOOKBACK_AS_OF, LOOKBACK_DAYS, "UTC").drop("_qs_at")
 
 
 def format_activity_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:

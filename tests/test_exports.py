@@ -100,3 +100,19 @@ def test_word_totals(spark, request, size, scratch):
 def test_inventory_per_tenant(spark, request, size):
     data_dir = request.getfixturevalue(size)
     assert_matches_sql(exports.inventory_machines_per_tenant(spark, data_dir), data_dir, exports.INVENTORY_MACHINES_PER_TENANT_SQL)
+
+
+def test_split_export_by_table_follows_the_table(spark, scratch):
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    spark.sql(f"""CREATE TABLE {db}.tenants (name STRING, id STRING, creation_date DECIMAL(10,0),
+                  retry_attempt_number DECIMAL(4,0), request_type STRING, record_ingestion_time TIMESTAMP,
+                  pubsub_attribute_metadata STRING) USING parquet""")
+    cols = ["tenant_id", "tenant_name", "tenant_creation_date", "machine_id"]
+    rows = [("7", "T", "2022-05-20 18:11:30", "m1"), ("7", "T", "2022-05-20 18:11:30", "m2"), ("8", "U", "bad", "m3")]
+    src = _csv(spark, rows, cols, f"{scratch}/plain", dialect=False)
+    out = exports.split_export_by_table(spark, src, f"{db}.tenants", "tenant_", f"{scratch}/out")
+    assert out.columns == ["name", "id", "creation_date", "retry_attempt_number", "request_type",
+                           "record_ingestion_time", "pubsub_attribute_metadata"]
+    assert sorted((r.name, r.id, r.creation_date) for r in out.collect()) == [
+        ("T", "7", decimal.Decimal(1653070290)), ("U", "8", None)]
