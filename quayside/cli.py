@@ -69,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     job("split-export", "cut one entity out of a wide export into a single Parquet file",
         lambda s, a: exports.split_export(s, a.src, a.entity, a.dst),
         ("src", plain), ("entity", {"choices": sorted(exports.ENTITIES)}), ("dst", plain))
+    job("split-export-by-table", "cut the entity a catalog table describes out of a wide export",
+        lambda s, a: exports.split_export_by_table(s, a.src, a.table, a.prefix, a.dst),
+        ("src", plain), ("table", plain), ("prefix", plain), ("dst", plain))
     job("word-count", "total pre-counted words of a table into a new table",
         lambda s, a: table_sinks.write_new_table(words.word_totals(s.table(a.src_table)), a.dst_table),
         ("src_table", plain), ("dst_table", plain))
