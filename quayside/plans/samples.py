@@ -252,6 +252,30 @@ def link_fanout_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("mid", "link_rows", "signatures", F.coalesce("categories", F.lit(0)).alias("categories"))
 
 
+def signature_first_match_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signature with a readable create_date and at least one matched
+    sample with a readable create_date: the signature's earliest creation, the
+    earliest creation of a sample it matches, and the lag in days from that
+    sample to the signature (negative when the signature came first).
+
+    Both feeds are reduced to one earliest instant per key before the link
+    pairs are joined; the per-signature minimum combines map-side, so the
+    generic signature's many links cost no more than any other's.
+    """
+    created = times.parse_wall_clock("create_date", fraction=False)
+    sig_first = signatures(spark, data_dir).groupBy("sid").agg(F.min(created).alias("signature_created")).where(
+        F.col("signature_created").isNotNull()
+    )
+    sample_first = samples(spark, data_dir).groupBy("mid").agg(F.min(created).alias("sample_created")).where(
+        F.col("sample_created").isNotNull()
+    )
+    pairs = links(spark, data_dir).select("mid", "sid").where(F.col("mid").isNotNull() & F.col("sid").isNotNull()).distinct()
+    first_match = pairs.join(sample_first, "mid").groupBy("sid").agg(F.min("sample_created").alias("first_sample_created"))
+    out = first_match.join(sig_first, "sid")
+    lag = F.datediff(F.to_date("signature_created"), F.to_date("first_sample_created"))
+    return out.select("sid", "signature_created", "first_sample_created", lag.alias("lag_days"))
+
+
 def platform_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised platform (NULL is one group): first and last creation
     day, distinct samples and distinct active creation days, over rows with a
@@ -497,6 +521,23 @@ SELECT p.mid, CAST(sum(p.n) AS BIGINT) AS link_rows, count(*) AS signatures,
 FROM pairs p GROUP BY p.mid
 """
 
+SIGNATURE_FIRST_MATCH_LAG_SQL = """
+WITH sig AS (
+  SELECT sid, min(try_strptime(create_date, '%Y-%m-%d %H:%M:%S')) AS signature_created
+  FROM signatures GROUP BY sid HAVING min(try_strptime(create_date, '%Y-%m-%d %H:%M:%S')) IS NOT NULL
+), smp AS (
+  SELECT mid, min(try_strptime(create_date, '%Y-%m-%d %H:%M:%S')) AS sample_created
+  FROM malware_samples GROUP BY mid HAVING min(try_strptime(create_date, '%Y-%m-%d %H:%M:%S')) IS NOT NULL
+), firsts AS (
+  SELECT l.sid, min(s.sample_created) AS first_sample_created
+  FROM (SELECT DISTINCT mid, sid FROM sample_signature_links WHERE mid IS NOT NULL AND sid IS NOT NULL) l
+  JOIN smp s ON s.mid = l.mid GROUP BY l.sid
+)
+SELECT f.sid, g.signature_created, f.first_sample_created,
+       CAST(CAST(g.signature_created AS DATE) - CAST(f.first_sample_created AS DATE) AS INTEGER) AS lag_days
+FROM firsts f JOIN sig g ON g.sid = f.sid
+"""
+
 PLATFORM_ACTIVITY_SPAN_SQL = r"""
 SELECT lower(regexp_replace(platform, '^\s+|\s+$', '', 'g')) AS platform_key,
        min(d) AS first_day, max(d) AS last_day, count(DISTINCT sha256) AS samples, count(DISTINCT d) AS active_days

@@ -27,6 +27,7 @@ REPORTS = [
     (S.signature_category_monthly_share, S.SIGNATURE_CATEGORY_MONTHLY_SHARE_SQL),
     (S.link_fanout_per_sample, S.LINK_FANOUT_PER_SAMPLE_SQL),
     (S.platform_activity_span, S.PLATFORM_ACTIVITY_SPAN_SQL),
+    (S.signature_first_match_lag, S.SIGNATURE_FIRST_MATCH_LAG_SQL),
 ]
 
 
