@@ -77,16 +77,21 @@ def number_rows(
 ) -> DataFrame:
     """1-based ``int`` row numbers in ``order_by`` order.
 
-    With ``partition_by`` this is ``row_number()`` over a window.  Without it
-    the numbering is global and never funnels the table through one task: the
-    rows are range-partitioned on the ordering, each partition is sorted and
-    numbered locally, and a per-partition offset (one row per partition, so a
-    proven-small broadcast) is added.  The range-partitioned rows are
-    checkpointed so both passes see the same partitioning.
+    Without ``partition_by`` the numbering is global and never funnels the
+    table through one task: the rows are range-partitioned on the ordering,
+    each partition is sorted and numbered locally, and a per-partition offset
+    (one row per partition, so a proven-small broadcast) is added.  The
+    range-partitioned rows are checkpointed so both passes see the same
+    partitioning.  With ``partition_by`` (column names) each group is
+    numbered the same way, by range-partitioned blocks with per-block offsets
+    (see :func:`quayside.operators.versions.version_history`), so one group
+    holding a large share of the rows is numbered by many tasks.
     """
     if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(w))
+        from quayside.operators.versions import version_history
+
+        numbered = version_history(df, list(partition_by), order_by, F.lit(None))
+        return numbered.withColumnRenamed("version_no", name).drop("valid_from", "valid_to", "is_current")
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
