@@ -10,7 +10,7 @@ import datetime as _dt
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import run_instant
@@ -72,12 +72,16 @@ def with_ingestion_time(df: DataFrame, at: _dt.datetime | None = None, name: str
     return df.withColumn(name, F.lit(at or run_instant()).cast("timestamp"))
 
 
-def landing_envelope(at: _dt.datetime) -> dict:
-    """The five audit columns of a manual load, by name."""
+def landing_envelope(at: _dt.datetime | Column) -> dict:
+    """The five audit columns of a manual load, by name.
+
+    ``at`` is the load instant, or a column giving it (a stream's batch time).
+    """
+    at_col = at if isinstance(at, Column) else F.lit(at)
     return {
         "pubsub_attribute_metadata": F.lit(MANUAL_LOAD_METADATA),
         "retry_attempt_number": F.lit(0).cast("int"),
-        "record_ingestion_time": F.lit(at).cast("timestamp"),
+        "record_ingestion_time": at_col.cast("timestamp"),
         "action": F.lit(NO_ACTION),
         "metadata": F.lit(NO_ACTION),
     }
@@ -88,7 +92,7 @@ def with_landing_envelope(df: DataFrame, at: _dt.datetime | None = None) -> Data
     return df.withColumns(landing_envelope(at or run_instant()))
 
 
-def land_columns(df: DataFrame, payload: list[str], at: _dt.datetime) -> DataFrame:
+def land_columns(df: DataFrame, payload: list[str], at: _dt.datetime | Column) -> DataFrame:
     """Landing layout: metadata, retry number, ingestion time, payload, action, metadata.
 
     A payload column missing from ``df`` is an error; other columns are dropped.

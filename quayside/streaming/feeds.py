@@ -57,9 +57,7 @@ def land_dump_stream(
     metadata log, and the source checkpoint remembers the files taken.
     """
     rows = dump_stream(spark, feed, source_dir, max_files_per_trigger)
-    landed = columns.land_columns(rows, list(feed.payload), _dt.datetime(1970, 1, 1)).withColumn(
-        "record_ingestion_time", F.current_timestamp()
-    )
+    landed = columns.land_columns(rows, list(feed.payload), F.current_timestamp())
     return (
         landed.writeStream.format("parquet")
         .option("path", landing_dir)
