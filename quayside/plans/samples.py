@@ -8,9 +8,11 @@ payload order as binary text with NULL lowest.
 
 The link feed is the largest input and one signature is matched by a tenth of
 all links.  Jobs over it aggregate before they join (distinct (mid, sid)
-pairs, per-key aggregates with map-side combining), join only per-key
-aggregates of the other feeds, and rely on adaptive execution to split a hot
-join partition.  Broadcasts are limited to results of proven size (a top-k).
+pairs, per-key aggregates with map-side combining) and join only per-key
+aggregates of the other feeds; those are prepared with
+``relational.per_key_side`` so that adaptive execution can split the hot
+key's join partition.  Broadcasts are limited to results of proven size (a
+top-k).
 """
 
 from __future__ import annotations
@@ -190,7 +192,14 @@ def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
         signatures(spark, data_dir).select("sid").where(F.col("sid").isNotNull()).distinct().withColumn("_g", F.lit(True))
     )
     lk = links(spark, data_dir)
-    flagged = lk.join(known_mids, "mid", "left").join(known_sids, "sid", "left")
+    # a NULL key never matches; such rows skip the join instead of all landing
+    # in the one partition that NULL hashes to
+    with_mid = lk.where(F.col("mid").isNotNull()).join(known_mids, "mid", "left")
+    without_mid = lk.where(F.col("mid").isNull()).withColumn("_s", F.lit(None).cast("boolean"))
+    by_mid = with_mid.unionByName(without_mid)
+    with_sid = by_mid.where(F.col("sid").isNotNull()).join(known_sids, "sid", "left")
+    without_sid = by_mid.where(F.col("sid").isNull()).withColumn("_g", F.lit(None).cast("boolean"))
+    flagged = with_sid.unionByName(without_sid)
     no_s, no_g = F.col("_s").isNull(), F.col("_g").isNull()
     missing = F.when(no_s & no_g, "both").when(no_s, "sample").when(no_g, "signature")
     return flagged.where(no_s | no_g).select("mid", "id", "sid", missing.alias("missing"))
