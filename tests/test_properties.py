@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -69,3 +70,39 @@ def test_table_replace_is_idempotent(spark, rows):
     first = sorted(map(tuple, tables.replace_table(spark, df, f"{db}.t").collect()), key=repr)
     second = sorted(map(tuple, tables.replace_table(spark, spark.createDataFrame(rows, df.schema), f"{db}.t").collect()), key=repr)
     assert first == second == sorted(rows, key=repr)
+
+
+INSTANT = st.datetimes(min_value=dt.datetime(2022, 3, 10), max_value=dt.datetime(2023, 11, 10))
+DAY = st.dates(min_value=dt.date(2022, 3, 1), max_value=dt.date(2023, 11, 20))
+
+
+@SLOW
+@given(stamps=st.lists(INSTANT, min_size=1, max_size=40), start=DAY, span=st.integers(0, 400),
+       zone=st.sampled_from(["America/Los_Angeles", "Europe/Berlin", "Australia/Sydney", "UTC"]))
+def test_local_range_bounds_equal_local_dates(spark, stamps, start, span, zone):
+    from pyspark.sql import functions as F
+
+    from quayside.functions import times
+    from quayside.operators import filters
+
+    end = start + dt.timedelta(days=span)
+    df = spark.createDataFrame([(s.isoformat(sep=" "),) for s in stamps], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("ts")
+    )
+    by_bounds = filters.filter_local_date_range(df, "ts", zone, start.isoformat(), end.isoformat())
+    by_date = df.where(times.local_date("ts", zone).between(F.lit(start), F.lit(end)))
+    assert sorted(r.ts for r in by_bounds.collect()) == sorted(r.ts for r in by_date.collect())
+
+
+@SLOW
+@given(keys=st.lists(st.one_of(st.none(), st.text(st.sampled_from(list("aAbB_é")), max_size=3)), min_size=1, max_size=60))
+def test_global_numbering_is_dense_and_ordered(spark, keys):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int")
+    out = relational.number_rows(df, [F.col("k").asc_nulls_first()])
+    rows = sorted(out.collect(), key=lambda r: r.row_num)
+    assert [r.row_num for r in rows] == list(range(1, len(keys) + 1))
+    ordered = [r.k for r in rows]
+    expected = sorted(keys, key=lambda k: (k is not None, (k or "").encode("utf-8")))
+    assert ordered == expected
