@@ -285,6 +285,32 @@ def signature_first_match_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sid", "signature_created", "first_sample_created", lag.alias("lag_days"))
 
 
+def family_signature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised family and creation month: distinct samples created, how
+    many of them at least one link matches, and the covered share.
+
+    Samples are reduced to distinct (family, month, mid) first and links to
+    their distinct mids, so the coverage test is a join of two per-key sides.
+    """
+    month = F.date_format(times.parse_wall_clock("create_date", fraction=False), "yyyy-MM")
+    made = (
+        samples(spark, data_dir)
+        .select(family_key().alias("family_key"), month.alias("month"), "mid")
+        .where(F.col("month").isNotNull() & F.col("mid").isNotNull())
+        .distinct()
+    )
+    linked = relational.per_key_side(
+        links(spark, data_dir).where(F.col("mid").isNotNull() & F.col("sid").isNotNull())
+        .select("mid").distinct().withColumn("_linked", F.lit(1))
+    )
+    flagged = made.join(linked, "mid", "left")
+    per = flagged.groupBy("family_key", "month").agg(
+        F.countDistinct("mid").alias("samples"),
+        F.countDistinct(F.when(F.col("_linked").isNotNull(), F.col("mid"))).alias("matched_samples"),
+    )
+    return per.withColumn("coverage", F.col("matched_samples") / F.col("samples"))
+
+
 def platform_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised platform (NULL is one group): first and last creation
     day, distinct samples and distinct active creation days, over rows with a
@@ -547,6 +573,20 @@ SELECT f.sid, g.signature_created, f.first_sample_created,
 FROM firsts f JOIN sig g ON g.sid = f.sid
 """
 
+FAMILY_SIGNATURE_COVERAGE_SQL = r"""
+WITH made AS (
+  SELECT DISTINCT lower(regexp_replace(family, '^\s+|\s+$', '', 'g')) AS family_key,
+         strftime(try_strptime(create_date, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, mid
+  FROM malware_samples
+  WHERE mid IS NOT NULL AND try_strptime(create_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), linked AS (SELECT DISTINCT mid FROM sample_signature_links WHERE mid IS NOT NULL AND sid IS NOT NULL)
+SELECT family_key, month, count(DISTINCT m.mid) AS samples,
+       count(DISTINCT CASE WHEN l.mid IS NOT NULL THEN m.mid END) AS matched_samples,
+       count(DISTINCT CASE WHEN l.mid IS NOT NULL THEN m.mid END) / count(DISTINCT m.mid) AS coverage
+FROM made m LEFT JOIN linked l ON l.mid = m.mid
+GROUP BY family_key, month
+"""
+
 PLATFORM_ACTIVITY_SPAN_SQL = r"""
 SELECT lower(regexp_replace(platform, '^\s+|\s+$', '', 'g')) AS platform_key,
        min(d) AS first_day, max(d) AS last_day, count(DISTINCT sha256) AS samples, count(DISTINCT d) AS active_days

@@ -28,6 +28,7 @@ REPORTS = [
     (S.link_fanout_per_sample, S.LINK_FANOUT_PER_SAMPLE_SQL),
     (S.platform_activity_span, S.PLATFORM_ACTIVITY_SPAN_SQL),
     (S.signature_first_match_lag, S.SIGNATURE_FIRST_MATCH_LAG_SQL),
+    (S.family_signature_coverage, S.FAMILY_SIGNATURE_COVERAGE_SQL),
 ]
 
 
