@@ -31,6 +31,8 @@ def merge_hourly_updates(spark: SparkSession, updates: DataFrame, result_dir: st
     first because a folder cannot be overwritten from a query that reads it.
     Replaying the same updates gives the same result.
     """
+    if updates.isEmpty():
+        return
     keyed = updates.withColumn("day", F.to_date("window_start"))
     days = keyed.select("day").distinct()
     merged = keyed

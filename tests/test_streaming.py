@@ -83,3 +83,17 @@ def test_hourly_counts_include_late_rows(spark, scratch):
         stream_activities.meeting_counts_hourly_stream(spark, inbox, schema, result, ck).awaitTermination()
     got = [(r.account_crm_id, str(r.window_start), r.meeting_rows) for r in stream_activities.read_hourly_counts(spark, result).collect()]
     assert got == [("A", "2023-01-01 10:00:00", 3)]
+
+
+def test_hourly_counts_start_with_a_batch_without_meetings(spark, scratch):
+    # made-up activity rows: the first file holds no qualifying meeting
+    schema = "uid string, account_crm_id string, activity_timestamp string, activity_type string, external string, deleted string, is_source_hard_deleted string"
+    waves = [[("u1", "A", "2023-01-01 10:05:00+00", "call", "true", None, None)],
+             [("u2", "A", "2023-01-01 10:15:00+00", "meeting", "true", None, None)]]
+    inbox, result, ck = f"{scratch}/inbox", f"{scratch}/result", f"{scratch}/ck"
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/staged{i}")
+        _arrive([os.path.join(f"{scratch}/staged{i}", f) for f in os.listdir(f"{scratch}/staged{i}") if f.endswith(".parquet")], inbox)
+        stream_activities.meeting_counts_hourly_stream(spark, inbox, schema, result, ck).awaitTermination()
+    got = [(r.account_crm_id, str(r.window_start), r.meeting_rows) for r in stream_activities.read_hourly_counts(spark, result).collect()]
+    assert got == [("A", "2023-01-01 10:00:00", 1)]
