@@ -101,6 +101,8 @@ def header_report(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> Data
 def validate_dump_headers(spark: SparkSession, files_by_feed: dict[str, Sequence[str]]) -> DataFrame:
     """Header report over several feeds' files."""
     reports = [header_report(spark, FEEDS[name], paths) for name, paths in files_by_feed.items()]
+    if not reports:
+        raise ValueError("no feeds given")
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -118,6 +120,8 @@ def read_feed_dump(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> Dat
     """
     paths = list(paths)
     heads = file_sources.read_headers(spark, paths).collect()
+    if not heads:
+        raise ValueError(f"no dump files found at {paths}")
     bad = {r.file: [c for c in feed.payload if c not in r.columns] for r in heads}
     bad = {f: m for f, m in bad.items() if m}
     if bad:

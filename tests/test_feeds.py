@@ -114,3 +114,9 @@ def test_land_accepted_files_rejects_before_landing(spark, scratch):
     assert sorted(r.status for r in report.collect()) == ["ok", "rejected", "rejected"]
     landed = spark.read.parquet(f"{scratch}/land")
     assert sorted((r.mid, r.id, r.sid) for r in landed.collect()) == [("1", "2", "3"), ("4", "5", "6")]
+
+
+def test_landing_without_files_fails_clearly(spark, scratch):
+    os.makedirs(f"{scratch}/empty")
+    with pytest.raises(ValueError, match="no dump files"):
+        feeds.land_feed(spark, feeds.LINK, [f"{scratch}/empty"], f"{scratch}/land", AT)
