@@ -113,7 +113,13 @@ def create_keyed_table(
     location, which a rename of the table would leave behind.
     """
     out = df.withColumn(BUCKET, key_bucket(keys, buckets))
-    out.write.mode("errorifexists").format("parquet").partitionBy(BUCKET).saveAsTable(table)
+    # stored with the table: an overwrite of it replaces only the partitions written
+    (
+        out.write.mode("errorifexists").format("parquet")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .saveAsTable(table)
+    )
     spark.sql(f"ALTER TABLE {_q(table)} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     return spark.table(table)
 
@@ -181,12 +187,7 @@ def _merge_buckets(
     # by a query that reads it
     merged = merged.checkpoint(eager=True)
     table_cols = spark.table(table).columns
-    # insertInto takes the overwrite mode from the session, not from a writer option
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        merged.select(*table_cols).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    # the keyed table carries partitionOverwriteMode=dynamic as a table option,
+    # so this overwrite replaces only the touched buckets
+    merged.select(*table_cols).write.insertInto(table, overwrite=True)
     return spark.table(table)
