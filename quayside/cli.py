@@ -18,12 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import activities, dictionary, exports, extract, feeds, schemas, words
 from quayside.sinks import tables as table_sinks
+from quayside.streaming import feeds as stream_feeds
 
 
 def _feed_lander(feed: feeds.Feed) -> Callable:
     return lambda spark, a: feeds.land_feed(spark, feed, [a.src], a.dst)
 
 
+def _stream_land(spark: SparkSession, a) -> DataFrame:
+    stream_feeds.land_dump_stream(spark, feeds.FEEDS[a.feed], a.src, a.landing, a.checkpoint).awaitTermination()
+    return spark.read.parquet(a.landing)
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quayside", description="Batch landing and reporting jobs on Spark.")
     sub = p.add_subparsers(dest="job", required=True)
@@ -50,6 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     job("land-links", "land the sample-signature link dump", _feed_lander(feeds.LINK), ("src", plain), ("dst", plain))
     job("inspect-dump", "dry run: read a dump, stamp the ingestion time, show rows",
         lambda s, a: feeds.inspect_dump(s, [a.src], a.n), ("src", plain), ("n", {"nargs": "?", "type": int, "default": 100}))
+    job("ingest-new-dumps", "scheduled run: land dump files not landed before and record them in a ledger",
+        lambda s, a: stream_feeds.ingest_new_dump_files(s, feeds.FEEDS[a.feed], a.src, a.landing, a.ledger, a.checkpoint),
+        ("feed", {"choices": sorted(feeds.FEEDS)}), ("src", plain), ("landing", plain), ("ledger", plain), ("checkpoint", plain))
+    job("stream-land", "land every dump file that has arrived since the last run, exactly once, then stop",
+        _stream_land, ("feed", {"choices": sorted(feeds.FEEDS)}), ("src", plain), ("landing", plain), ("checkpoint", plain))
     job("promote", "append a landed staging table to its typed table, diverting bad rows",
         lambda s, a: feeds.promote_staging(s, feeds.FEEDS[a.feed], a.staging, a.target, a.quarantine),
         ("feed", {"choices": sorted(feeds.FEEDS)}), ("staging", plain), ("target", plain),

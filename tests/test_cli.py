@@ -30,3 +30,12 @@ def test_land_links_command(spark, scratch):
 def test_unknown_job_is_rejected(spark):
     with pytest.raises(SystemExit):
         cli.main(["no-such-job"], spark=spark)
+
+
+def test_ingest_command_lands_each_file_once(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    file_sources.write_dump(spark.createDataFrame([("1", "2", "3"), ("4", "5", "6")], "mid string, id string, sid string"), inbox, files=2)
+    args = ["ingest-new-dumps", "link", inbox, f"{scratch}/landing", f"{scratch}/ledger", f"{scratch}/ck"]
+    first = cli.main(args, spark=spark).collect()
+    second = cli.main(args, spark=spark).collect()
+    assert sum(r.rows for r in first) == 2 and sorted(first) == sorted(second)
