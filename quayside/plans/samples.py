@@ -356,7 +356,9 @@ def approx_sample_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     type with most of the rows is summarised before the shuffle.
     """
     df = samples(spark, data_dir)
-    rows = df.select("filetype", numbers.digits_to_number("size", "bigint").alias("size")).where(F.col("size").isNotNull())
+    rows = df.where(F.col("size").rlike(numbers.DIGITS)).select(
+        "filetype", numbers.digits_to_number("size", "bigint").alias("size")
+    )
     per = rows.groupBy("filetype").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("size", list(QUANTILES), QUANTILE_ACCURACY).alias("_q"),
