@@ -39,3 +39,49 @@ def test_ingest_command_lands_each_file_once(spark, scratch):
     first = cli.main(args, spark=spark).collect()
     second = cli.main(args, spark=spark).collect()
     assert sum(r.rows for r in first) == 2 and sorted(first) == sorted(second)
+
+
+def _write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_file_commands(spark, scratch):
+    import json
+    import uuid
+
+    db = f"c_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    _write(f"{scratch}/fields/a.json", json.dumps([{"name": "b", "type": "X"}, {"name": "a", "type": {"t": 1}}]))
+    assert cli.main(["json-to-csv", f"{scratch}/fields/a.json", "inventory", f"{scratch}/dict"], spark=spark).count() == 2
+    _write(f"{scratch}/export/e.csv", "Tenant Id,Machine  Hostname\n1,h\n")
+    assert cli.main(["csv-to-parquet", f"{scratch}/export/e.csv", f"{scratch}/pq"], spark=spark).columns == ["tenant_id", "machine__hostname"]
+    assert cli.main(["csv-to-table", f"{scratch}/export/e.csv", f"{scratch}/stage", f"{db}.inv"], spark=spark).count() == 1
+    _write(f"{scratch}/dump/d.csv", 'mid|id|sid\n1|"a\nb"|3\n')
+    assert cli.main(["dump-to-parquet", f"{scratch}/dump/d.csv", f"{scratch}/dpq"], spark=spark).first().id == "a\nb"
+    assert cli.main(["inspect-dump", f"{scratch}/dump/d.csv", "5"], spark=spark).count() == 1
+    _write(f"{scratch}/links/l.csv", "mid|id|sid\n1|x|3\n")
+    cli.main(["land-links", f"{scratch}/links/l.csv", f"{scratch}/landed"], spark=spark)
+    spark.read.parquet(f"{scratch}/landed").write.format("parquet").saveAsTable(f"{db}.staging")
+    promoted = cli.main(["promote", "link", f"{db}.staging", f"{db}.typed", f"{db}.bad"], spark=spark)
+    assert promoted.count() == 0 and spark.table(f"{db}.bad").count() == 1
+    _write(f"{scratch}/plain/p.csv", "tenant_id,tenant_name,tenant_creation_date\n7,T,2022-05-20 18:11:30\n")
+    assert cli.main(["split-export", f"{scratch}/plain/p.csv", "tenant", f"{scratch}/tenants"], spark=spark).count() == 1
+    spark.createDataFrame([("w", 2, "c", 1), ("w", 3, "c", 1)], "word string, word_count bigint, corpus string, corpus_date bigint") \
+        .write.format("parquet").saveAsTable(f"{db}.words")
+    assert cli.main(["word-count", f"{db}.words", f"{db}.totals"], spark=spark).collect() == [("w", 5)]
+
+
+def test_schema_commands(spark, scratch):
+    import json
+    import uuid
+
+    db = f"v_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    schema = {"type": "record", "name": "acct", "fields": [{"name": "id", "type": "long"}, {"name": "n", "type": "string"}]}
+    _write(f"{scratch}/root/schemas/g/acct-value.avsc", json.dumps(schema))
+    avsc = f"{scratch}/root/schemas/g/acct-value.avsc"
+    assert cli.main(["avro-to-parquet", avsc, f"{scratch}/empty"], spark=spark).columns == ["id", "n", "record_ingestion_time"]
+    assert cli.main(["provision-tables", f"{scratch}/root", db], spark=spark).first().status == "created"
+    assert cli.main(["provision-clustered", avsc, db], spark=spark).first().n == "dummy"
