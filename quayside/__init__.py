@@ -15,6 +15,7 @@ Sub-packages:
   versions, graphs, sketches, Avro schemas)
 * ``plans``     - the end-to-end jobs, each a function of a session and inputs
 * ``streaming`` - the same landing and counting jobs as Structured Streaming
+* ``cli``       - one command-line sub-command per job (``python -m quayside``)
 """
 
 __version__ = "0.1.0"
