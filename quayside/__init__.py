@@ -8,11 +8,11 @@ Catalyst can prune, push down and fuse the whole job.
 
 Sub-packages:
 
-* ``sources``   - readers for files, tables and JDBC databases
+* ``sources``   - readers for delimited files, JSON and whole files, tables and SQL
 * ``sinks``     - writers for folders and catalog tables (replace, append, merge)
 * ``functions`` - column expressions (time zones, numeric text, flags, digests)
 * ``operators`` - reusable frame operators (projection, filters, relational,
-  versions, graphs, sketches, Avro schemas)
+  versions, graphs, Avro schemas)
 * ``plans``     - the end-to-end jobs, each a function of a session and inputs
 * ``streaming`` - the same landing and counting jobs as Structured Streaming
 * ``cli``       - one command-line sub-command per job (``python -m quayside``)

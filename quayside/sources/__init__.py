@@ -1 +1 @@
-"""Readers: delimited files, JSON documents, whole files, tables and JDBC."""
+"""Readers: delimited files, JSON documents, whole files, listings, tables and SQL."""
