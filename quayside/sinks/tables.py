@@ -158,7 +158,10 @@ def merge_latest(
     merge interrupted while its buckets are being committed is completed by
     running it again.  On a plain table the merge is copy-on-write: the merged
     rows go to a staging table that is swapped in, so readers never see half a
-    merge.
+    merge.  A keyed merge checkpoints its merged buckets into the session's
+    shared checkpoint folder before overwriting them (a cached copy could be
+    recomputed from the very files being replaced), so that folder must be
+    set.
     """
     cols = batch.columns
     if not table_exists(spark, table):
