@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.relational import per_key_side
+from quayside.session import shared_dir
 
 
 def numeric_first_key(c: Column) -> Column:
@@ -82,6 +83,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def component_labels(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge frame ``(a, b)`` of
     text labels; ``root`` is the smallest label of the node's component."""
+    shared_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint(eager=True)
     while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint(eager=True)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import shared_dir
+
 
 def sum_by(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Grouped sum that keeps the value column's name (map-side combined)."""
@@ -93,6 +95,7 @@ def number_rows(
         numbered = version_history(df, list(partition_by), order_by, F.lit(None))
         return numbered.withColumnRenamed("version_no", name).drop("valid_from", "valid_to", "is_current")
     spark = df.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(parts, *order_by)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import shared_dir
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """One row per key: the row with the greatest ``rank`` (all columns kept).
@@ -43,6 +45,7 @@ def version_history(
     (ties would be numbered in any order).
     """
     spark = df.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
     sorted_rows = (

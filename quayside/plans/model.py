@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quayside.functions import numbers, text
 from quayside.operators import relational
 from quayside.plans import samples as sample_plans
+from quayside.session import shared_dir
 
 # Verdict codes a status may take.
 STATUS_CODES = (0, 1, 2, 3)
@@ -132,6 +133,7 @@ def sample_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: sha256, mid, status (as delivered), predicted_status, confidence
     and ``split`` (``train``, ``holdout`` or ``unlabelled``).
     """
+    shared_dir(spark)
     evidence = signature_evidence(sample_plans.links(spark, data_dir), sample_plans.signatures(spark, data_dir))
     frame = model_frame(sample_plans.samples(spark, data_dir), evidence).checkpoint(eager=True)
     model, train, holdout = fit_status_model(frame)

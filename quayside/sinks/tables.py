@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import shared_dir
 from quayside.sources.files import read_parquet_glob
 
 
@@ -178,6 +179,7 @@ def merge_latest(
 def _merge_buckets(
     spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str], rank: Column, buckets: int
 ) -> DataFrame:
+    shared_dir(spark)
     cols = batch.columns
     incoming = batch.withColumn(BUCKET, key_bucket(keys, buckets))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ids
