@@ -46,8 +46,12 @@ def field_records(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
 def json_to_numbered_csv(spark: SparkSession, paths: Sequence[str] | str, table_name: str, dst: str) -> DataFrame:
     """Field-list documents to one numbered header CSV file (``dst`` replaced).
 
-    Returns the written file as read back, in ``row_num`` order.
+    Returns the dictionary rows that were written, in ``row_num`` order.  They
+    come from the same checkpointed numbering as the file; reading the file
+    back would turn an empty name into NULL, which CSV readers cannot tell
+    apart although the file does (``""`` against an empty field).
     """
     fields = field_records(spark, paths)
-    file_sinks.write_csv_single(field_dictionary(fields, table_name), dst, order_by=["row_num"])
-    return spark.read.option("header", "true").schema(DICTIONARY_SCHEMA).csv(dst)
+    numbered = field_dictionary(fields, table_name)
+    file_sinks.write_csv_single(numbered, dst, order_by=["row_num"])
+    return numbered.orderBy("row_num")

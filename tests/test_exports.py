@@ -116,3 +116,13 @@ def test_split_export_by_table_follows_the_table(spark, scratch):
                            "record_ingestion_time", "pubsub_attribute_metadata"]
     assert sorted((r.name, r.id, r.creation_date) for r in out.collect()) == [
         ("T", "7", decimal.Decimal(1653070290)), ("U", "8", None)]
+
+
+def test_field_dictionary_keeps_empty_names_apart_from_null(spark, scratch):
+    os.makedirs(f"{scratch}/f", exist_ok=True)
+    with open(f"{scratch}/f/d.json", "w") as fh:
+        json.dump([{"name": "", "type": "X"}, {"name": None, "type": "X"}], fh)
+    out = dictionary.json_to_numbered_csv(spark, f"{scratch}/f/d.json", "inventory", f"{scratch}/dict")
+    assert [(r.row_num, r.name) for r in out.collect()] == [(1, None), (2, "")]
+    with open([f"{scratch}/dict/{n}" for n in os.listdir(f"{scratch}/dict") if n.endswith(".csv")][0]) as fh:
+        assert fh.read().splitlines()[1:] == ["1,inventory,,X", '2,inventory,"",X']
