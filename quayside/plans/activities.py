@@ -343,6 +343,31 @@ def meeting_participant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(activity_uids(spark, data_dir), "activity_uid", "left_semi")
 
 
+def participant_domain_mix_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and participant e-mail domain: participants of the
+    account's external, undeleted meetings, split into internal and external.
+
+    Meetings are reduced to distinct (uid, account) pairs first (a re-synced
+    activity can name more than one account; it counts for each), and that
+    per-key side is prepared so an activity with very many participants can
+    be joined by several tasks.
+    """
+    meetings = relational.per_key_side(
+        activities(spark, data_dir)
+        .where(is_external_meeting() & F.col("account_crm_id").isNotNull())
+        .select(F.col("uid").alias("activity_uid"), "account_crm_id")
+        .distinct()
+    )
+    parts = read_data_table(spark, data_dir, "activity_participants")
+    joined = parts.join(meetings, "activity_uid")
+    low = F.lower(F.col("is_internal"))
+    return joined.groupBy("account_crm_id", text.email_domain("email").alias("domain")).agg(
+        F.count(F.lit(1)).alias("participants"),
+        F.count(F.when(low == "true", 1)).alias("internal"),
+        F.count(F.when(low == "false", 1)).alias("external"),
+    )
+
+
 def materialize_activity_type_counts(spark: SparkSession, table: str) -> DataFrame:
     """Run a statement over the registered ``crm_activities`` catalog table,
     store the result as ``table`` and return it as read back."""
@@ -511,6 +536,19 @@ WHERE EXISTS (SELECT 1 FROM crm_activities a WHERE a.uid = p.activity_uid)
 GROUP BY activity_uid
 """
 
+PARTICIPANT_DOMAIN_MIX_PER_ACCOUNT_SQL = _ACTIVITY_PARSED_SQL + r"""
+SELECT m.account_crm_id,
+       CASE WHEN regexp_full_match(lower(regexp_replace(p.email, '^\s+|\s+$', '', 'g')), '[^@]+@[^@]+')
+            THEN split_part(lower(regexp_replace(p.email, '^\s+|\s+$', '', 'g')), '@', 2) END AS domain,
+       count(*) AS participants,
+       count(*) FILTER (WHERE lower(p.is_internal) = 'true') AS internal,
+       count(*) FILTER (WHERE lower(p.is_internal) = 'false') AS external
+FROM activity_participants p
+JOIN (SELECT DISTINCT uid, account_crm_id FROM parsed WHERE qualifies AND account_crm_id IS NOT NULL) m
+  ON m.uid = p.activity_uid
+GROUP BY 1, 2
+"""
+
 ACTIVITY_TYPE_COUNTS_SQL = """
 SELECT activity_type, count(*) AS n FROM crm_activities GROUP BY activity_type
 """

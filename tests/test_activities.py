@@ -29,6 +29,7 @@ REPORTS = [
     (A.orphan_participants, A.ORPHAN_PARTICIPANTS_SQL),
     (A.meeting_participant_counts, A.MEETING_PARTICIPANT_COUNTS_SQL),
     (A.account_meeting_gaps, A.ACCOUNT_MEETING_GAPS_SQL),
+    (A.participant_domain_mix_per_account, A.PARTICIPANT_DOMAIN_MIX_PER_ACCOUNT_SQL),
 ]
 
 
