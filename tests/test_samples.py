@@ -193,3 +193,18 @@ def test_hot_signature_partition_is_split(spark, scratch):
     assert "skewed" in plan
     # sids 200000..204999 exist only up to 203999; 100003 never exists
     assert orphans == {"signature": n // 3 + sum(1 for i in range(n) if i % 3 and i % 5_000 >= 4_000)}
+
+
+def test_components_with_skew_guard_match_union_find(spark, small_dir, monkeypatch):
+    from quayside.operators import graph
+
+    monkeypatch.setattr(graph, "SKEW_GUARD_EDGES", 0)
+    got = {r.mid: (r.cluster_id, r.cluster_size) for r in S.sample_signature_components(spark, small_dir).collect()}
+    pairs = [(r.mid, r.sid) for r in S.links(spark, small_dir).where("mid is not null and sid is not null").collect()]
+    want = {}
+    for members in _union_find_components(pairs).values():
+        members = set(members)
+        root = min(members, key=_numeric_first)
+        for m in members:
+            want[m] = (root, len(members))
+    assert got == want
