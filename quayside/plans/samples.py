@@ -17,7 +17,7 @@ top-k).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import numbers, text, times
@@ -311,6 +311,23 @@ def family_signature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("coverage", F.col("matched_samples") / F.col("samples"))
 
 
+def sample_status_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed source and creation month: samples (current versions, one per
+    sha256) by delivered status, and each status's share of the month's
+    samples from that source.
+
+    The current versions come from a ``max_by`` reduction; the share divides
+    by a window over one (source, month) group's statuses, which holds one
+    row per distinct status text.
+    """
+    current = latest_samples(samples(spark, data_dir))
+    month = F.date_format(times.parse_wall_clock("create_date", fraction=False), "yyyy-MM")
+    rows = current.select("source", month.alias("month"), "status").where(F.col("month").isNotNull())
+    per = rows.groupBy("source", "month", "status").agg(F.count(F.lit(1)).alias("samples"))
+    total = F.sum("samples").over(Window.partitionBy("source", "month"))
+    return per.withColumn("share", F.col("samples") / total)
+
+
 def platform_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised platform (NULL is one group): first and last creation
     day, distinct samples and distinct active creation days, over rows with a
@@ -589,6 +606,13 @@ FROM made m LEFT JOIN linked l ON l.mid = m.mid
 GROUP BY family_key, month
 """
 
+SAMPLE_STATUS_BY_SOURCE_SQL = f"WITH current AS ({LATEST_SAMPLE_PER_HASH_SQL})" + """
+SELECT source, month, status, samples, samples / sum(samples) OVER (PARTITION BY source, month) AS share
+FROM (SELECT source, strftime(try_strptime(create_date, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, status, count(*) AS samples
+      FROM current WHERE try_strptime(create_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+      GROUP BY 1, 2, 3)
+"""
+
 PLATFORM_ACTIVITY_SPAN_SQL = r"""
 SELECT lower(regexp_replace(platform, '^\s+|\s+$', '', 'g')) AS platform_key,
        min(d) AS first_day, max(d) AS last_day, count(DISTINCT sha256) AS samples, count(DISTINCT d) AS active_days

@@ -29,6 +29,7 @@ REPORTS = [
     (S.platform_activity_span, S.PLATFORM_ACTIVITY_SPAN_SQL),
     (S.signature_first_match_lag, S.SIGNATURE_FIRST_MATCH_LAG_SQL),
     (S.family_signature_coverage, S.FAMILY_SIGNATURE_COVERAGE_SQL),
+    (S.sample_status_by_source, S.SAMPLE_STATUS_BY_SOURCE_SQL),
 ]
 
 
