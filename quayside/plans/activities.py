@@ -61,6 +61,7 @@ def is_external_meeting() -> Column:
 
 
 def activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw activity extract of a data folder."""
     return read_data_table(spark, data_dir, "crm_activities")
 
 
@@ -317,6 +318,7 @@ def participant_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_uids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct activity ids of the extract, as ``activity_uid``."""
     return activities(spark, data_dir).select(F.col("uid").alias("activity_uid")).distinct()
 
 

@@ -67,6 +67,7 @@ LANDING_TAIL = ("action", "metadata")
 
 
 def landing_columns(feed: Feed) -> list[str]:
+    """Column names of a feed's landing layout, in order."""
     return [*LANDING_HEAD, *feed.payload, *LANDING_TAIL]
 
 
@@ -232,6 +233,7 @@ def quarantine_rows(landed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, table: str, ddl: str) -> None:
+    """Create an empty table with the given columns unless it exists."""
     if not spark.catalog.tableExists(table):
         spark.createDataFrame([], ddl).write.format("parquet").saveAsTable(table)
 

@@ -72,6 +72,7 @@ def model_frame(samples: DataFrame, evidence: DataFrame) -> DataFrame:
 
 
 def status_pipeline() -> Pipeline:
+    """Feature stages: analysis-text TF-IDF, hashed categories and metadata, assembled."""
     tokens = RegexTokenizer(inputCol="analysis", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=2)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TEXT_FEATURES)
     idf = IDF(inputCol="_tf", outputCol="_text", minDocFreq=2)

@@ -35,14 +35,17 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample feed table of a data folder."""
     return read_data_table(spark, data_dir, "malware_samples")
 
 
 def signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signature feed table of a data folder."""
     return read_data_table(spark, data_dir, "signatures")
 
 
 def links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample-signature link feed table of a data folder."""
     return read_data_table(spark, data_dir, "sample_signature_links")
 
 
@@ -57,6 +60,7 @@ def version_rank(payload) -> Column:
 
 
 def family_key(c: str = "family") -> Column:
+    """A family name lower-cased without surrounding white space."""
     return text.normalised_key(c)
 
 

@@ -23,6 +23,7 @@ def _q(name: str) -> str:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog knows the table."""
     return spark.catalog.tableExists(table)
 
 

@@ -55,6 +55,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_hourly_counts(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The maintained hourly counts, without the day partition column."""
     return spark.read.parquet(result_dir).select("account_crm_id", "window_start", "meeting_rows")
 
 

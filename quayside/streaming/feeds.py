@@ -132,6 +132,7 @@ def ingest_new_dump_files(
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The ledger of landed files: file, rows, landed_at."""
     return spark.read.parquet(ledger_dir).select("file", "rows", "landed_at")
 
 
