@@ -332,6 +332,24 @@ def sample_status_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("share", F.col("samples") / total)
 
 
+def signature_revision_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signature category and month of revision: distinct revisions
+    (signature id and readable update_date), distinct signatures revised, and
+    revisions per signature, to spot unstable rule sets.
+
+    Rows reduce to distinct (category, month, sid, update instant) before the
+    per-group counts, which are combined map-side.
+    """
+    at = version_time()
+    rows = signatures(spark, data_dir).select(
+        "category", F.date_format(at, "yyyy-MM").alias("month"), "sid", at.alias("_at")
+    ).where(F.col("_at").isNotNull() & F.col("sid").isNotNull()).distinct()
+    per = rows.groupBy("category", "month").agg(
+        F.count(F.lit(1)).alias("revisions"), F.countDistinct("sid").alias("signatures")
+    )
+    return per.withColumn("revisions_per_signature", F.col("revisions") / F.col("signatures"))
+
+
 def platform_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised platform (NULL is one group): first and last creation
     day, distinct samples and distinct active creation days, over rows with a
@@ -617,6 +635,15 @@ FROM (SELECT source, strftime(try_strptime(create_date, '%Y-%m-%d %H:%M:%S'), '%
       GROUP BY 1, 2, 3)
 """
 
+SIGNATURE_REVISION_CHURN_SQL = """
+SELECT category, month, count(*) AS revisions, count(DISTINCT sid) AS signatures,
+       count(*) / count(DISTINCT sid) AS revisions_per_signature
+FROM (SELECT DISTINCT category, strftime(try_strptime(update_date, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, sid,
+             try_strptime(update_date, '%Y-%m-%d %H:%M:%S') AS at
+      FROM signatures WHERE sid IS NOT NULL AND try_strptime(update_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+GROUP BY category, month
+"""
+
 PLATFORM_ACTIVITY_SPAN_SQL = r"""
 SELECT lower(regexp_replace(platform, '^\s+|\s+$', '', 'g')) AS platform_key,
        min(d) AS first_day, max(d) AS last_day, count(DISTINCT sha256) AS samples, count(DISTINCT d) AS active_days

@@ -30,6 +30,7 @@ REPORTS = [
     (S.signature_first_match_lag, S.SIGNATURE_FIRST_MATCH_LAG_SQL),
     (S.family_signature_coverage, S.FAMILY_SIGNATURE_COVERAGE_SQL),
     (S.sample_status_by_source, S.SAMPLE_STATUS_BY_SOURCE_SQL),
+    (S.signature_revision_churn, S.SIGNATURE_REVISION_CHURN_SQL),
 ]
 
 
