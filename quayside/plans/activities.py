@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quayside.functions import numbers, text, times
 from quayside.operators import filters, relational
 from quayside.sinks import files as file_sinks
+from quayside.session import run_folder
 from quayside.sources.tables import read_data_table, read_query
 
 # Report parameters: the reporting account, the local date range (inclusive)
@@ -286,9 +287,11 @@ def typed_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_activities(activities(spark, data_dir))
 
 
-def activities_partitioned_by_local_month(spark: SparkSession, data_dir: str, dst: str) -> DataFrame:
+def activities_partitioned_by_local_month(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
     """Write typed activities to ``dst`` partitioned by Los Angeles calendar
-    month (``YYYY-MM``), replacing the folder, and return it as read back."""
+    month (``YYYY-MM``), replacing the folder, and return it as read back.
+    Without ``dst`` a fresh folder under the shared checkpoint folder is used."""
+    dst = dst or run_folder(spark, "activities-by-local-month")
     typed = conform_activities(activities(spark, data_dir))
     out = typed.withColumn(
         "local_month", F.date_format(times.local_date("activity_at", REPORT_ZONE), "yyyy-MM")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quayside.functions import numbers, text, times
 from quayside.operators import relational, versions
 from quayside.plans.feeds import SAMPLE, SIGNATURE
+from quayside.session import run_database
 from quayside.sources.tables import read_data_table
 
 TOP_SIGNATURES = 100
@@ -91,10 +92,12 @@ def sample_version_history(df: DataFrame) -> DataFrame:
     )
 
 
-def write_sample_version_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Build the sample history and save it as ``table`` (replaced)."""
+def write_sample_version_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Build the sample history and save it as ``table`` (replaced); without a
+    name, as a table of a fresh database under the shared checkpoint folder."""
     from quayside.sinks.tables import replace_table
 
+    table = table or f"{run_database(spark, 'history')}.sample_history"
     return replace_table(spark, sample_version_history(samples(spark, data_dir)), table)
 
 
@@ -467,11 +470,14 @@ def sample_signature_components(spark: SparkSession, data_dir: str) -> DataFrame
     return graph.bipartite_components(edges, "mid", "sid")
 
 
-def clustered_sample_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def clustered_sample_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Rewrite the sample table clustered on mid: rows with decimal-text mid,
-    mid as ``decimal(38,9)``, each file a disjoint sorted mid range."""
+    mid as ``decimal(38,9)``, each file a disjoint sorted mid range.  Without a
+    name, the table goes to a fresh database under the shared checkpoint
+    folder."""
     from quayside.sinks.tables import write_clustered_table
 
+    table = table or f"{run_database(spark, 'clustered')}.malware_samples"
     df = samples(spark, data_dir)
     rows = df.where(numbers.is_decimal_text("mid")).withColumn("mid", numbers.cast_numeric("mid"))
     return write_clustered_table(spark, rows, table, ["mid"])

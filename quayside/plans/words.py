@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import relational
+from quayside.session import run_database
 from quayside.sinks import tables as table_sinks
 from quayside.sources.tables import read_data_table
 
@@ -17,9 +18,11 @@ def word_totals(df: DataFrame) -> DataFrame:
     return relational.sum_by(df, ["word"], "word_count")
 
 
-def word_count_totals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def word_count_totals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Total the word counts per word and save them as a new table; the run
-    fails if the table already exists."""
+    fails if the table already exists.  Without a name, the table goes to a
+    fresh database under the shared checkpoint folder."""
+    table = table or f"{run_database(spark, 'words')}.word_count_totals"
     return table_sinks.write_new_table(word_totals(read_data_table(spark, data_dir, "word_counts")), table)
 
 

@@ -32,6 +32,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_database(spark: SparkSession, name: str) -> str:
+    """A fresh database whose tables live in a new folder under the shared
+    checkpoint folder; used as the default home of a job's output tables when
+    the caller names none."""
+    db = f"qs_{name}_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{run_folder(spark, name)}'")
+    return db
+
+
 def run_instant() -> _dt.datetime:
     """The load instant of a run: one value, taken once on the driver.
 

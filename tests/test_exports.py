@@ -126,3 +126,14 @@ def test_field_dictionary_keeps_empty_names_apart_from_null(spark, scratch):
     assert [(r.row_num, r.name) for r in out.collect()] == [(1, None), (2, "")]
     with open([f"{scratch}/dict/{n}" for n in os.listdir(f"{scratch}/dict") if n.endswith(".csv")][0]) as fh:
         assert fh.read().splitlines()[1:] == ["1,inventory,,X", '2,inventory,"",X']
+
+
+def test_writing_jobs_default_to_fresh_places_under_the_shared_folder(spark, small_dir):
+    from quayside.plans import activities, samples
+
+    first = words.word_count_totals(spark, small_dir)
+    second = words.word_count_totals(spark, small_dir)
+    assert first.count() == second.count() > 0
+    assert samples.clustered_sample_table(spark, small_dir).count() > 0
+    assert activities.activities_partitioned_by_local_month(spark, small_dir).count() > 0
+    assert samples.write_sample_version_history(spark, small_dir).count() > 0
