@@ -120,3 +120,24 @@ def test_landing_without_files_fails_clearly(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     with pytest.raises(ValueError, match="no dump files"):
         feeds.land_feed(spark, feeds.LINK, [f"{scratch}/empty"], f"{scratch}/land", AT)
+
+
+def test_land_and_promote_all_counts_obey_the_stage_law(spark, scratch):
+    import uuid
+
+    def rows_for(feed, n_bad):
+        good = {c: ("7" if c in feed.numeric else "t") for c in feed.payload}
+        bad = dict(good, **{feed.numeric[0]: "n/a"})
+        return [tuple(good[c] for c in feed.payload)] * 3 + [tuple(bad[c] for c in feed.payload)] * n_bad
+
+    dumps = {}
+    for name, feed in feeds.FEEDS.items():
+        schema = ", ".join(f"`{c}` string" for c in feed.payload)
+        dumps[name] = _dump(spark, rows_for(feed, 2), schema, f"{scratch}/{name}", files=2)
+    db = f"f_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    report = {r.feed: r for r in feeds.land_and_promote_all(spark, dumps, f"{scratch}/landing", db, AT).collect()}
+    assert set(report) == {"sample", "signature", "link"}
+    for r in report.values():
+        assert (r.source_rows, r.landed_rows, r.promoted_rows, r.quarantined_rows) == (5, 5, 3, 2)
+    assert spark.table(f"{db}.sample_events").count() == 3 and spark.table(f"{db}.link_quarantine").count() == 2
