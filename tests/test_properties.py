@@ -106,3 +106,16 @@ def test_global_numbering_is_dense_and_ordered(spark, keys):
     ordered = [r.k for r in rows]
     expected = sorted(keys, key=lambda k: (k is not None, (k or "").encode("utf-8")))
     assert ordered == expected
+
+
+@SLOW
+@given(values=st.lists(st.text(st.sampled_from(list("0123456789+-. e\n")), max_size=34), min_size=1, max_size=40))
+def test_decimal_text_rule_matches_a_plain_regex(spark, values):
+    import re
+
+    from quayside.functions import numbers
+
+    rule = re.compile(r"[+-]?[0-9]{1,29}(\.[0-9]+)?")
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.ok for r in df.select(numbers.is_valid_numeric("v").alias("ok")).collect()]
+    assert got == [bool(rule.fullmatch(v)) for v in values]
