@@ -119,3 +119,20 @@ def test_decimal_text_rule_matches_a_plain_regex(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.ok for r in df.select(numbers.is_valid_numeric("v").alias("ok")).collect()]
     assert got == [bool(rule.fullmatch(v)) for v in values]
+
+
+@SLOW
+@given(values=st.lists(st.one_of(st.none(), st.text(st.sampled_from(list("aB.@ \t\n-")), max_size=10)), min_size=1, max_size=40))
+def test_email_domain_matches_a_plain_rule(spark, values):
+    from quayside.functions import text
+
+    def reference(v):
+        if v is None:
+            return None
+        clean = v.strip(" \t\n").lower()
+        parts = clean.split("@")
+        return parts[1] if len(parts) == 2 and parts[0] and parts[1] else None
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.d for r in df.select(text.email_domain("v").alias("d")).collect()]
+    assert got == [reference(v) for v in values]
