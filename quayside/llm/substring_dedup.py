@@ -10,9 +10,13 @@ packed string to the minimiser's bucket instead of one row per window.  Equal
 windows have equal minimisers and meet in one bucket; there the rows are sorted
 by document and position, and a window already seen is a repeat.
 
+A window can only repeat if its minimiser occurs elsewhere, too.  So minimisers meet
+first, without any text, and only windows whose minimiser occurs more than once are
+packed and sent.
+
 A passage that a large share of the corpus repeats is reduced before the shuffle:
-of equal packed strings met by one task only the earliest travels, and the others
-are known to be repeats at once.  A bucket therefore receives at most a few rows
+of equal minimisers met by one task one travels, of equal packed strings the
+earliest, and the others are known to repeat at once.  A bucket therefore receives at most a few rows
 per task for each passage.
 """
 
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from quayside.llm.textbytes import hash_runs, hash_words, mix, sliding_min, slices, split_words, text_bytes
 
 WINDOW = 20
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 6
 
 _PACKED = pa.schema(
     [("bucket", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("words", pa.binary())]
@@ -36,37 +40,114 @@ _PACKED = pa.schema(
 _RUNS = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
 
+class _Windows:
+    """The windows of one slice of texts, in runs that share a minimiser."""
+
+    def __init__(self, part: pa.RecordBatch, window: int, anchor: int, wanted: bool = False):
+        self.ids = part.column("doc_id").to_numpy()
+        self.data, offsets = text_bytes(part.column("text"))
+        self.starts, self.ends, first_word = split_words(self.data, offsets)
+        self.words = hash_words(self.data, self.starts, self.ends)
+        text = np.repeat(np.arange(len(self.ids)), np.diff(first_word))
+        count = max(0, len(self.words) - window + 1)
+        inside = text[:count] == text[window - 1 :]
+        if wanted:
+            inside &= self._wanted(part.column("runs"), first_word)[:count]
+        self.at = np.flatnonzero(inside)
+        self.anchors = hash_runs(self.words, anchor)
+        low = sliding_min(self.anchors, window - anchor + 1)[self.at]
+        new = np.ones(len(self.at), dtype=bool)
+        new[1:] = (low[1:] != low[:-1]) | (np.diff(self.at) != 1)
+        self.head = np.flatnonzero(new)
+        self.tail = np.append(self.head[1:], len(self.at))[: len(self.head)] - 1
+        self.anchor = low[self.head]
+        self.first, self.last = self.at[self.head], self.at[self.tail]
+        row = text[self.first]
+        self.doc, self.place, self.size = self.ids[row], self.first - first_word[row], self.last - self.first
+
+    def recurs(self, reach: int) -> np.ndarray:
+        """Runs of windows that hold some word run twice within ``reach`` words."""
+        twice = np.zeros(len(self.anchors) + 1, np.int64)
+        for k in range(1, min(reach, len(self.anchors) - 1) + 1):
+            twice[1:-k] |= self.anchors[k:] == self.anchors[:-k]
+        total = np.cumsum(twice)
+        return total[self.last + reach] > total[self.first]
+
+    def _wanted(self, runs: pa.Array, first_word: np.ndarray) -> np.ndarray:
+        held = runs.flatten()
+        base = np.repeat(first_word[:-1], runs.value_lengths().to_numpy())
+        depth = np.zeros(len(self.words) + 1, np.int64)
+        np.add.at(depth, base + held.field("first").to_numpy(), 1)
+        np.add.at(depth, base + held.field("last").to_numpy() + 1, -1)
+        return np.cumsum(depth) > 0
+
+
+def _in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.take(pa.array(np.argsort(batch.column("doc_id").to_numpy(), kind="stable")))
+
+
+def _name_anchors(window: int, anchor: int):
+    """Every run of windows with its minimiser; ``sure`` if the minimiser is known
+    to occur again, and then all but one of its runs go to any bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.zeros(0, np.uint64)
+        for batch in batches:
+            for part in slices(batch):
+                found = _Windows(part, window, anchor)
+                if not len(found.head):
+                    continue
+                value, lead, group, count = np.unique(found.anchor, return_index=True, return_inverse=True, return_counts=True)
+                sent = np.isin(value, common)
+                common = np.union1d(common, value[count > 1])
+                sure = (sent | (count > 1))[group] | found.recurs(window - anchor + 1)
+                stays = sent[group] | (lead[group] != np.arange(len(group)))
+                bucket = np.where(stays, mix(found.doc.astype(np.uint64)), found.anchor)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(bucket.view(np.int64)), pa.array(found.doc), pa.array(found.place.astype(np.int32)),
+                        pa.array((found.place + found.size).astype(np.int32)), pa.array(sure),
+                    ],
+                    names=["bucket", "doc_id", "first", "last", "sure"],
+                )
+
+    return run
+
+
+def _met_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs whose bucket holds another run; the input is sorted by bucket."""
+    held = None
+    for batch in batches:
+        batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0] if held and batch.num_rows else batch
+        if not batch.num_rows:
+            continue
+        bucket = batch.column("bucket").to_numpy()
+        equal = bucket[1:] == bucket[:-1]
+        keep = batch.column("sure").to_numpy(zero_copy_only=False) | np.append(equal, False) | np.append(False, equal)
+        # the last row waits for the next batch, marked if it has met another
+        rest = [batch.column(c).slice(batch.num_rows - 1) for c in ("bucket", "doc_id", "first", "last")]
+        held = pa.RecordBatch.from_arrays([*rest, pa.array(keep[-1:])], names=batch.schema.names)
+        keep[-1] = False
+        yield batch.filter(pa.array(keep)).select(_RUNS.names)
+    if held and held.column("sure")[0].as_py():
+        yield held.select(_RUNS.names)
+
+
 def _pack(window: int, anchor: int):
-    """Packed strings of the windows that share a minimiser; a string known to
-    repeat an earlier one of the same task has NULL words."""
+    """Packed strings of the wanted windows that share a minimiser; a string known
+    to repeat an earlier one of the same task has NULL words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # passages repeated within some slice, with their earliest place so far
         common = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            batch = batch.take(pa.array(np.argsort(batch.column("doc_id").to_numpy(), kind="stable")))
-            for part in slices(batch):
-                ids = part.column("doc_id").to_numpy()
-                data, offsets = text_bytes(part.column("text"))
-                starts, ends, first_word = split_words(data, offsets)
-                if len(starts) < window:
-                    continue
-                words = hash_words(data, starts, ends)
-                text_of = np.repeat(np.arange(len(ids)), np.diff(first_word))
-                whole = np.flatnonzero(text_of[: len(words) - window + 1] == text_of[window - 1 :])
-                if not len(whole):
+            for part in slices(_in_order(batch)):
+                found = _Windows(part, window, anchor, wanted=True)
+                if not len(found.head):
                     continue
-                low = sliding_min(hash_runs(words, anchor), window - anchor + 1)[whole]
-                new = np.ones(len(whole), dtype=bool)
-                new[1:] = (low[1:] != low[:-1]) | (np.diff(whole) != 1)
-                head = np.flatnonzero(new)
-                tail = np.append(head[1:], len(whole)) - 1
-                first, last = whole[head], whole[tail]
-                place = (whole - np.repeat(first, tail - head + 1)).astype(np.uint64)
-                content = np.add.reduceat(mix(hash_runs(words, window)[whole] + place), head)
-                row = text_of[first]
-                doc, at = ids[row], first - first_word[row]
-                size = last - first
+                doc, at, size = found.doc, found.place, found.size
+                step = (found.at - np.repeat(found.first, found.tail - found.head + 1)).astype(np.uint64)
+                content = np.add.reduceat(mix(hash_runs(found.words, window)[found.at] + step), found.head)
 
                 _, lead, group, count = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
                 lead = lead[group]
@@ -85,12 +166,14 @@ def _pack(window: int, anchor: int):
                 keep = order[np.append(True, np.diff(merged[0][order]) != 0)] if len(order) else order
                 common = merged[0][keep], merged[1][keep], merged[2][keep]
 
-                raw = data.tobytes()
+                raw = found.data.tobytes()
                 strings = [
                     None if gone else raw[a:b]
-                    for gone, a, b in zip(repeat.tolist(), starts[first].tolist(), ends[last + window - 1].tolist())
+                    for gone, a, b in zip(
+                        repeat.tolist(), found.starts[found.first].tolist(), found.ends[found.last + window - 1].tolist()
+                    )
                 ]
-                bucket = np.where(repeat, mix(doc.astype(np.uint64)), low[head]).view(np.int64)
+                bucket = np.where(repeat, mix(doc.astype(np.uint64)), found.anchor).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(bucket),
@@ -159,14 +242,26 @@ def _find_repeats(window: int):
     return run
 
 
-def repeated_windows(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """``(doc_id, first, last)``: runs of windows, by word position, that occur earlier."""
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), "text")
-    packed = texts.mapInArrow(_pack(window, anchor), "bucket bigint, doc_id bigint, first int, last int, words binary")
+def _by_document(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+
+
+def repeated_windows(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_WORDS) -> DataFrame:
+    """``(doc_id, first, last)``: runs of windows, by word position, that occur
+    earlier.  ``texts`` has ``doc_id`` (bigint, not NULL) and ``text``."""
+    runs = "doc_id bigint, first int, last int"
+    met = (
+        texts.mapInArrow(_name_anchors(window, anchor), f"bucket bigint, {runs}, sure boolean")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_met_anchors, runs)
+    )
     return (
-        packed.repartition("bucket")
+        texts.join(_by_document(met), "doc_id")
+        .mapInArrow(_pack(window, anchor), f"bucket bigint, {runs}, words binary")
+        .repartition("bucket")
         .sortWithinPartitions("bucket", "doc_id", "first")
-        .mapInArrow(_find_repeats(window), "doc_id bigint, first int, last int")
+        .mapInArrow(_find_repeats(window), runs)
     )
 
 
@@ -204,13 +299,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     place don't repeat each other.  Rows without ``doc_id`` are returned whole.
     Other columns of ``docs`` are ignored.
     """
-    runs = (
-        repeated_windows(docs, window, anchor)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    )
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.join(runs, "doc_id", "left").mapInArrow(
+    named = texts.where("doc_id is not null")
+    runs = _by_document(repeated_windows(named, window, anchor))
+    unnamed = texts.where("doc_id is null").withColumn("runs", F.lit(None).cast("array<struct<first:int,last:int>>"))
+    return named.join(runs, "doc_id", "left").unionAll(unnamed).mapInArrow(
         _cut(window), "doc_id bigint, text string, n_words bigint, n_removed bigint"
     )
 
