@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.textbytes import hash_runs, hash_words, mix, slices, split_words, text_bytes
+from quayside.llm.textbytes import hash_runs, hash_words, mix, slices, split_words, text_bytes, texts_by_id
 from quayside.operators.graph import component_labels
 
 SHINGLE = 5
@@ -280,7 +280,7 @@ def first_copies(docs: DataFrame) -> DataFrame:
 def similar_pairs(docs: DataFrame, copies: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """``(a, b, similarity)``, a < b: verified links between distinct texts, each
     named by its first copy."""
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), "text")
+    texts = texts_by_id(docs)
     scattered = texts.mapInArrow(_scatter(threshold, runs_needed(threshold, recall)), _LINKS)
     spread = F.coalesce("path", F.xxhash64("a", "b"))
     pairs = (
@@ -294,9 +294,8 @@ def similar_pairs(docs: DataFrame, copies: DataFrame, threshold: float = THRESHO
     one, two = (copies.select(F.col("doc_id").alias(c), F.col("first_id").alias(f"first_{c}")) for c in "ab")
     named = pairs.join(one, "a").join(two, "b").where("first_a <> first_b")
     named = named.select(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b")).distinct()
-    held = texts.select(F.col("doc_id").alias("id"), "text")
-    with_a = named.join(held, F.col("a") == F.col("id")).select("a", "b", F.col("text").alias("text_a"))
-    with_both = with_a.join(held, F.col("b") == F.col("id")).select("a", "b", "text_a", F.col("text").alias("text_b"))
+    with_a = named.join(texts, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("text_a"))
+    with_both = with_a.join(texts, F.col("b") == F.col("doc_id")).select("a", "b", "text_a", F.col("text").alias("text_b"))
     return with_both.mapInArrow(_verify(threshold), "a bigint, b bigint, similarity double")
 
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.textbytes import hash_runs, hash_words, mix, sliding_min, slices, split_words, text_bytes
+from quayside.llm.textbytes import hash_runs, hash_words, mix, sliding_min, slices, split_words, text_bytes, texts_by_id
 
 WINDOW = 20
 ANCHOR_WORDS = 6
@@ -210,7 +210,7 @@ def _find_repeats(window: int):
             row = np.repeat(np.arange(len(windows)), windows)
             place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             value = hash_runs(hash_words(data, starts, ends), window)[first_word[row] + place]
-            value = mix(value ^ bucket.view(np.uint64)[row])
+            value = mix(value + mix(bucket.view(np.uint64))[row])
             doc = batch.column("doc_id").to_numpy()[row]
             at = batch.column("first").to_numpy().astype(np.int64)[row] + place
 
@@ -249,7 +249,7 @@ def _by_document(runs: DataFrame) -> DataFrame:
 def repeated_windows(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHOR_WORDS) -> DataFrame:
     """``(doc_id, first, last)``: runs of windows, by word position, that occur
     earlier.  ``texts`` has ``doc_id`` (bigint, not NULL) and ``text``."""
-    runs = "doc_id bigint, first int, last int"
+    runs, anchor = "doc_id bigint, first int, last int", min(anchor, window)
     met = (
         texts.mapInArrow(_name_anchors(window, anchor), f"bucket bigint, {runs}, sure boolean")
         .repartition("bucket")
@@ -299,10 +299,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, anchor: int
     place don't repeat each other.  Rows without ``doc_id`` are returned whole.
     Other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    named = texts.where("doc_id is not null")
+    named = texts_by_id(docs)
     runs = _by_document(repeated_windows(named, window, anchor))
-    unnamed = texts.where("doc_id is null").withColumn("runs", F.lit(None).cast("array<struct<first:int,last:int>>"))
+    unnamed = docs.where("doc_id is null").select(
+        F.lit(None).cast("bigint"), "text", F.lit(None).cast("array<struct<first:int,last:int>>")
+    )
     return named.join(runs, "doc_id", "left").unionAll(unnamed).mapInArrow(
         _cut(window), "doc_id bigint, text string, n_words bigint, n_removed bigint"
     )

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 _BREAK = np.zeros(256, dtype=bool)
@@ -34,6 +36,15 @@ _PLACES = 64
 _TABLE = mix(np.arange(1, _PLACES * 256 + 1, dtype=np.uint64) * np.uint64(_STEP))
 
 
+def texts_by_id(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` (bigint) and ``text`` of rows that have an id.
+
+    Columns that already fit are taken as they are, so that a job which reads the
+    texts twice shuffles them once."""
+    key = F.col("doc_id") if dict(docs.dtypes)["doc_id"] == "bigint" else F.col("doc_id").cast("bigint")
+    return docs.select(key, "text").where("doc_id is not null")
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text each; a
     longer text travels alone."""
