@@ -4,9 +4,9 @@ A merge can only join two neighbouring bytes if some vocabulary token contains
 them side by side.  A pair of bytes that no token contains is therefore a certain
 cut: the fragments on both sides encode independently, and their ids only need to
 be concatenated.  White space occurs in no token, so a text falls apart into short
-fragments that repeat a great deal; each distinct fragment is encoded once per
-worker and looked up afterwards.  Long runs without white space are cut at the
-same kind of pair, so no fragment grows with the text.
+fragments that repeat a great deal; a worker encodes the fragments it has not met
+yet in large batches and looks the others up.  Long runs without white space are
+cut at the same kind of pair, so no fragment grows with the text.
 
 The vocabulary comes from a ``tokenizers`` JSON file whose path the caller gives.
 Results equal that library's own ``encode`` (without added special tokens) and
@@ -31,6 +31,8 @@ from quayside.llm.textbytes import slices
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED_FRAGMENTS = 500_000
+LONG_FRAGMENT = 256  # bytes; longer ones are cut further
+_MARK = "\x01"  # stands between fragments that are encoded together
 
 
 class FragmentEncoder:
@@ -53,6 +55,7 @@ class FragmentEncoder:
             for i in range(len(token) - 1)
         }
         self.known: dict[bytes, tuple[int, ...]] = {}
+        (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         size = self.tokenizer.get_vocab_size()
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
 
@@ -79,14 +82,27 @@ class FragmentEncoder:
         ids += self.plain(text[at:])
         return tuple(ids)
 
-    def encode(self, text: str) -> list[int]:
-        pieces = text.encode().split()
+    def learn(self, pieces: set[bytes]) -> None:
+        """Encode new fragments, many in one text with a mark after each."""
+        mark = _MARK.encode()
+        alone = [p for p in pieces if len(p) > LONG_FRAGMENT or mark in p or b"<" in p]
+        for piece in alone:
+            self.known[piece] = self.fragment(piece)
+        short = list(pieces.difference(alone))
+        lots = [short[i : i + 200] for i in range(0, len(short), 200)]
+        texts = ["".join(f"{p.decode()} {_MARK} " for p in lot) for lot in lots]
+        for lot, done in zip(lots, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids, start = done.ids, 0
+            for piece, stop in zip(lot, np.flatnonzero(np.array(ids) == self.mark).tolist()):
+                self.known[piece] = tuple(ids[start:stop])
+                start = stop + 1
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        pieces = [text.encode().split() for text in texts]
         if len(self.known) > CACHED_FRAGMENTS:
             self.known.clear()
-        known = self.known
-        for piece in set(pieces) - known.keys():
-            known[piece] = self.fragment(piece)
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
+        self.learn(set(chain.from_iterable(pieces)) - self.known.keys())
+        return [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in pieces]
 
     def decode(self, ids: list[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -94,6 +110,7 @@ class FragmentEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> FragmentEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
     return FragmentEncoder(vocabulary)
 
 
@@ -102,9 +119,9 @@ def _encode(vocabulary: str):
         own = encoder(vocabulary)
         for batch in batches:
             for part in slices(batch):
-                ids = [np.array(own.encode(t or ""), np.int32) for t in part.column("text").to_pylist()]
+                ids = own.encode([t or "" for t in part.column("text").to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(chain.from_iterable(ids), pa.int32()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens], names=["doc_id", "token_ids"])
 
     return run

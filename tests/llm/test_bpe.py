@@ -29,7 +29,7 @@ def odd_texts():
     return [
         "", " ", "\n\t ", "Hello, World! it's I'LL 12345", "a<|endoftext|>b <|startoftext|>", "<|endof text|>",
         "é ́x 가", "x y z\x1c\x85w", "ΣΑΣ İstanbul ẞ", "🙂🙂👩‍👩‍👧 漢字かな",
-        "".join(rng.choice(letters) for _ in range(6000)), "q" * 3000, "=-" * 900, "don't'll've 'S",
+        "".join(rng.choice(letters) for _ in range(6000)), "q" * 3000, "=-" * 900, "don't'll've 'S", "\x01 a\x01b \x01", "<<|startoftext|>>",
     ] + ["".join(rng.choice(letters + "  ") for _ in range(rng.randint(1, 90))) for _ in range(150)]
 
 
@@ -50,4 +50,4 @@ def test_equals_the_library(documents, vocabulary, library):
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60))
 def test_any_text_equals_the_library(vocabulary, library, text):
-    assert encoder(vocabulary).encode(text) == library.encode(text, add_special_tokens=False).ids
+    assert encoder(vocabulary).encode([text])[0] == library.encode(text, add_special_tokens=False).ids
