@@ -54,6 +54,14 @@ def digits_to_number(c: Column | str, type_: str = "decimal(38,0)") -> Column:
     return F.when(c.rlike(DIGITS), c.try_cast(type_))
 
 
+def digits_exceed(a: Column | str, b: Column | str) -> Column:
+    """True when both are digit-only text and ``a`` is the greater number, however
+    long either is: without leading zeros, more digits or later text win."""
+    short = [F.regexp_replace(_col(c), "^0+(?=.)", "") for c in (a, b)]
+    longer = F.length(short[0]) - F.length(short[1])
+    return _col(a).rlike(DIGITS) & _col(b).rlike(DIGITS) & ((longer > 0) | ((longer == 0) & (short[0] > short[1])))
+
+
 def parse_flag(c: Column | str, default: bool | None = None) -> Column:
     """``true``/``false`` in any case to a boolean; other text and NULL give ``default``."""
     low = F.lower(_col(c))

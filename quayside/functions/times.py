@@ -116,8 +116,8 @@ def epoch_columns_to_date(df: DataFrame, cols: list[str], zone: str = "UTC") ->
 def timestamp_to_epoch_decimal(c: Column | str) -> Column:
     """Wall-clock UTC text to epoch seconds as ``decimal(10,0)``, rounded half-up.
 
-    Text that is not ``YYYY-MM-DD HH:MM:SS`` with an optional fraction gives NULL.
+    Text that is not ``YYYY-MM-DD HH:MM:SS`` with an optional fraction gives NULL, and so does an instant beyond ten digits.
     """
     ts = parse_wall_clock(c)
     micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
-    return (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(10,0)")
+    return (micros.cast("decimal(20,0)") / F.lit(1_000_000)).try_cast("decimal(10,0)")

@@ -7,7 +7,7 @@ each round moves every edge towards the smallest label of its neighbourhood,
 and the process stops when a round changes no edge.  The number of rounds
 grows with the logarithm of the graph size, not its diameter, and no round
 gathers a node's neighbours into one task: a hub node's edges are rewritten
-by a join with a one-row-per-node aggregate, which is checkpointed so that
+by a join with a one-row-per-node aggregate, prepared so that
 adaptive execution can split the hub's partition across tasks.
 
 Each round's edge set is checkpointed to the shared checkpoint folder, so the
@@ -38,32 +38,21 @@ def numeric_first_key(c: Column) -> Column:
     return F.when(c.rlike(r"^[0-9]+\z"), digits).otherwise(F.concat(F.lit("1"), c))
 
 
-# Graphs with more edges than this prepare their one-row-per-node join sides
-# for skew splitting (a checkpoint per side and round); below it, a third of
-# the edges in one task is still a small task and the checkpoints would cost
-# more than they save.
-SKEW_GUARD_EDGES = 20_000_000
-
-
-def _plain(df: DataFrame) -> DataFrame:
-    return df
-
-
-def _large_star(edges: DataFrame, side=per_key_side) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     # each node links its larger neighbours to the smallest label it sees
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = side(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
+    low = per_key_side(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
     larger = both.where(F.col("b") > F.col("a"))
     # repeated edges are harmless here: small-star de-duplicates its output
     return larger.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def _small_star(edges: DataFrame, side=per_key_side) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     # each node links itself and its smaller neighbours to the smallest of them
     directed = edges.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).where(F.col("a") != F.col("b"))
-    low = side(directed.groupBy("a").agg(F.min("b").alias("m")))
+    low = per_key_side(directed.groupBy("a").agg(F.min("b").alias("m")))
     moved = directed.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     anchors = low.select(F.col("a"), F.col("m").alias("b"))
     out = moved.union(anchors).where(F.col("a") != F.col("b"))
@@ -91,21 +80,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def join_side_preparation(edges: DataFrame):
-    """How per-node join sides are prepared for a checkpointed edge frame:
-    for skew splitting when the graph is large (see ``SKEW_GUARD_EDGES``),
-    unchanged otherwise.  The edge count is read from the checkpoint."""
-    return per_key_side if edges.count() > SKEW_GUARD_EDGES else _plain
-
-
-def component_labels(edges: DataFrame, side=None) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge frame ``(a, b)`` of
-    text labels; ``root`` is the smallest label of the node's component."""
+    sortable labels; ``root`` is the smallest label of the node's component."""
     shared_dir(edges.sparkSession)
     current = _canonical(edges).checkpoint(eager=True)
-    side = side or join_side_preparation(current)
     while not _is_star_forest(current):
-        current = _small_star(_large_star(current, side), side).checkpoint(eager=True)
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
     # converged: every non-root node has exactly one edge, to its root
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).distinct()
@@ -127,11 +108,10 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     names = labelled.select(F.col("a").alias("node"), "_value").distinct()
     pairs = labelled.select("a", "b")
-    side = join_side_preparation(pairs)
-    labels = component_labels(pairs, side).where(F.col("node").startswith("L"))
-    # most nodes may share one root (a giant component): on a large graph the
+    labels = component_labels(pairs).where(F.col("node").startswith("L"))
+    # most nodes may share one root (a giant component): the
     # per-root sides are prepared so the root's partition can be split
-    root_names = side(names.select(F.col("node").alias("root"), F.col("_value").alias("cluster_id")))
+    root_names = per_key_side(names.select(F.col("node").alias("root"), F.col("_value").alias("cluster_id")))
     with_names = labels.join(names, "node").join(root_names, "root")
-    sizes = side(labels.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size")))
+    sizes = per_key_side(labels.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size")))
     return with_names.join(sizes, "root").select(F.col("_value").alias(left), "cluster_id", "cluster_size")

@@ -48,15 +48,10 @@ def per_key_side(df: DataFrame) -> DataFrame:
     Spark splits a skewed sort-merge-join partition only when both inputs are
     plain shuffles; a side computed by an aggregation hides its shuffle under
     the aggregate, and the hot partition would then be joined by one task.
-    Checkpointing the small side into the shared checkpoint folder turns it
-    into a scan, which makes the join eligible: the big side's hot partition
-    is cut into pieces and the matching keyed partition is read by each.  In a
-    session without a checkpoint folder the side is returned unchanged (the
-    join is still exact, only not split).
+    Dealing the small side out by a hash that is not the join key makes the join
+    add a plain shuffle of its own above the aggregate.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    return df.repartition(F.xxhash64(*df.columns))
 
 
 def top_n(df: DataFrame, n: int, order_by: Sequence[Column], rank: str = "rank") -> DataFrame:

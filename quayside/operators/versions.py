@@ -36,7 +36,9 @@ def version_history(
 
     A window per key would sort each key's versions in one task, so a key
     holding a third of all rows would hold a third of the work.  Instead the
-    rows are range-partitioned on (keys, order) and sorted within partitions;
+    rows are range-partitioned on the keys and the first ``order`` column (Spark
+    samples these values on the driver, so wide payloads stay out of them) and
+    sorted within partitions;
     a key then spans one or more consecutive *blocks* (its rows inside one
     partition).  Positions and the next value are found inside each block,
     and per-block offsets come from a table of blocks, which holds at most one
@@ -50,7 +52,7 @@ def version_history(
     key_cols = [F.col(k) for k in keys]
     sorted_rows = (
         df.withColumn("_qs_from", valid_from)
-        .repartitionByRange(parts, *key_cols, *order)
+        .repartitionByRange(parts, *key_cols, *order[:1])
         .sortWithinPartitions(*key_cols, *order)
         .withColumn("_qs_pid", F.spark_partition_id())
         .withColumn("_qs_pos", F.monotonically_increasing_id())

@@ -150,7 +150,7 @@ def approx_distinct_meetings_per_account(spark: SparkSession, data_dir: str) ->
     acts = activities(spark, data_dir)
     rows = acts.where(is_external_meeting() & F.col("account_crm_id").isNotNull())
     return rows.groupBy("account_crm_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("uid", HLL_LG_K)).cast("double").alias("approx_meetings")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("uid").isNotNull(), F.xxhash64("uid")), HLL_LG_K)).cast("double").alias("approx_meetings")
     )
 
 

@@ -34,9 +34,10 @@ def field_records(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     Documents are read whole and parsed with ``from_json``, which renders a
     nested ``type`` object as compact JSON in document order (the JSON file
     source would keep its original layout).  A document holding a single
-    record object counts as a one-record list.
+    record object counts as a one-record list; a malformed document has no records.
     """
     docs = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
+    docs = docs.where(F.try_parse_json("value").isNotNull())
     many = F.from_json("value", f"array<{FIELD_RECORD_SCHEMA}>")
     one = F.from_json("value", FIELD_RECORD_SCHEMA)
     records = F.coalesce(many, F.when(one.isNotNull(), F.array(one)), F.array().cast(f"array<{FIELD_RECORD_SCHEMA}>"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.sinks.files import EXACT_CSV
+
 
 def extract_table_to_csv(
     spark: SparkSession,
@@ -34,5 +36,5 @@ def extract_table_to_csv(
         numPartitions=partitions,
         properties=properties or {},
     )
-    df.write.mode("overwrite").option("header", "true").csv(dst)
-    return spark.read.option("header", "true").schema(df.schema).csv(dst)
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(dst)
+    return spark.read.options(**EXACT_CSV).schema(df.schema).csv(dst)

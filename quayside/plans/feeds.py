@@ -316,6 +316,6 @@ def write_samples_by_create_day(spark: SparkSession, batch: DataFrame, dst: str)
     partitions as read back."""
     rows = partition_by_create_day(batch.select(*SAMPLE.payload))
     file_sinks.replace_partitions(rows, dst, ["create_day"])
-    days = relational.per_key_side(rows.select("create_day").distinct())
-    back = spark.read.parquet(dst).withColumn("create_day", F.col("create_day").cast("string"))
-    return back.join(days, "create_day", "left_semi").select(*SAMPLE.payload, "create_day")
+    days = [r.create_day for r in rows.select("create_day").distinct().collect()]  # calendar days only
+    back = spark.read.schema(rows.schema).parquet(dst)
+    return back.where(F.col("create_day").isin(days)).select(*SAMPLE.payload, "create_day")

@@ -152,11 +152,16 @@ def samples_per_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sketched(name: str) -> Column:
+    """A text column as a sketch takes it: hashed, since sketches skip empty text."""
+    return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+
 def approx_distinct_samples_per_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct samples per signature from per-task HLL sketches."""
     rows = links(spark, data_dir).where(F.col("sid").isNotNull())
     return rows.groupBy("sid").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("mid", HLL_LG_K)).cast("double").alias("approx_samples")
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketched("mid"), HLL_LG_K)).cast("double").alias("approx_samples")
     )
 
 
@@ -454,8 +459,7 @@ def hash_format_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def signature_version_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature rows whose digit-only minimum version exceeds the maximum."""
     df = signatures(spark, data_dir)
-    lo, hi = numbers.digits_to_number("min_version"), numbers.digits_to_number("max_version")
-    return df.where(lo > hi).select("sid", "min_version", "max_version")
+    return df.where(numbers.digits_exceed("min_version", "max_version")).select("sid", "min_version", "max_version")
 
 
 def sample_signature_components(spark: SparkSession, data_dir: str) -> DataFrame:

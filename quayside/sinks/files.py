@@ -37,6 +37,16 @@ def write_parquet_single(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
+# Values reach the file exactly: outer spaces stay and instants keep their microseconds.
+EXACT_CSV = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv_single(df: DataFrame, path: str, order_by: Sequence[str | Column] | None = None) -> None:
     """Replace a folder with one header CSV part file, optionally in an order.
 
@@ -47,7 +57,7 @@ def write_csv_single(df: DataFrame, path: str, order_by: Sequence[str | Column]
         out = df.orderBy(*order_by).coalesce(1)
     else:
         out = df.repartition(1)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("overwrite").options(**EXACT_CSV).csv(path)
 
 
 def write_schema_only(df: DataFrame, path: str) -> None:

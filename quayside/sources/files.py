@@ -217,3 +217,9 @@ def read_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if the file or folder exists in its file system."""
+    fs, found = _hadoop_fs(spark, path)
+    return fs.exists(found)

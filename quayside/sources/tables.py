@@ -12,12 +12,14 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_query(spark: SparkSession, sql: str, materialize_as: str | None = None) -> DataFrame:
     """Run a SQL statement; optionally store the result as a table and return the
-    table as read back, so later readers see exactly the stored rows."""
+    table as read back, so later readers see exactly the stored rows.
+    If the statement fails, an existing table keeps its rows."""
     result = spark.sql(sql)
     if materialize_as is None:
         return result
-    result.write.mode("overwrite").format("parquet").saveAsTable(materialize_as)
-    return spark.table(materialize_as)
+    from quayside.sinks.tables import replace_table  # sinks read tables, too
+
+    return replace_table(spark, result, materialize_as)
 
 
 def query_view(df: DataFrame, name: str, sql: str, cache: bool = False) -> DataFrame:

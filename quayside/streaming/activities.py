@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.activities import activity_instant, is_external_meeting
+from quayside.sources.files import path_exists
 
 
 def hour_start(ts) -> F.Column:
@@ -36,8 +37,8 @@ def merge_hourly_updates(spark: SparkSession, updates: DataFrame, result_dir: st
     keyed = updates.withColumn("day", F.to_date("window_start"))
     days = keyed.select("day").distinct()
     merged = keyed
-    if _exists(spark, result_dir):
-        stored = spark.read.parquet(result_dir).join(days, "day", "left_semi")
+    if path_exists(spark, result_dir):
+        stored = spark.read.schema(keyed.schema).parquet(result_dir).join(days, "day", "left_semi")
         kept = stored.join(keyed.select("account_crm_id", "window_start"), ["account_crm_id", "window_start"], "left_anti")
         merged = kept.select(*keyed.columns).unionByName(keyed).checkpoint(eager=True)
     (
@@ -48,12 +49,6 @@ def merge_hourly_updates(spark: SparkSession, updates: DataFrame, result_dir: st
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_hourly_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     """The maintained hourly counts, without the day partition column."""
     return spark.read.parquet(result_dir).select("account_crm_id", "window_start", "meeting_rows")

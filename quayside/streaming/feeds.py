@@ -24,7 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.operators import columns
 from quayside.plans.feeds import LINK, Feed, land
 from quayside.session import run_instant
-from quayside.sources.files import DUMP_DIALECT
+from quayside.sources.files import DUMP_DIALECT, path_exists
+
+
+LEDGER = "file string, rows bigint, landed_at timestamp"
 
 
 def dump_stream(spark: SparkSession, feed: Feed, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -106,6 +109,8 @@ def ingest_new_dump_files(
     rewrites the same folders instead of adding rows.  ``landed_at`` is one
     value for the whole run.  Returns the ledger after the run.
     """
+    if not path_exists(spark, source_dir):
+        return read_ledger(spark, ledger_dir)
     landed_at = at or run_instant()
     rows = dump_stream(spark, feed, source_dir, max_files_per_trigger).withColumn(
         "_file", F.col("_metadata.file_path")
@@ -133,7 +138,9 @@ def ingest_new_dump_files(
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The ledger of landed files: file, rows, landed_at."""
-    return spark.read.parquet(ledger_dir).select("file", "rows", "landed_at")
+    if not path_exists(spark, ledger_dir):  # nothing has arrived yet
+        return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).parquet(ledger_dir).select("file", "rows", "landed_at")
 
 
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -197,10 +197,7 @@ def test_hot_signature_partition_is_split(spark, scratch):
     assert orphans == {"signature": n // 3 + sum(1 for i in range(n) if i % 3 and i % 5_000 >= 4_000)}
 
 
-def test_components_with_skew_guard_match_union_find(spark, small_dir, monkeypatch):
-    from quayside.operators import graph
-
-    monkeypatch.setattr(graph, "SKEW_GUARD_EDGES", 0)
+def test_components_match_union_find_again(spark, small_dir):
     got = {r.mid: (r.cluster_id, r.cluster_size) for r in S.sample_signature_components(spark, small_dir).collect()}
     pairs = [(r.mid, r.sid) for r in S.links(spark, small_dir).where("mid is not null and sid is not null").collect()]
     want = {}
