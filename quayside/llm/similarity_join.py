@@ -38,6 +38,7 @@ SMALL = 32
 _SPLITS = 8  # further levels inside one bucket
 
 _ODD = (mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)).tolist()
+_COLUMNS = 256 * np.arange(TOKENS)
 _LINKS = "a bigint, b bigint, path bigint, doc_id bigint, sketch binary"
 _SCHEMA = pa.schema([(c, pa.int64()) for c in ("a", "b", "path", "doc_id")] + [("sketch", pa.binary())])
 
@@ -101,17 +102,28 @@ class Bucket:
         self.ids, self.sketches = ids, sketches
         spread = math.sqrt(threshold * (1 - threshold) / TOKENS)
         self.least = math.floor((threshold - 3 * spread) * TOKENS)
+        self.sure = math.ceil(threshold * TOKENS)
         self.pairs: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def lead(self, rows: np.ndarray) -> np.ndarray:
-        """Link near copies to leaders until few rows are left; returns leaders and rest."""
+    def lead(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare leaders with all rows until few are left; returns leaders and rest.
+
+        The leader is the row closest to what most rows have, such as the original
+        among its edited copies.  A row only leaves if it seems to reach the
+        threshold itself, so a doubtful one still meets the other leaders."""
         leaders = []
         while len(rows) > SMALL:
-            near = (self.sketches[rows[1:]] == self.sketches[rows[0]]).sum(1) >= self.least
-            self.pairs.append((np.full(int(near.sum()), rows[0]), rows[1:][near]))
-            leaders.append(rows[0])
-            rows = rows[1:][~near]
-        return np.append(np.array(leaders, np.int64), rows)
+            held = self.sketches[rows]
+            usual = np.bincount((held + _COLUMNS).ravel(), minlength=256 * TOKENS).reshape(TOKENS, 256).argmax(1)
+            leader = int((held == usual).sum(1).argmax())
+            shared = (held == held[leader]).sum(1)
+            shared[leader] = 0
+            near = rows[shared >= self.least]
+            self.pairs.append((np.full(len(near), rows[leader]), near))
+            leaders.append(rows[leader])
+            shared[leader] = TOKENS
+            rows = rows[shared < self.sure]
+        return np.array(leaders, np.int64), rows
 
     def compare(self, rows: np.ndarray) -> None:
         a, b = np.triu_indices(len(rows), 1)
@@ -126,13 +138,8 @@ class Bucket:
         columns = [(pick + 17 * k) % TOKENS for k in range(2)]
         values = [self.sketches[rows, c] for c in columns]
         if depth == _SPLITS or any(np.bincount(v).max() > 0.7 * len(rows) for v in values):
-            left = self.lead(rows)
-            if len(left) <= 4 * SMALL:
-                self.compare(left)
-                return
-            if depth == _SPLITS:
-                return
-            rows, values = left, [self.sketches[left, c] for c in columns]
+            self.compare(self.lead(rows)[1])
+            return
         for column, value in zip(columns, values):
             order = np.argsort(value, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
@@ -185,7 +192,7 @@ def _scatter(threshold: float, runs: int):
                 for start, stop in zip(head.tolist(), np.append(head[1:], len(row)).tolist()):
                     if stop - start > SMALL:
                         rows = np.unique(row[start:stop])
-                        stay[start:stop] = np.isin(row[start:stop], bucket.lead(rows))
+                        stay[start:stop] = np.isin(row[start:stop], np.concatenate(bucket.lead(rows)))
                 a, b = bucket.found()
                 whole = part.column("doc_id").to_numpy()[some]
                 a, b = np.append(a, np.minimum(first, whole)[copies]), np.append(b, np.maximum(first, whole)[copies])
