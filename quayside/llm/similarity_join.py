@@ -176,7 +176,8 @@ def _scatter(threshold: float, runs: int):
                     continue
                 ids = part.column("doc_id").to_numpy()[some]
                 tokens = minhash(value, size[some])
-                digest = mix(tokens[:, ::2] * np.arange(1, TOKENS, 2, dtype=np.uint64)).sum(1)
+                starts = np.cumsum(size[some]) - size[some]
+                digest = np.add.reduceat(mix(value), starts)  # of all runs, since near copies may share every token
                 sketches = (tokens >> np.uint64(56)).astype(np.uint8)
                 keep = _distinct(ids, sketches, digest)
                 same = np.searchsorted(digest[keep][np.argsort(digest[keep])], digest)
