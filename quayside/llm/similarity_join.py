@@ -13,13 +13,15 @@ target probability.  Found pairs are verified on the exact sets.
 Equal texts are one member of the join.  A large bucket that no token splits is a
 group of near copies: its sets are linked to one leader instead of to each other.
 Tasks apply the same rule before the shuffle, so a group that holds a large share
-of the table reaches its bucket as a few leaders per task.
+of the table reaches its bucket as a few leaders per task.  There the exact sets are
+at hand, and a set only stays behind if it truly reaches the threshold with its leader.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -95,28 +97,72 @@ def paths(tokens: np.ndarray, threshold: float, runs: int) -> tuple[np.ndarray,
     return row, path
 
 
+class ExactSets:
+    """Exact similarity of one set of a slice to all others, worked out on demand."""
+
+    def __init__(self, value: np.ndarray, size: np.ndarray, rows: np.ndarray):
+        self.value, self.size, self.rows, self.known = value, size, rows, {}
+
+    @cached_property
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """All sets without repeated values, one after the other, and where each starts."""
+        row = np.repeat(np.arange(len(self.size)), self.size)
+        order = np.lexsort((self.value, row))
+        value, row = self.value[order], row[order]
+        new = np.append(True, (np.diff(value) != 0) | (np.diff(row) != 0))
+        return value[new], np.searchsorted(row[new], np.arange(len(self.size) + 1))
+
+    def similarity(self, leader: int) -> np.ndarray:
+        if leader not in self.known:
+            value, at = self.distinct
+            own = value[at[self.rows[leader]] : at[self.rows[leader] + 1]]
+            shared = np.add.reduceat(own[np.searchsorted(own[:-1], value)] == value, at[:-1], dtype=np.int64)
+            self.known[leader] = (shared / (np.diff(at) + len(own) - shared))[self.rows]
+        return self.known[leader]
+
+
 class Bucket:
     """Finds similar sets among rows that share a path."""
 
     def __init__(self, ids: np.ndarray, sketches: np.ndarray, threshold: float):
-        self.ids, self.sketches = ids, sketches
+        self.ids, self.sketches, self.threshold = ids, sketches, threshold
         spread = math.sqrt(threshold * (1 - threshold) / TOKENS)
         self.least = math.floor((threshold - 3 * spread) * TOKENS)
         self.sure = math.ceil(threshold * TOKENS)
         self.pairs: list[tuple[np.ndarray, np.ndarray]] = []
 
+    def typical(self, rows: np.ndarray) -> int:
+        """Place of the row closest to what most rows have, such as the original
+        among its edited copies."""
+        held = self.sketches[rows]
+        usual = np.bincount((held + _COLUMNS).ravel(), minlength=256 * TOKENS).reshape(TOKENS, 256).argmax(1)
+        return int((held == usual).sum(1).argmax())
+
+    def thin(self, rows: np.ndarray, sets: ExactSets) -> np.ndarray:
+        """The rows that must travel on: leaders, and all that no leader is linked to.
+
+        Ends once a leader stands for few rows; the rest meet after the shuffle."""
+        leaders = []
+        while len(rows) > SMALL:
+            leader = rows[self.typical(rows)]
+            linked = sets.similarity(leader)[rows] >= self.threshold
+            if linked.sum() * 8 < len(rows):
+                break
+            near = rows[linked & (rows != leader)]
+            self.pairs.append((np.full(len(near), leader), near))
+            leaders.append(leader)
+            rows = rows[~linked]
+        return np.append(np.array(leaders, np.int64), rows)
+
     def lead(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Compare leaders with all rows until few are left; returns leaders and rest.
 
-        The leader is the row closest to what most rows have, such as the original
-        among its edited copies.  A row only leaves if it seems to reach the
-        threshold itself, so a doubtful one still meets the other leaders."""
+        A row only leaves if it seems to reach the threshold itself, so a doubtful
+        one still meets the other leaders."""
         leaders = []
         while len(rows) > SMALL:
-            held = self.sketches[rows]
-            usual = np.bincount((held + _COLUMNS).ravel(), minlength=256 * TOKENS).reshape(TOKENS, 256).argmax(1)
-            leader = int((held == usual).sum(1).argmax())
-            shared = (held == held[leader]).sum(1)
+            leader = self.typical(rows)
+            shared = (self.sketches[rows] == self.sketches[rows[leader]]).sum(1)
             shared[leader] = 0
             near = rows[shared >= self.least]
             self.pairs.append((np.full(len(near), rows[leader]), near))
@@ -183,6 +229,7 @@ def _scatter(threshold: float, runs: int):
                 same = np.searchsorted(digest[keep][np.argsort(digest[keep])], digest)
                 first = ids[keep][np.argsort(digest[keep])][same]
                 copies = np.flatnonzero(first != ids)
+                sets = ExactSets(value, size[some], keep)
                 ids, tokens, sketches = ids[keep], tokens[keep], sketches[keep]
                 row, path = paths(tokens, threshold, runs)
                 order = np.lexsort((row, path))
@@ -193,7 +240,7 @@ def _scatter(threshold: float, runs: int):
                 for start, stop in zip(head.tolist(), np.append(head[1:], len(row)).tolist()):
                     if stop - start > SMALL:
                         rows = np.unique(row[start:stop])
-                        stay[start:stop] = np.isin(row[start:stop], np.concatenate(bucket.lead(rows)))
+                        stay[start:stop] = np.isin(row[start:stop], bucket.thin(rows, sets))
                 a, b = bucket.found()
                 whole = part.column("doc_id").to_numpy()[some]
                 a, b = np.append(a, np.minimum(first, whole)[copies]), np.append(b, np.maximum(first, whole)[copies])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from quayside.llm.similarity_join import keep_one_of_each, near_duplicate_classes
 
 
@@ -76,11 +78,12 @@ def test_large_group_of_near_copies_is_one_class(documents):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["0", "900", "None"]
 
 
-def test_copies_that_are_only_near_their_original_are_one_class(documents):
+@pytest.mark.parametrize("tasks", [1, 4, 8])
+def test_copies_that_are_only_near_their_original_are_one_class(documents, tasks):
     rng = random.Random(8)  # made-up copies, alike to the original but not to each other
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(i, text if i == 150 else edited(rng, text, 5)) for i in range(300)]
-    found = near_duplicate_classes(documents(rows).coalesce(1)).collect()
+    found = near_duplicate_classes(documents(rows).repartition(tasks)).collect()
     classes = Counter(r.class_id for r in found)
     assert classes.most_common(1)[0][1] >= 0.98 * len(rows)
 
