@@ -203,15 +203,8 @@ def orphan_links(spark: SparkSession, data_dir: str) -> DataFrame:
     known_sids = relational.per_key_side(
         signatures(spark, data_dir).select("sid").where(F.col("sid").isNotNull()).distinct().withColumn("_g", F.lit(True))
     )
-    lk = links(spark, data_dir)
-    # a NULL key never matches; such rows skip the join instead of all landing
-    # in the one partition that NULL hashes to
-    with_mid = lk.where(F.col("mid").isNotNull()).join(known_mids, "mid", "left")
-    without_mid = lk.where(F.col("mid").isNull()).withColumn("_s", F.lit(None).cast("boolean"))
-    by_mid = with_mid.unionByName(without_mid)
-    with_sid = by_mid.where(F.col("sid").isNotNull()).join(known_sids, "sid", "left")
-    without_sid = by_mid.where(F.col("sid").isNull()).withColumn("_g", F.lit(None).cast("boolean"))
-    flagged = with_sid.unionByName(without_sid)
+    # one scan of the links; the partition of a hot or NULL key is split at run time
+    flagged = links(spark, data_dir).join(known_mids, "mid", "left").join(known_sids, "sid", "left")
     no_s, no_g = F.col("_s").isNull(), F.col("_g").isNull()
     missing = F.when(no_s & no_g, "both").when(no_s, "sample").when(no_g, "signature")
     return flagged.where(no_s | no_g).select("mid", "id", "sid", missing.alias("missing"))

@@ -112,12 +112,13 @@ def create_keyed_table(
     rewrite only the buckets their batches touch; fails if the table exists.
 
     A partitioned table is never renamed: the catalog keeps each partition's
-    location, which a rename of the table would leave behind.
+    location, which a rename of the table would leave behind.  Rows are grouped by
+    bucket before the write, so a bucket holds few files however many tasks ran.
     """
     out = df.withColumn(BUCKET, key_bucket(keys, buckets))
     # stored with the table: an overwrite of it replaces only the partitions written
     (
-        out.write.mode("errorifexists").format("parquet")
+        out.hint("rebalance", BUCKET).write.mode("errorifexists").format("parquet")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .saveAsTable(table)
@@ -195,5 +196,5 @@ def _merge_buckets(
     table_cols = spark.table(table).columns
     # the keyed table carries partitionOverwriteMode=dynamic as a table option,
     # so this overwrite replaces only the touched buckets
-    merged.select(*table_cols).write.insertInto(table, overwrite=True)
+    merged.select(*table_cols).hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
     return spark.table(table)

@@ -98,3 +98,12 @@ def test_keyed_table_merge_rewrites_only_touched_buckets(spark, db):
     touched = {r[0] for r in batch.select(T.key_bucket(["k"], 16)).distinct().collect()}
     untouched_files = {f for f in before if not any(f"{T.BUCKET}={b}/" in f for b in touched)}
     assert untouched_files and untouched_files <= after
+
+
+def test_keyed_table_holds_few_files_a_bucket(spark, db):
+    rows = spark.range(4000).select(F.col("id").alias("k"), F.lit(1).alias("v")).repartition(16)
+    for rank in (1, 2):  # creation, then a merge that touches every bucket
+        T.merge_latest(spark, f"{db}.few_files", rows.withColumn("v", F.lit(rank)), ["k"], F.col("v"), buckets=8)
+        spark.catalog.refreshTable(f"{db}.few_files")
+        assert len(spark.table(f"{db}.few_files").inputFiles()) == 8
+    assert spark.table(f"{db}.few_files").where("v = 2").count() == 4000
