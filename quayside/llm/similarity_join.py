@@ -5,23 +5,23 @@ tokens, of which two sets share, on average, a share equal to their Jaccard
 similarity.  A *chosen path* starts at a root and repeatedly picks one or two of
 the tokens at random, 1 / threshold on average; the pick depends only on the path,
 so similar sets tend to follow the same paths, and unrelated sets soon part.
-Every set travels to the buckets at the ends of its paths.  Small buckets are
-compared by brute force, larger ones are first split further in the same way.
-Independent runs are repeated until a pair at the threshold is found with the
-target probability.  Found pairs are verified on the exact sets.
-
-Equal texts are one member of the join.  A large bucket that no token splits is a
-group of near copies: its sets are linked to one leader instead of to each other.
-Tasks apply the same rule before the shuffle, so a group that holds a large share
-of the table reaches its bucket as a few leaders per task.  There the exact sets are
-at hand, and a set only stays behind if it truly reaches the threshold with its leader.
+Sets whose paths end at the same place share a bucket.  Independent runs are
+repeated until a pair at the threshold is found with the target probability.
+
+The sets of a small bucket are compared by their tokens, and found pairs are
+verified on the exact sets.  Large buckets come from groups of near copies, which
+have more pairs than can be written out.  Documents that large buckets connect form
+a *crowd*, which is cut into blocks of bounded size.  Every two blocks meet in a task
+of their own that compares all exact sets and returns the number of links of each
+document, and one link per class instead of all of them.
+
+Equal texts are one member of the join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.textbytes import hash_runs, hash_words, mix, slices, split_words, text_bytes, texts_by_id
 from quayside.operators.graph import component_labels
+from quayside.operators.relational import per_key_side
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -37,12 +38,11 @@ RECALL = 0.98
 TOKENS = 64
 DEPTH = 4
 SMALL = 32
-_SPLITS = 8  # further levels inside one bucket
+BLOCK_DOCUMENTS = 512
+BLOCK_RUNS = 1 << 20
+_COLUMNS = 2048  # of the matrix that compares two blocks, at a time
 
 _ODD = (mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)).tolist()
-_COLUMNS = 256 * np.arange(TOKENS)
-_LINKS = "a bigint, b bigint, path bigint, doc_id bigint, sketch binary"
-_SCHEMA = pa.schema([(c, pa.int64()) for c in ("a", "b", "path", "doc_id")] + [("sketch", pa.binary())])
 
 
 def runs_needed(threshold: float, recall: float, depth: int = DEPTH) -> int:
@@ -97,121 +97,8 @@ def paths(tokens: np.ndarray, threshold: float, runs: int) -> tuple[np.ndarray,
     return row, path
 
 
-class ExactSets:
-    """Exact similarity of one set of a slice to all others, worked out on demand."""
-
-    def __init__(self, value: np.ndarray, size: np.ndarray, rows: np.ndarray):
-        self.value, self.size, self.rows, self.known = value, size, rows, {}
-
-    @cached_property
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """All sets without repeated values, one after the other, and where each starts."""
-        row = np.repeat(np.arange(len(self.size)), self.size)
-        order = np.lexsort((self.value, row))
-        value, row = self.value[order], row[order]
-        new = np.append(True, (np.diff(value) != 0) | (np.diff(row) != 0))
-        return value[new], np.searchsorted(row[new], np.arange(len(self.size) + 1))
-
-    def similarity(self, leader: int) -> np.ndarray:
-        if leader not in self.known:
-            value, at = self.distinct
-            own = value[at[self.rows[leader]] : at[self.rows[leader] + 1]]
-            shared = np.add.reduceat(own[np.searchsorted(own[:-1], value)] == value, at[:-1], dtype=np.int64)
-            self.known[leader] = (shared / (np.diff(at) + len(own) - shared))[self.rows]
-        return self.known[leader]
-
-
-class Bucket:
-    """Finds similar sets among rows that share a path."""
-
-    def __init__(self, ids: np.ndarray, sketches: np.ndarray, threshold: float):
-        self.ids, self.sketches, self.threshold = ids, sketches, threshold
-        spread = math.sqrt(threshold * (1 - threshold) / TOKENS)
-        self.least = math.floor((threshold - 3 * spread) * TOKENS)
-        self.sure = math.ceil(threshold * TOKENS)
-        self.pairs: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def typical(self, rows: np.ndarray) -> int:
-        """Place of the row closest to what most rows have, such as the original
-        among its edited copies."""
-        held = self.sketches[rows]
-        usual = np.bincount((held + _COLUMNS).ravel(), minlength=256 * TOKENS).reshape(TOKENS, 256).argmax(1)
-        return int((held == usual).sum(1).argmax())
-
-    def thin(self, rows: np.ndarray, sets: ExactSets) -> np.ndarray:
-        """The rows that must travel on: leaders, and all that no leader is linked to.
-
-        Ends once a leader stands for few rows; the rest meet after the shuffle."""
-        leaders = []
-        while len(rows) > SMALL:
-            leader = rows[self.typical(rows)]
-            linked = sets.similarity(leader)[rows] >= self.threshold
-            if linked.sum() * 8 < len(rows):
-                break
-            near = rows[linked & (rows != leader)]
-            self.pairs.append((np.full(len(near), leader), near))
-            leaders.append(leader)
-            rows = rows[~linked]
-        return np.append(np.array(leaders, np.int64), rows)
-
-    def lead(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Compare leaders with all rows until few are left; returns leaders and rest.
-
-        A row only leaves if it seems to reach the threshold itself, so a doubtful
-        one still meets the other leaders."""
-        leaders = []
-        while len(rows) > SMALL:
-            leader = self.typical(rows)
-            shared = (self.sketches[rows] == self.sketches[rows[leader]]).sum(1)
-            shared[leader] = 0
-            near = rows[shared >= self.least]
-            self.pairs.append((np.full(len(near), rows[leader]), near))
-            leaders.append(rows[leader])
-            shared[leader] = TOKENS
-            rows = rows[shared < self.sure]
-        return np.array(leaders, np.int64), rows
-
-    def compare(self, rows: np.ndarray) -> None:
-        a, b = np.triu_indices(len(rows), 1)
-        near = (self.sketches[rows[a]] == self.sketches[rows[b]]).sum(1) >= self.least
-        self.pairs.append((rows[a[near]], rows[b[near]]))
-
-    def solve(self, rows: np.ndarray, path: int, depth: int = 0) -> None:
-        if len(rows) <= SMALL:
-            self.compare(rows)
-            return
-        pick = int(mix(np.array([path + depth], np.uint64))[0])
-        columns = [(pick + 17 * k) % TOKENS for k in range(2)]
-        values = [self.sketches[rows, c] for c in columns]
-        if depth == _SPLITS or any(np.bincount(v).max() > 0.7 * len(rows) for v in values):
-            self.compare(self.lead(rows)[1])
-            return
-        for column, value in zip(columns, values):
-            order = np.argsort(value, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
-                if len(part) > 1:
-                    self.solve(rows[np.sort(part)], pick % 2**62 + 64 * int(value[part[0]]) + column, depth + 1)
-
-    def found(self) -> tuple[np.ndarray, np.ndarray]:
-        a = np.concatenate([np.zeros(0, np.int64), *(p[0] for p in self.pairs)])
-        b = np.concatenate([np.zeros(0, np.int64), *(p[1] for p in self.pairs)])
-        pairs = np.unique(np.stack([np.minimum(self.ids[a], self.ids[b]), np.maximum(self.ids[a], self.ids[b])], 1), axis=0)
-        return pairs[:, 0], pairs[:, 1]
-
-
-def _link_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"a": a, "b": b, "path": None if not len(a) else [None] * len(a), "doc_id": [None] * len(a), "sketch": [None] * len(a)}, schema=_SCHEMA)
-
-
-def _distinct(ids: np.ndarray, sketches: np.ndarray, digests: np.ndarray) -> np.ndarray:
-    """Rows of the smallest id of each distinct set, in ascending id order."""
-    order = np.lexsort((ids, digests))
-    order = order[np.append(True, np.diff(digests[order]) != 0)]
-    return order[np.argsort(ids[order], kind="stable")]
-
-
-def _scatter(threshold: float, runs: int):
-    """Rows for the buckets, and the links found before the shuffle."""
+def _sign(threshold: float, runs: int):
+    """The size, the paths and one byte of each token of every set that is not empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,80 +107,101 @@ def _scatter(threshold: float, runs: int):
                 some = size > 0
                 if not some.any():
                     continue
-                ids = part.column("doc_id").to_numpy()[some]
                 tokens = minhash(value, size[some])
-                starts = np.cumsum(size[some]) - size[some]
-                digest = np.add.reduceat(mix(value), starts)  # of all runs, since near copies may share every token
-                sketches = (tokens >> np.uint64(56)).astype(np.uint8)
-                keep = _distinct(ids, sketches, digest)
-                same = np.searchsorted(digest[keep][np.argsort(digest[keep])], digest)
-                first = ids[keep][np.argsort(digest[keep])][same]
-                copies = np.flatnonzero(first != ids)
-                sets = ExactSets(value, size[some], keep)
-                ids, tokens, sketches = ids[keep], tokens[keep], sketches[keep]
                 row, path = paths(tokens, threshold, runs)
-                order = np.lexsort((row, path))
-                row, path = row[order], path[order]
-                stay = np.ones(len(row), bool)
-                bucket = Bucket(ids, sketches, threshold)
-                head = np.flatnonzero(np.append(True, path[1:] != path[:-1]))
-                for start, stop in zip(head.tolist(), np.append(head[1:], len(row)).tolist()):
-                    if stop - start > SMALL:
-                        rows = np.unique(row[start:stop])
-                        stay[start:stop] = np.isin(row[start:stop], bucket.thin(rows, sets))
-                a, b = bucket.found()
-                whole = part.column("doc_id").to_numpy()[some]
-                a, b = np.append(a, np.minimum(first, whole)[copies]), np.append(b, np.maximum(first, whole)[copies])
-                if len(a):
-                    yield _link_batch(a, b)
-                row, path = row[stay], path[stay]
-                packed = [s.tobytes() for s in sketches]
+                order = np.argsort(row, kind="stable")
+                ends = np.searchsorted(row[order], np.arange(len(tokens) + 1)).astype(np.int32)
+                sketches = (tokens >> np.uint64(56)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(row), pa.int64())] * 2
-                    + [pa.array(path.view(np.int64)), pa.array(ids[row]), pa.array([packed[r] for r in row.tolist()], pa.binary())],
-                    schema=_SCHEMA,
+                    [
+                        part.column("doc_id").filter(pa.array(some)),
+                        pa.array(size[some], pa.int64()),
+                        pa.array([s.tobytes() for s in sketches], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(path[order].view(np.int64))),
+                    ],
+                    names=["doc_id", "size", "sketch", "paths"],
                 )
 
     return run
 
 
-def _gather(threshold: float):
-    """Links within each bucket; rows are sorted by path, links found earlier pass."""
-
-    def solve(path, ids, sketches):
-        order = np.argsort(ids, kind="stable")
-        ids, sketches = ids[order], sketches[order]
-        new = np.append(True, np.diff(ids) != 0)
-        ids, sketches = ids[new], sketches[new]
-        bucket = Bucket(ids, sketches, threshold)
-        if len(ids) > 1:
-            bucket.solve(np.arange(len(ids)), abs(int(path)) >> 2)
-        return bucket.found()
+def _meet(threshold: float):
+    """Pairs of a small bucket that share enough tokens; rows are sorted by path."""
+    least = math.floor((threshold - 3 * math.sqrt(threshold * (1 - threshold) / TOKENS)) * TOKENS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_path, held = None, []
+        path, ids, sketches = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, TOKENS), np.uint8)
         for batch in batches:
-            linked = batch.filter(batch.column("a").is_valid())
-            if linked.num_rows:
-                yield linked.select(["a", "b"])
-            batch = batch.filter(batch.column("a").is_null())
-            if not batch.num_rows:
-                continue
-            path, ids = batch.column("path").to_numpy(), batch.column("doc_id").to_numpy()
-            sketches = text_bytes(batch.column("sketch"))[0].reshape(-1, TOKENS)
-            cut = np.append(np.flatnonzero(np.append(True, path[1:] != path[:-1])), len(path)).tolist()
-            found = []
-            for start, stop in zip(cut, cut[1:]):
-                if held and path[start] != held_path:
-                    if sum(len(h[0]) for h in held) > 1:
-                        found.append(solve(held_path, *(np.concatenate(x) for x in zip(*held))))
-                    held = []
-                held_path = path[start]
-                held.append((ids[start:stop], sketches[start:stop]))
-            if found:
-                yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in zip(*found)], names=["a", "b"])
-        if held and sum(len(h[0]) for h in held) > 1:
-            yield pa.RecordBatch.from_arrays(list(solve(held_path, *(np.concatenate(x) for x in zip(*held)))), names=["a", "b"])
+            old = len(path)  # the end of the batch before, whose last bucket may go on
+            path = np.append(path, batch.column("path").to_numpy())
+            ids = np.append(ids, batch.column("doc_id").to_numpy())
+            sketches = np.concatenate([sketches, text_bytes(batch.column("sketch"))[0].reshape(-1, TOKENS)])
+            for apart in range(1, SMALL):
+                later = np.arange(max(old, apart), len(path))
+                later = later[path[later] == path[later - apart]]
+                near = later[(sketches[later] == sketches[later - apart]).sum(1) >= least]
+                if len(near):
+                    one, two = ids[near], ids[near - apart]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], names=["a", "b"])
+            path, ids, sketches = path[-SMALL:], ids[-SMALL:], sketches[-SMALL:]
+
+    return run
+
+
+def shared_runs(value: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of distinct runs that each two sets share, and that each set has."""
+    n = len(size)
+    row = np.repeat(np.arange(n), size)
+    order = np.lexsort((row, value))
+    value, row = value[order], row[order]
+    new = np.append(True, (value[1:] != value[:-1]) | (row[1:] != row[:-1]))
+    value, row = value[new], row[new]
+    own = np.bincount(row, minlength=n)
+    # runs that the same sets hold are one column with a weight
+    start = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+    held = np.diff(np.append(start, len(value)))
+    holders = np.add.reduceat(mix((row + 1).astype(np.uint64)), start)
+    start, held, holders = start[held > 1], held[held > 1], holders[held > 1]
+    _, one, weight = np.unique(holders, return_index=True, return_counts=True)
+    start, held = start[one], held[one]
+    shared = np.zeros((n, n), np.float32)
+    for k in range(0, len(start), _COLUMNS):
+        count = held[k : k + _COLUMNS]
+        column = np.repeat(np.arange(len(count)), count)
+        entry = np.arange(len(column)) + np.repeat(start[k : k + _COLUMNS] - (np.cumsum(count) - count), count)
+        matrix = np.zeros((n, len(count)), np.float32)
+        matrix[row[entry], column] = 1
+        shared += (matrix * weight[k : k + _COLUMNS].astype(np.float32)) @ matrix.T
+    np.fill_diagonal(shared, own)
+    return shared, own
+
+
+def _leaders(linked: np.ndarray) -> np.ndarray:
+    """For every row the first row that links connect it to."""
+    leader = np.full(len(linked), -1)
+    for first in range(len(linked)):
+        reached = np.array([first]) if leader[first] < 0 else np.zeros(0, np.int64)
+        while len(reached):
+            leader[reached] = first
+            reached = np.flatnonzero(linked[reached].any(0) & (leader < 0))
+    return leader
+
+
+def _compare_blocks(threshold: float):
+    """Links between two blocks of a crowd, or within one."""
+
+    def run(table: pa.Table) -> pa.Table:
+        batch = table.combine_chunks().to_batches()[0]
+        ids, block = batch.column("doc_id").to_numpy(), batch.column("block").to_numpy()
+        shared, own = shared_runs(*shingles(batch.column("text")))
+        linked = shared / (own[:, None] + own[None, :] - shared) >= threshold - 1e-12
+        linked &= ids[:, None] != ids[None, :]
+        if block.min() != block.max():
+            linked &= block[:, None] != block[None, :]
+        elif batch.column("x")[0] != batch.column("y")[0]:
+            linked[:] = False  # the other block is empty
+        some = linked.any(1)
+        return pa.table({"a": ids[some], "b": ids[_leaders(linked)][some], "links": linked.sum(1)[some]})
 
     return run
 
@@ -332,26 +240,53 @@ def first_copies(docs: DataFrame) -> DataFrame:
     return keys.join(first, ["h1", "h2"]).select("doc_id", "first_id")
 
 
-def similar_pairs(docs: DataFrame, copies: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``(a, b, similarity)``, a < b: verified links between distinct texts, each
-    named by its first copy."""
+def _pair_links(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b, links)`` of the pairs that reach the threshold, once from each side."""
+    with_a = pairs.join(texts, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("text_a"))
+    with_both = with_a.join(texts, F.col("b") == F.col("doc_id")).select("a", "b", "text_a", F.col("text").alias("text_b"))
+    found = with_both.mapInArrow(_verify(threshold), "a bigint, b bigint, similarity double")
+    sides = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return found.select("a", "b").distinct().select(sides.alias("side")).select("side.a", "side.b", F.lit(1).cast("bigint").alias("links"))
+
+
+def _crowd_links(texts: DataFrame, crowds: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b, links)``: how many links a document has to the documents of one block
+    of its crowd, and a document of the same class."""
+    sized = crowds.join(signed.select("doc_id", "size"), "doc_id")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_RUNS)).cast("int")
+    members = crowds.join(per_key_side(sized.groupBy("crowd").agg(blocks.alias("blocks"))), "crowd").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    )
+    met = texts.join(members, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("doc_id", "text", "crowd", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    return met.groupBy("crowd", "x", "y").applyInArrow(_compare_blocks(threshold), "a bigint, b bigint, links bigint")
+
+
+def similarity_links(docs: DataFrame, copies: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """``(a, b, links)`` between distinct texts, each named by its first copy: the
+    links of ``a`` add up to the number of texts alike to it, and every ``b`` is in
+    its class."""
     texts = texts_by_id(docs)
-    scattered = texts.mapInArrow(_scatter(threshold, runs_needed(threshold, recall)), _LINKS)
-    spread = F.coalesce("path", F.xxhash64("a", "b"))
+    first = copies.where("doc_id = first_id").select("doc_id")
+    signed = texts.mapInArrow(
+        _sign(threshold, runs_needed(threshold, recall)), "doc_id bigint, size bigint, sketch binary, paths array<bigint>"
+    ).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    placed = signed.select("doc_id", "sketch", F.explode(F.array_distinct("paths")).alias("path"))
+    buckets = placed.groupBy("path").agg(F.count(F.lit(1)).alias("held"), F.min("doc_id").alias("head")).where("held > 1")
+    small, large = (per_key_side(buckets.where(f"held {sign} {SMALL}")) for sign in ("<=", ">"))
+    crowds = component_labels(
+        placed.select("doc_id", "path").join(large, "path").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    ).select(F.col("node").alias("doc_id"), F.col("root").alias("crowd")).checkpoint()
     pairs = (
-        scattered.withColumn("bucket", spread)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .drop("bucket")
-        .mapInArrow(_gather(threshold), "a bigint, b bigint")
+        placed.join(small.select("path"), "path")
+        .repartition("path")
+        .sortWithinPartitions("path")
+        .mapInArrow(_meet(threshold), "a bigint, b bigint")
         .distinct()
     )
-    one, two = (copies.select(F.col("doc_id").alias(c), F.col("first_id").alias(f"first_{c}")) for c in "ab")
-    named = pairs.join(one, "a").join(two, "b").where("first_a <> first_b")
-    named = named.select(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b")).distinct()
-    with_a = named.join(texts, F.col("a") == F.col("doc_id")).select("a", "b", F.col("text").alias("text_a"))
-    with_both = with_a.join(texts, F.col("b") == F.col("doc_id")).select("a", "b", "text_a", F.col("text").alias("text_b"))
-    return with_both.mapInArrow(_verify(threshold), "a bigint, b bigint, similarity double")
+    one, two = (crowds.select(F.col("doc_id").alias(c), F.col("crowd").alias(f"crowd_{c}")) for c in "ab")
+    apart = pairs.join(one, "a", "left").join(two, "b", "left").where("not crowd_a <=> crowd_b or crowd_a is null").select("a", "b")
+    return _pair_links(texts, apart, threshold).unionAll(_crowd_links(texts, crowds, signed, threshold))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -364,11 +299,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, recall
     as one document.
     """
     copies = first_copies(docs)
-    links = similar_pairs(docs, copies, threshold, recall).select("a", "b").distinct().checkpoint()
-    labels = component_labels(links)
-    ends = links.select(F.col("a").alias("first_id")).unionAll(links.select(F.col("b").alias("first_id")))
+    links = similarity_links(docs, copies, threshold, recall).checkpoint()
+    labels = component_labels(links.select("a", "b"))
     linked = (
-        ends.groupBy("first_id").agg(F.count(F.lit(1)).alias("n_links"))
+        links.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("n_links"))
         .join(labels.withColumnRenamed("node", "first_id"), "first_id")
         .repartition(F.xxhash64("first_id"))
     )

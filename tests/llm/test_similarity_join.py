@@ -88,5 +88,13 @@ def test_copies_that_are_only_near_their_original_are_one_class(documents, tasks
     assert classes.most_common(1)[0][1] >= 0.98 * len(rows)
 
 
+def test_every_link_of_a_large_group_counts(documents):
+    rng = random.Random(10)  # made-up copies: one edit each, so that all are alike, and a looser group
+    text, other = (" ".join(f"{c}{i}" for i in range(200)) for c in "vw")
+    rows = [(i, edited(rng, text, 1)) for i in range(700)] + [(i, edited(rng, other, 3)) for i in range(700, 850)]
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicate_classes(documents(rows).repartition(4)).collect()}
+    assert got == brute_force(rows)
+
+
 def test_empty_table(documents):
     assert near_duplicate_classes(documents([])).count() == 0
