@@ -22,16 +22,22 @@ from pyspark.sql import functions as F
 from quayside.session import shared_dir
 
 LEAST_WORDS = 5
+LEAST_CHARS = 20
 LEAST_WORDS_EDITED = 10
 _MASK = (1 << 61) - 1
 
 
+def _long_enough(line: Column) -> Column:
+    """Whether a line has enough words, or enough characters in text without spaces."""
+    return (F.size(F.split(line, " ", LEAST_WORDS)) >= LEAST_WORDS) | (F.length(line) >= LEAST_CHARS)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, pos, line, n)`` for the lines that are long enough to compare."""
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), "text")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
     spaces = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit("")))
-    return lines.withColumn("n", spaces + 1).where(F.col("n") >= LEAST_WORDS)
+    return lines.withColumn("n", spaces + 1).where((F.col("n") >= LEAST_WORDS) | (F.length("line") >= LEAST_CHARS))
 
 
 def _line_hashes() -> list[Column]:
@@ -139,8 +145,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` with repeated lines cut out of ``text``, and
     ``_n_lines`` and ``_n_removed``, the lines that were compared and removed.
 
-    Lines of fewer than ``LEAST_WORDS`` words recur by chance and always stay;
-    lines of fewer than ``LEAST_WORDS_EDITED`` words only go if they are equal.
+    Lines of fewer than ``LEAST_WORDS`` words and ``LEAST_CHARS`` characters recur by
+    chance and always stay; lines of fewer than ``LEAST_WORDS_EDITED`` words only go if
+    they are equal.
     Rows without id or text stay as they are.  Rows that share an id are one
     document: a line at the same place doesn't repeat itself.
     """
@@ -152,7 +159,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     )
-    compared = F.size(F.filter("_lines", lambda line: F.size(F.split(line, " ", LEAST_WORDS)) >= LEAST_WORDS))
+    compared = F.size(F.filter("_lines", _long_enough))
     return (
         joined.withColumn("_lines", lines)
         .withColumns({

@@ -66,3 +66,10 @@ def test_copies_are_dropped_and_other_columns_stay(spark, documents):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "5", "None"]
     assert drop_repeated_lines(documents([])).count() == 0
+
+
+def test_long_lines_with_few_spaces_are_compared(documents):
+    lines = ["这是一个没有空格的很长的句子，它在两个文档中完全相同。", "name\tvalue\tunit\tsource\tyear", "https://example.org/a/long/path", "short line"]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines, "another long-winded sentence"]))]
+    got = {r.doc_id: (r.text, r._n_lines, r._n_removed) for r in remove_repeated_lines(documents(rows)).collect()}
+    assert got == {1: (rows[0][1], 3, 0), 2: ("short line\nanother long-winded sentence", 4, 3)}
