@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.relational import per_key_side
 from quayside.session import shared_dir
 
 LEAST_WORDS = 5
@@ -151,8 +152,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows without id or text stay as they are.  Rows that share an id are one
     document: a line at the same place doesn't repeat itself.
     """
+    return _cut(docs, _places(docs))
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """``(_id, _gone)``: the places of each document's repeated lines."""
     shared_dir(docs.sparkSession)
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("pos").alias("_gone"))
+    return repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("pos").alias("_gone"))
+
+
+def _cut(docs: DataFrame, gone: DataFrame) -> DataFrame:
     joined = docs.join(gone, docs["doc_id"].cast("bigint") == gone["_id"], "left")
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
@@ -171,10 +180,28 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_own_lines(docs: DataFrame, cut: DataFrame) -> DataFrame:
+    """``_own``: ids of the documents in ``cut`` with a short line that no earlier
+    document holds."""
+    left = cut.select(F.col("doc_id").cast("bigint").alias("_own"), F.explode(F.split("text", "\n", -1)).alias("line"))
+    left = left.where(F.col("line").rlike(r"\S")).select("_own", *_line_hashes()).distinct()
+    texts = docs.where("doc_id is not null and text is not null")
+    short = texts.select(F.col("doc_id").cast("bigint"), F.explode(F.split("text", "\n", -1)).alias("line"))
+    short = short.where(~_long_enough(F.col("line"))).select("doc_id", *_line_hashes())
+    first = short.join(per_key_side(left.select("h1", "h2").distinct()), ["h1", "h2"]).groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
+    return left.join(per_key_side(first), ["h1", "h2"]).where("first = _own").select("_own").distinct()
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines, and without the documents in which every
-    compared line repeats an earlier one; ``n_chars`` follows the new text."""
-    kept = remove_repeated_lines(docs).where("_n_removed = 0 or _n_removed < _n_lines").drop("_n_lines", "_n_removed")
+    """``docs`` without repeated lines, and without the documents that hold nothing
+    of their own: every compared line repeats an earlier one, and every short line
+    occurs in an earlier document.  ``n_chars`` follows the new text."""
+    gone = _places(docs).checkpoint()
+    cut = _cut(docs, gone)
+    bare = "_n_removed > 0 and _n_removed >= _n_lines"
+    own = _with_own_lines(docs, cut.where(bare))
+    kept = cut.join(own, cut["doc_id"].cast("bigint") == own["_own"], "left").where(f"not ({bare}) or _own is not null")
+    kept = kept.select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 

@@ -73,3 +73,10 @@ def test_long_lines_with_few_spaces_are_compared(documents):
     rows = [(1, "\n".join(lines)), (2, "\n".join([*lines, "another long-winded sentence"]))]
     got = {r.doc_id: (r.text, r._n_lines, r._n_removed) for r in remove_repeated_lines(documents(rows)).collect()}
     assert got == {1: (rows[0][1], 3, 0), 2: ("short line\nanother long-winded sentence", 4, 3)}
+
+
+def test_short_lines_of_its_own_keep_a_document(documents):
+    licence = "free to use for any purpose at all"
+    rows = [(1, f"{licence}\nred"), (2, f"{licence}\nred\nblue\n"), (3, f"{licence}\nblue\nred"), (4, f"{licence}\n \n")]
+    kept = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(documents(rows)).collect()}
+    assert kept == {1: (rows[0][1], len(rows[0][1])), 2: ("red\nblue\n", 9)}
