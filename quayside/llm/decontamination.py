@@ -11,8 +11,11 @@ half of the threshold, so an item can only be found through the others, the
 greatest impact per block; only the blocks whose summed bounds reach what is still
 missing are scored exactly.
 
-Every item above the threshold is then verified: at least ``OVERLAP`` of the
-five-word runs of its question and of its answer must occur in the passage.
+Every item above the threshold is then verified: at least ``OVERLAP`` of its question
+and of its answer must occur in the passage, counted in five-word runs or in words
+that match in order.  One edit breaks five runs but only one word, so lightly edited
+items are found too.  An answer of fewer than five words must be there unchanged; with
+another word it is another answer.
 Upper and lower case and ASCII punctuation are ignored throughout.
 """
 
@@ -150,9 +153,23 @@ class ItemIndex:
 
 
 def overlap(part: np.ndarray, words: np.ndarray) -> float:
-    """Share of the part's word runs that occur among the words."""
+    """Share of the part that occurs among the words: of its word runs, or of its
+    words in order if that is more."""
     size = min(SHINGLE, len(part))
-    return float(np.isin(hash_runs(part, size), hash_runs(words, size)).mean())
+    runs = float(np.isin(hash_runs(part, size), hash_runs(words, size)).mean())
+    if runs >= OVERLAP or np.isin(part, words).mean() < OVERLAP:
+        return runs
+    return max(runs, 1 - edits(part, words) / len(part))
+
+
+def edits(part: np.ndarray, words: np.ndarray) -> int:
+    """The fewest words to insert, delete or replace until the part occurs among the words."""
+    place = np.arange(len(words) + 1)
+    cost = np.zeros(len(words) + 1, np.int64)  # the part may start anywhere
+    for k, word in enumerate(part, 1):
+        best = np.append(k, np.minimum(cost[:-1] + (words != word), cost[1:] + 1))
+        cost = np.minimum.accumulate(best - place) + place
+    return int(cost.min())
 
 
 def _search(index: ItemIndex):

@@ -41,3 +41,15 @@ def test_half_an_item_is_no_leak(spark, documents):
     assert [r.doc_id for r in find_benchmark_items(documents(rows), held).collect()] == [2]
     assert find_benchmark_items(documents([]), held).count() == 0
     assert find_benchmark_items(documents(rows), held.limit(0)).count() == 0
+
+
+def test_items_with_one_word_replaced_are_found(spark, documents):
+    question, answer = [f"q{i}" for i in range(14)], [f"a{i}" for i in range(6)]  # a made-up item
+    held = spark.createDataFrame([(1, f"{' '.join(question)}. {' '.join(answer)}")], "item_id int, text string")
+    rows = []
+    for k in range(20):
+        words = [*question, *answer]
+        words[k] = "other"
+        rows.append((k, f"before it {' '.join(words)} after it"))
+    rows += [(50, " ".join([*question, *reversed(answer)])), (51, " ".join(question))]
+    assert sorted(r.doc_id for r in find_benchmark_items(documents(rows), held).collect()) == list(range(20))
