@@ -80,6 +80,7 @@ class FactorisationMachine:
         self.figures = np.concatenate([np.zeros((figures, 1)), rng.normal(0, 0.05, (figures, RANK))], 1)
         self.bias = np.zeros(1)
         self.mean, self.spread = np.zeros(figures), np.ones(figures)
+        self.trained = False
 
     def raw(self, words: np.ndarray, count: np.ndarray, figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log odds, and each text's summed vectors; a word weighs 1 / sqrt(words)."""
@@ -98,6 +99,7 @@ class FactorisationMachine:
 
     def train(self, texts: pa.Array, label: np.ndarray, steps: int = 150) -> None:
         """Minimise the log loss with a small penalty on the size of all weights, by Adam."""
+        self.trained = True
         words, count, figures = features(texts)
         self.mean, self.spread = figures.mean(0), figures.std(0) + 1e-6
         figures = self.scaled(figures)
@@ -151,8 +153,11 @@ def with_quality(docs: DataFrame, machine: FactorisationMachine, name: str = "sc
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are likelier good than not, with all their columns."""
+    """The documents that are likelier good than not, with all their columns; all
+    documents if no label was there to learn from."""
     machine = train_quality_model(docs, labels.where(~held_out(F.col("doc_id"), 3, 1)))
+    if not machine.trained:
+        return docs
     return with_quality(docs, machine, "_score").where("_score >= 0.5").drop("_score")
 
 

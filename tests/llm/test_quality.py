@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quayside.llm.language_id import held_out
-from quayside.llm.quality import FactorisationMachine, features, train_quality_model, with_quality
+from quayside.llm.quality import FactorisationMachine, drop_low_quality, features, train_quality_model, with_quality
 
 
 def test_pair_sum_identity():
@@ -41,3 +41,9 @@ def test_odd_rows(spark, documents):
     scored = with_quality(rows, train_quality_model(rows, labels)).collect()
     assert len(scored) == 5 and all(0 <= r.score <= 1 and r.quality == "kept" for r in scored)
     assert with_quality(documents([]), train_quality_model(documents([]), labels)).count() == 0
+
+
+def test_without_labels_all_documents_stay(spark, documents):
+    docs = documents([(i, f"made up text {i} " * (i % 7)) for i in range(40)])
+    for labels in ([], [(1, None)], [(999, 1)]):
+        assert drop_low_quality(docs, spark.createDataFrame(labels, "doc_id bigint, quality int")).count() == 40
