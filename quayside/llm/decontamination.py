@@ -229,9 +229,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    found = find_benchmark_items(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_leaking"], "left_anti")
+    """The documents that contain no benchmark item, with all their columns; rows
+    without id are searched like all others."""
+    key = F.xxhash64("doc_id", "text")
+    found = find_benchmark_items(docs.select(key.alias("doc_id"), "text"), benchmark)
+    found = found.select(F.col("doc_id").alias("_leaking")).distinct()
+    return docs.join(found, key == F.col("_leaking"), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

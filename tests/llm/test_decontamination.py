@@ -53,3 +53,10 @@ def test_items_with_one_word_replaced_are_found(spark, documents):
         rows.append((k, f"before it {' '.join(words)} after it"))
     rows += [(50, " ".join([*question, *reversed(answer)])), (51, " ".join(question))]
     assert sorted(r.doc_id for r in find_benchmark_items(documents(rows), held).collect()) == list(range(20))
+
+
+def test_rows_without_id_are_dropped_if_they_leak(spark, documents):
+    item = " ".join(f"word{i}" for i in range(20))
+    held = spark.createDataFrame([(1, item)], "item_id int, text string")
+    rows = [(None, f"text with {item}"), (None, "text without"), (3, item), (4, "more text")]
+    assert sorted(r.text for r in drop_contaminated(documents(rows), held).collect()) == ["more text", "text without"]
