@@ -21,7 +21,8 @@ Upper and lower case and ASCII punctuation are ignored throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.textbytes import hash_runs, hash_words, slices, split_words, text_bytes
+from quayside.session import shared_dir
 
 K1, B = 1.2, 0.75
 SCORE = 0.7
@@ -65,10 +67,20 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return text, text
 
 
+class Statistics(NamedTuple):
+    """Figures of a whole benchmark for the terms of one set, in ascending order."""
+
+    items: int
+    mean_words: float
+    terms: np.ndarray
+    frequency: np.ndarray
+
+
 class ItemIndex:
-    """Inverted index of one bounded set of items."""
+    """Inverted index of one bounded set of items, which are the whole benchmark
+    unless ``whole_benchmark`` gives its figures."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], whole_benchmark: Statistics | None = None):
         parts = [question_and_answer(text) for _, text in items]
         asked, first = _words(pa.array([p[0] for p in parts], pa.large_string()))
         told, second = _words(pa.array([p[1] for p in parts], pa.large_string()))
@@ -89,8 +101,12 @@ class ItemIndex:
         times = np.concatenate([c for _, c in counted]) if n else np.zeros(0)
         item_of = np.repeat(np.arange(n), [len(t) for t, _ in counted])
         self.vocabulary, term, frequency = np.unique(every, return_inverse=True, return_counts=True)
-        idf = np.log1p((n - frequency + 0.5) / (frequency + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(1, lengths.mean())) if n else np.zeros(0)
+        total, mean = n, lengths.mean() if n else 1
+        if whole_benchmark:
+            total, mean = whole_benchmark.items, whole_benchmark.mean_words
+            frequency = whole_benchmark.frequency[np.searchsorted(whole_benchmark.terms, self.vocabulary)]
+        idf = np.log1p((total - frequency + 0.5) / (frequency + 0.5))
+        norm = K1 * (1 - B + B * lengths / max(1, mean))
         impact = idf[term] * times * (K1 + 1) / (times + norm[item_of])
         impact = impact / np.bincount(item_of, impact, n)[item_of] if n else impact
         cut = np.searchsorted(item_of, np.arange(n + 1))
@@ -201,6 +217,39 @@ def _search(index: ItemIndex):
     return run
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words and the distinct terms of every item that has words."""
+    for batch in batches:
+        for part in slices(batch):
+            words, first = _words(part.column("text"))
+            rows = [(k, words[a:b]) for k, (a, b) in enumerate(zip(first, first[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("part").take(pa.array([k for k, _ in rows], pa.int64())),
+                    pa.array([len(w) for _, w in rows], pa.int64()),
+                    pa.array([np.unique(w).view(np.int64) for _, w in rows], pa.list_(pa.int64())),
+                ],
+                names=["part", "words", "terms"],
+            )
+
+
+def _statistics(items: DataFrame) -> Callable[[int], Statistics]:
+    """Figures over all items, for the terms of the set with a given number."""
+    shared_dir(items.sparkSession)
+    counted = items.select("part", "text").mapInArrow(_item_terms, "part bigint, words bigint, terms array<bigint>").checkpoint()
+    total, mean = counted.agg(F.count(F.lit(1)), F.avg("words")).first()
+    terms = counted.select("part", F.explode("terms").alias("term"))
+    frequency = terms.groupBy("term").agg(F.count(F.lit(1)).alias("frequency")).checkpoint()
+
+    def of_set(k: int) -> Statistics:
+        held = frequency.join(terms.where(F.col("part") == k), "term", "left_semi").toArrow()
+        term = held.column("term").to_numpy().view(np.uint64)
+        order = np.argsort(term)
+        return Statistics(total, mean or 1.0, term[order], held.column("frequency").to_numpy()[order])
+
+    return of_set
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, first_word, score, question_overlap, answer_overlap)`` for
     every benchmark item that a document contains, with the word position where
@@ -208,16 +257,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and ``text``.  Its index travels to the tasks in
     sets of at most ``INDEX_ITEMS`` items; a larger benchmark takes one pass over
-    the documents per set.  Items and documents without words match nothing, and
+    the documents per set.  Scores don't depend on the sets.  Items and documents without words match nothing, and
     repeated rows are found repeatedly.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), "text")
     sets = items.count() // INDEX_ITEMS * 2 + 1  # hashing deals out unevenly
     texts = docs.where("text is not null").select(F.col("doc_id").cast("bigint"), "text")
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(sets)).cast("bigint"))
+    whole = _statistics(items) if sets > 1 else lambda k: None
     found = None
     for k in range(sets):
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(sets)) == k)
-        index = ItemIndex([tuple(r) for r in held.orderBy("item_id", "text").toLocalIterator()])
+        held = items.where(F.col("part") == k).select("item_id", "text")
+        index = ItemIndex([tuple(r) for r in held.orderBy("item_id", "text").toLocalIterator()], whole(k))
         if index.ids:
             part = texts.mapInArrow(_search(index), ", ".join(f"{f.name} {'bigint' if f.type == pa.int64() else 'double'}" for f in _FOUND))
             found = part if found is None else found.unionAll(part)

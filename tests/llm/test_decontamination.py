@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from quayside.llm import decontamination
 from quayside.llm.decontamination import drop_contaminated, find_benchmark_items
 
 
@@ -60,3 +61,18 @@ def test_rows_without_id_are_dropped_if_they_leak(spark, documents):
     held = spark.createDataFrame([(1, item)], "item_id int, text string")
     rows = [(None, f"text with {item}"), (None, "text without"), (3, item), (4, "more text")]
     assert sorted(r.text for r in drop_contaminated(documents(rows), held).collect()) == ["more text", "text without"]
+
+
+def test_scores_do_not_depend_on_the_number_of_sets(spark, documents, monkeypatch):
+    rng = random.Random(5)
+    items = [(i, f"{words(rng, rng.randint(20, 50))}. {words(rng, rng.randint(8, 12))}") for i in range(60)]
+    held = spark.createDataFrame([*items, (98, None), (99, "")], "item_id int, text string")
+    rows = [(i, text.replace(text.split()[3], "other")) for i, text in items]
+
+    def scores():
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in find_benchmark_items(documents(rows), held).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 40)
+    assert len(whole) > 30 and min(whole.values()) < 1
+    assert scores() == whole
