@@ -39,11 +39,30 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """``(tree, path, rank, depth, node)``: the messages on the best ``branches``
     paths of every tree, ``path`` being the leaf's node and ``depth`` 0 at the leaf.
 
-    ``messages`` has ``tree``, ``node`` (unique within its tree), ``parent`` (NULL or
-    unknown: a root) and ``score`` (NULL: 0).  Ties go to the smaller leaf.
+    ``messages`` has ``tree``, ``node``, ``parent`` (NULL or unknown: a root) and
+    ``score`` (NULL: 0).  Ties go to the smaller leaf.  Of repeated nodes the row with the
+    greatest parent, then score, counts.  Messages that answer each other in a circle
+    have no root, so the smallest node of the circle becomes one.
     """
     shared_dir(messages.sparkSession)
-    nodes = messages.select("tree", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
+    nodes = (
+        messages.groupBy("tree", "node").agg(F.max(F.struct("parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))).alias("_own"))
+        .select("tree", "node", "_own.*")
+    )
+    return _walk(nodes, branches)
+
+
+def _circle_roots(jump: DataFrame, steps: int) -> DataFrame:
+    """The smallest node of every reply circle, among rows ``(tree, node, up)`` that all
+    lead into one; ``2 ** steps`` is at least the number of nodes in a tree."""
+    reach = jump.select("tree", "node", "up", F.col("up").alias("least"))
+    for _ in range(steps):
+        far = reach.select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("least").alias("beyond"))
+        reach = reach.join(far, ["tree", "up"]).select("tree", "node", F.col("top").alias("up"), F.least("least", "beyond").alias("least")).checkpoint()
+    return reach.where("node = least").select("tree", "node")
+
+
+def _walk(nodes: DataFrame, branches: int) -> DataFrame:
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
     jump = (
         nodes.join(known, ["tree", "parent"], "left")
@@ -54,7 +73,13 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         jump.select("tree", F.col("up").alias("node")).where("node is not null"), ["tree", "node"], "left_anti"
     )
     jumps = [jump]
+    longest = jump.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     while not jumps[-1].where("up is not null").isEmpty():
+        if 2 ** (len(jumps) - 1) > longest:  # still on the way: in a circle
+            endless = jumps[-1].where("up is not null").select("tree", "node")
+            roots = _circle_roots(jump.join(endless, ["tree", "node"], "left_semi"), len(jumps))
+            cut = nodes.join(roots.withColumn("root", F.lit(True)), ["tree", "node"], "left")
+            return _walk(cut.select("tree", "node", F.when(F.col("root").isNull(), F.col("parent")).alias("parent"), "score").checkpoint(), branches)
         far = jumps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("total").alias("more"), F.col("size").alias("hops"))
         jumps.append(
             jumps[-1].join(far, ["tree", "up"], "left")
@@ -83,11 +108,13 @@ def format_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """``(tree, path, rank, formatted, loss_spans)``: chat text of the chosen paths.
 
     ``loss_spans`` are the code-point ranges (end exclusive) of the assistant's
-    texts, which a model learns to write.  NULL roles and texts are empty.
+    texts, which a model learns to write.  NULL roles and texts are empty.  Of repeated
+    nodes the greatest role and text are taken.
     """
     paths = chosen_paths(messages, branches)
     role, text = (escape(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
-    turns = messages.select("tree", "node", F.concat(F.lit("["), role, F.lit("]")).alias("head"), text.alias("body"), F.col("role").eqNullSafe("assistant").alias("learned"))
+    told = messages.groupBy("tree", "node").agg(F.max(F.struct("role", "text")).alias("_own")).select("tree", "node", "_own.*")
+    turns = told.select("tree", "node", F.concat(F.lit("["), role, F.lit("]")).alias("head"), text.alias("body"), F.col("role").eqNullSafe("assistant").alias("learned"))
     order = Window.partitionBy("tree", "path").orderBy(F.desc("depth"))
     piece = F.length("head") + F.length("body") + len(END)
     placed = paths.join(turns, ["tree", "node"]).withColumn("stop", F.sum(piece).over(order) - len(END))

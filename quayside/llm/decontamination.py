@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.textbytes import hash_runs, hash_words, slices, split_words, text_bytes
+from quayside.llm.textbytes import any_extra_columns, hash_runs, hash_words, slices, split_words, text_bytes
 from quayside.session import shared_dir
 
 K1, B = 1.2, 0.75
@@ -279,6 +279,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+@any_extra_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns; rows
     without id are searched like all others."""

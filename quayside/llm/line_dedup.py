@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.textbytes import any_extra_columns
 from quayside.operators.relational import per_key_side
 from quayside.session import shared_dir
 
@@ -192,6 +193,7 @@ def _with_own_lines(docs: DataFrame, cut: DataFrame) -> DataFrame:
     return left.join(per_key_side(first), ["h1", "h2"]).where("first = _own").select("_own").distinct()
 
 
+@any_extra_columns
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, and without the documents that hold nothing
     of their own: every compared line repeats an earlier one, and every short line

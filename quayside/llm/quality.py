@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.language_id import bounded_sample, held_out
-from quayside.llm.textbytes import hash_words, slices, split_words, text_bytes
+from quayside.llm.textbytes import any_extra_columns, hash_words, slices, split_words, text_bytes
 
 BUCKETS = 1 << 12
 RANK = 6
@@ -152,6 +152,7 @@ def with_quality(docs: DataFrame, machine: FactorisationMachine, name: str = "sc
     return docs.mapInArrow(run, f"{fields}, `{name}` double")
 
 
+@any_extra_columns
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are likelier good than not, with all their columns; all
     documents if no label was there to learn from."""

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.textbytes import hash_runs, hash_words, mix, slices, split_words, text_bytes, texts_by_id
+from quayside.llm.textbytes import any_extra_columns, hash_runs, hash_words, mix, slices, split_words, text_bytes, texts_by_id
 from quayside.operators.graph import component_labels
 from quayside.operators.relational import per_key_side
 
@@ -311,6 +311,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, recall
     )
 
 
+@any_extra_columns
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those that a document of smaller id in their class
     makes redundant; all columns stay."""

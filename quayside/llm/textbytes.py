@@ -7,7 +7,8 @@ few megabytes of text, whatever the batch or the table holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-# one random number per (place in the word, byte); longer words reuse the places
+# one random number per (place in the word, byte); longer words derive theirs from these
 _PLACES = 64
 _TABLE = mix(np.arange(1, _PLACES * 256 + 1, dtype=np.uint64) * np.uint64(_STEP))
 
@@ -93,7 +94,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     letters = data[place + np.repeat(starts, lengths)]
     value = _TABLE[((place & (_PLACES - 1)) << 8) | letters]
     if lengths.max() > _PLACES:
-        value *= ((place // _PLACES) * 2 + 1).astype(np.uint64)
+        far = np.flatnonzero(place >= _PLACES)
+        value[far] = mix(value[far] + (place[far] // _PLACES).astype(np.uint64) * np.uint64(_STEP))
     return np.add.reduceat(value, each)
 
 
@@ -128,3 +130,18 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     return np.minimum(low[:count], low[size - width : size - width + count])
+
+
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def any_extra_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function that filters documents take further columns of any name: they are
+    renamed while it runs, so its working columns can't clash with them."""
+
+    @wraps(stage)
+    def run(docs: DataFrame, *rest, **options) -> DataFrame:
+        names = [c if c in DOCUMENT_COLUMNS else f"further column {k}" for k, c in enumerate(docs.columns)]
+        return stage(docs.toDF(*names), *rest, **options).toDF(*docs.columns)
+
+    return run

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quayside.llm.bpe import decode_tokens, encode_texts, encoder, vocabulary_file
+from quayside.llm.bpe import decode_tokens, encode_and_decode, encode_texts, encoder, vocabulary_file
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +36,10 @@ def odd_texts():
 def test_equals_the_library(documents, vocabulary, library):
     texts = odd_texts()
     rows = list(enumerate(texts)) + [(900, None), (None, "no id"), (901, "twice"), (901, "twice")]
-    encoded = encode_texts(documents(rows), vocabulary)
-    got = decode_tokens(encoded, vocabulary).collect()
+    encoded = encode_and_decode(documents(rows), vocabulary)
+    got = encoded.collect()
     assert len(got) == len(rows)
+    assert sorted(decode_tokens(encoded, vocabulary).select("token_ids", "text").collect()) == sorted(r[1:] for r in got)
     for row in got:
         text = dict(rows).get(row.doc_id) or ""
         want = library.encode(text, add_special_tokens=False).ids
@@ -50,4 +51,7 @@ def test_equals_the_library(documents, vocabulary, library):
 @settings(max_examples=300, deadline=None)
 @given(st.text(max_size=60))
 def test_any_text_equals_the_library(vocabulary, library, text):
-    assert encoder(vocabulary).encode([text])[0] == library.encode(text, add_special_tokens=False).ids
+    ids = encoder(vocabulary).encode([text])
+    want = library.encode(text, add_special_tokens=False).ids
+    assert ids.to_pylist() == [want]
+    assert encoder(vocabulary).decode(ids).to_pylist() == [library.decode(want, skip_special_tokens=False)]

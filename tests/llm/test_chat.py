@@ -33,3 +33,11 @@ def test_best_branch_wins(spark):
     found = format_paths(table, branches=2).select("tree", "rank", read_turns(F.col("formatted")).alias("turns")).collect()
     assert {(r.tree, r["rank"]): [int(t.text) for t in r.turns] for r in found} == {("t", 1): [1, 3, 5], ("t", 2): [1, 3, 6], ("u", 1): [9]}
     assert format_paths(table.limit(0)).count() == 0
+
+
+def test_reply_circles_and_repeated_messages(spark):
+    # 3 -> 5 -> 8 -> 3 is a circle that 9 and 10 answer; tree "v" answers itself; tree "w" has no circle
+    rows = [("t", 3, 8, 1.0), ("t", 5, 3, 1.0), ("t", 8, 5, 1.0), ("t", 9, 8, 1.0), ("t", 10, 9, 1.0), ("v", 1, 1, 1.0), ("w", 1, None, 1.0), ("w", 2, 1, 1.0)]
+    table = spark.createDataFrame(rows * 3, "tree string, node int, parent int, score double").selectExpr("*", "'user' role", "string(node) text")
+    found = format_paths(table).select("tree", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert {r.tree: [int(t.text) for t in r.turns] for r in found} == {"t": [3, 5, 8, 9, 10], "v": [1], "w": [1, 2]}
