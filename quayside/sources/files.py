@@ -155,7 +155,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def list_files(spark: SparkSession, folder_glob: str, suffixes: Iterable[str]) -> DataFrame:
-    """Files matched by a folder glob whose names end in any suffix: ``(path, length)``.
+    """Files matched by a folder glob whose names end in any suffix: ``(path, length,
+    modified_ms)``, the last in milliseconds since 1970.
 
     Only direct children of the matched folders are listed (no recursion), and
     names starting with ``_`` or ``.`` are included, which Spark's own file
@@ -171,8 +172,8 @@ def list_files(spark: SparkSession, folder_glob: str, suffixes: Iterable[str]) -
         for st in fs.listStatus(folder.getPath()):
             name = st.getPath().getName()
             if st.isFile() and name.endswith(suffixes):
-                rows.append((st.getPath().toString(), int(st.getLen())))
-    return spark.createDataFrame(rows, "path string, length bigint")
+                rows.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return spark.createDataFrame(rows, "path string, length bigint, modified_ms bigint")
 
 
 def _is_hidden(path: str) -> bool:

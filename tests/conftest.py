@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "crm_accounts", "crm_activities", "activity_participants", "malware_samples",
-    "signatures", "sample_signature_links", "schema_files", "field_documents",
+    "signatures", "sample_signature_links", "link_exports", "schema_files", "field_documents",
     "inventory_export", "word_counts", "customer", "orders", "part", "documents",
 )
 
