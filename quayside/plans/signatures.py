@@ -31,11 +31,10 @@ def covered_signatures(pairs: DataFrame) -> DataFrame:
     """Ordered pairs of signatures where the second matches at least nine tenths of the
     first one's samples.
 
-    A covering signature can miss at most a tenth of the samples.  So it has at least one
-    of any ``samples / 10 + 1`` of them, and it is enough to look at the signatures that
-    match one of that many.  The samples with the fewest signatures are taken, which keeps
-    candidates few, also for a signature that matches a large share of all samples.  A
-    candidate must have enough samples itself before the common ones are counted.
+    A covering signature can miss at most a tenth of the samples.  So among any fifth of
+    them it must have half, and only signatures that do are compared on all samples.  The
+    samples with the fewest signatures make up that fifth, which keeps candidates few, also
+    for a signature that matches a large share of all samples.
 
     ``pairs`` has distinct (mid, sid).
     """
@@ -44,12 +43,15 @@ def covered_signatures(pairs: DataFrame) -> DataFrame:
     sized = pairs.join(sizes, "sid").join(spread, "mid")
     numbered = relational.number_rows(sized, [F.col("signatures"), F.col("mid")], ["sid"], "place").checkpoint()
 
-    first = numbered.where((F.col("place") - 1) * 10 <= F.col("samples")).select("mid", "sid", "samples")
+    missed = F.floor(F.col("samples") / 10)
+    taken = F.least(F.col("samples"), 2 * missed + 2)
+    first = numbered.where(F.col("place") <= taken).select("mid", "sid", "samples")
     other = numbered.select("mid", F.col("sid").alias("covered_by"), F.col("samples").alias("_size"))
     likely = (
         first.join(other, "mid")
         .where((F.col("sid") != F.col("covered_by")) & (F.col("_size") * 10 >= F.col("samples") * 9))
-        .select("sid", "covered_by", "samples").distinct()
+        .groupBy("sid", "covered_by", "samples").agg(F.count(F.lit(1)).alias("_common"))
+        .where(F.col("_common") >= taken - missed).drop("_common")
     )
     both = likely.join(numbered.select("sid", "mid"), "sid").join(other.drop("_size"), ["covered_by", "mid"])
     counted = both.groupBy("sid", "covered_by", "samples").agg(F.count(F.lit(1)).alias("shared"))
