@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from quayside.sources.files import move_path, path_exists
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -73,3 +76,33 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+# Rows that are about to replace partitions; Spark's readers skip names that start with "_".
+PENDING = "_pending"
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Complete a replacement by :func:`replace_partitions_safely` that was stopped."""
+    if path_exists(spark, f"{path}/{PENDING}"):
+        replace_partitions(spark.read.parquet(f"{path}/{PENDING}"), path, partition_by)
+        move_path(spark, f"{path}/{PENDING}", f"{path}/_replaced/{uuid.uuid4().hex}")
+
+
+def replace_partitions_safely(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrite the partitions present in ``df``, which may come from ``path`` itself, so that
+    a stop loses no rows.
+
+    Spark deletes old partitions before it moves new ones in, so a stop in between would lose
+    rows that only the old ones had.  The new rows are therefore written aside and put under
+    a fixed name first.  If that name is still there, the next replacement begins by
+    completing the last one; callers that read ``path`` for a merge call
+    :func:`finish_replacement` before.  The rows stay in ``_replaced`` below ``path``, where
+    they can be deleted at any time.
+    """
+    spark = df.sparkSession
+    finish_replacement(spark, path, partition_by)
+    staged = f"{path}/_staged/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    move_path(spark, staged, f"{path}/{PENDING}")
+    finish_replacement(spark, path, partition_by)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.session import shared_dir
+from quayside.session import run_folder
 from quayside.sources.files import read_parquet_glob
 
 
@@ -91,6 +91,8 @@ def append_table(df: DataFrame, table: str) -> None:
 # table property that records how many buckets a keyed table has.
 BUCKET = "_key_bucket"
 BUCKETS_PROPERTY = "quayside.key_buckets"
+# Table property naming the merged rows while they replace a keyed table's buckets.
+PENDING_PROPERTY = "quayside.pending_merge"
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -98,10 +100,14 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def table_property(spark: SparkSession, table: str, name: str) -> str | None:
+    """Value of a table property, or ``None``."""
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_q(table)}").collect()}.get(name)
+
+
 def key_buckets(spark: SparkSession, table: str) -> int | None:
     """Bucket count of a keyed table, or ``None`` for a plain table."""
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {_q(table)}").collect()}
-    value = props.get(BUCKETS_PROPERTY)
+    value = table_property(spark, table, BUCKETS_PROPERTY)
     return int(value) if value else None
 
 
@@ -157,14 +163,11 @@ def merge_latest(
     On a keyed table (see :func:`create_keyed_table`) only the buckets that
     the batch touches are read (partition pruning) and overwritten (dynamic
     partition overwrite), so a merge costs in proportion to the batch, not the
-    table.  Each key lives in one bucket and the merge is idempotent, so a
-    merge interrupted while its buckets are being committed is completed by
-    running it again.  On a plain table the merge is copy-on-write: the merged
+    table.  A merge that is stopped while its buckets are being replaced is
+    completed by the next one, or by :func:`finish_merge`.  On a plain table the merge is copy-on-write: the merged
     rows go to a staging table that is swapped in, so readers never see half a
-    merge.  A keyed merge checkpoints its merged buckets into the session's
-    shared checkpoint folder before overwriting them (a cached copy could be
-    recomputed from the very files being replaced), so that folder must be
-    set.
+    merge.  A keyed merge writes its merged buckets to the session's shared
+    checkpoint folder before overwriting them, so that folder must be set.
     """
     cols = batch.columns
     if not table_exists(spark, table):
@@ -178,10 +181,25 @@ def merge_latest(
     return replace_table(spark, _latest(both, keys, cols, rank), table).select(*cols)
 
 
+def finish_merge(spark: SparkSession, table: str) -> None:
+    """Replace a keyed table's buckets by the merged rows that its property names, if any.
+
+    Spark deletes old partitions before it moves new ones in.  The merged rows are complete
+    and stay where they are, so a stop in between is mended by doing this again.
+    """
+    folder = table_property(spark, table, PENDING_PROPERTY)
+    if folder:
+        # the keyed table carries partitionOverwriteMode=dynamic as a table option,
+        # so this overwrite replaces only the touched buckets
+        rows = spark.read.parquet(folder).select(*spark.table(table).columns)
+        rows.hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
+        spark.sql(f"ALTER TABLE {_q(table)} UNSET TBLPROPERTIES ('{PENDING_PROPERTY}')")
+
+
 def _merge_buckets(
     spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str], rank: Column, buckets: int
 ) -> DataFrame:
-    shared_dir(spark)
+    finish_merge(spark, table)
     cols = batch.columns
     incoming = batch.withColumn(BUCKET, key_bucket(keys, buckets))
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` ids
@@ -189,12 +207,8 @@ def _merge_buckets(
         return spark.table(table)
     stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
     both = stored.withColumn("_qs_src", F.lit(0)).unionByName(incoming.withColumn("_qs_src", F.lit(1)))
-    merged = _latest(both, [*keys, BUCKET], [*cols, BUCKET], rank)
-    # the merged buckets are materialised first: a table cannot be overwritten
-    # by a query that reads it
-    merged = merged.checkpoint(eager=True)
-    table_cols = spark.table(table).columns
-    # the keyed table carries partitionOverwriteMode=dynamic as a table option,
-    # so this overwrite replaces only the touched buckets
-    merged.select(*table_cols).hint("rebalance", BUCKET).write.insertInto(table, overwrite=True)
+    folder = run_folder(spark, "merge")
+    _latest(both, [*keys, BUCKET], [*cols, BUCKET], rank).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {_q(table)} SET TBLPROPERTIES ('{PENDING_PROPERTY}' = '{folder}')")
+    finish_merge(spark, table)
     return spark.table(table)

@@ -224,3 +224,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """True if the file or folder exists in its file system."""
     fs, found = _hadoop_fs(spark, path)
     return fs.exists(found)
+
+
+def move_path(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder within its file system; fails if the new name is taken."""
+    fs, found = _hadoop_fs(spark, path)
+    _, target = _hadoop_fs(spark, to)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(found, target):
+        raise FileExistsError(f"could not move {path} to {to}")

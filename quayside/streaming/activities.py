@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.activities import activity_instant, is_external_meeting
+from quayside.sinks.files import finish_replacement, replace_partitions_safely
 from quayside.sources.files import path_exists
 
 
@@ -28,25 +29,20 @@ def merge_hourly_updates(spark: SparkSession, updates: DataFrame, result_dir: st
     """Fold updated (account, hour, count) rows into the day-partitioned result.
 
     Only the days present in ``updates`` are rewritten: their stored rows,
-    minus the updated keys, plus the updates.  The kept rows are checkpointed
-    first because a folder cannot be overwritten from a query that reads it.
-    Replaying the same updates gives the same result.
+    minus the updated keys, plus the updates.  Replaying the same updates gives
+    the same result, also after a stop while the days were being replaced.
     """
+    finish_replacement(spark, result_dir, ["day"])
     if updates.isEmpty():
         return
     keyed = updates.withColumn("day", F.to_date("window_start"))
-    days = keyed.select("day").distinct()
     merged = keyed
     if path_exists(spark, result_dir):
+        days = keyed.select("day").distinct()
         stored = spark.read.schema(keyed.schema).parquet(result_dir).join(days, "day", "left_semi")
         kept = stored.join(keyed.select("account_crm_id", "window_start"), ["account_crm_id", "window_start"], "left_anti")
-        merged = kept.select(*keyed.columns).unionByName(keyed).checkpoint(eager=True)
-    (
-        merged.hint("rebalance", "day").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(result_dir)
-    )
+        merged = kept.select(*keyed.columns).unionByName(keyed)
+    replace_partitions_safely(merged, result_dir, ["day"])
 
 
 def read_hourly_counts(spark: SparkSession, result_dir: str) -> DataFrame:

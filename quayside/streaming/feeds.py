@@ -16,6 +16,7 @@ shifted values.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,12 +107,16 @@ def ingest_new_dump_files(
     Each micro-batch writes its landed rows to ``landing_dir/batch=<id>`` and
     one ledger row per file (file, rows, landed_at) to ``ledger_dir/batch=<id>``,
     both replacing that batch's folder, so replaying a batch after a crash
-    rewrites the same folders instead of adding rows.  ``landed_at`` is one
+    rewrites the same folders instead of adding rows.  Files that hold only a header
+    show in no batch; the run records them at its end.  ``landed_at`` is one
     value for the whole run.  Returns the ledger after the run.
     """
     if not path_exists(spark, source_dir):
         return read_ledger(spark, ledger_dir)
     landed_at = at or run_instant()
+    listed = spark.read.format("binaryFile").load(source_dir).select(F.col("_metadata.file_path").alias("file"))
+    new = listed.join(read_ledger(spark, ledger_dir), "file", "left_anti").collect()  # as many as this run takes
+    waiting = spark.createDataFrame(new, "file string")
     rows = dump_stream(spark, feed, source_dir, max_files_per_trigger).withColumn(
         "_file", F.col("_metadata.file_path")
     )
@@ -133,6 +138,10 @@ def ingest_new_dump_files(
         .start()
     )
     query.awaitTermination()
+    bare = waiting.join(read_ledger(spark, ledger_dir), "file", "left_anti")
+    if not bare.isEmpty():
+        entries = bare.select("file", F.lit(0).cast("bigint").alias("rows"), F.lit(landed_at).cast("timestamp").alias("landed_at"))
+        entries.write.parquet(f"{ledger_dir}/batch=run-{uuid.uuid4().hex}")
     return read_ledger(spark, ledger_dir)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import feeds
@@ -97,3 +98,37 @@ def test_hourly_counts_start_with_a_batch_without_meetings(spark, scratch):
         stream_activities.meeting_counts_hourly_stream(spark, inbox, schema, result, ck).awaitTermination()
     got = [(r.account_crm_id, str(r.window_start), r.meeting_rows) for r in stream_activities.read_hourly_counts(spark, result).collect()]
     assert got == [("A", "2023-01-01 10:00:00", 1)]
+
+
+def test_files_with_only_a_header_are_recorded(spark, scratch):
+    inbox = f"{scratch}/in box"
+    run = lambda: stream_feeds.ingest_new_dump_files(spark, feeds.LINK, inbox, f"{scratch}/landing", f"{scratch}/ledger", f"{scratch}/ck")
+    os.makedirs(inbox)
+    for name, text in (("a b.csv", "mid|id|sid\n1|2|3\n4|5|6\n"), ("bare one.csv", "mid|id|sid\n")):
+        with open(f"{inbox}/{name}", "w") as out:
+            out.write(text)
+    for _ in range(2):
+        assert sorted((r.file.rsplit("/", 1)[-1], r.rows) for r in run().collect()) == [("a%20b.csv", 2), ("bare%20one.csv", 0)]
+
+
+def test_hourly_counts_survive_a_stop_while_days_are_replaced(spark, scratch, monkeypatch):
+    from quayside.sinks import files as file_sinks
+
+    updates = lambda *rows: spark.createDataFrame(rows, "account_crm_id string, hour string, meeting_rows bigint").select(
+        "account_crm_id", F.col("hour").cast("timestamp_ntz").alias("window_start"), "meeting_rows"
+    )
+    result = f"{scratch}/hourly"
+    stream_activities.merge_hourly_updates(spark, updates(("A", "2023-01-01 10:00:00", 3), ("B", "2023-01-01 11:00:00", 1)), result)
+
+    def stopped(df, path, partition_by):  # made-up stop after the old day was deleted
+        shutil.rmtree(f"{path}/day=2023-01-01")
+        raise KeyboardInterrupt
+
+    second = updates(("A", "2023-01-01 10:00:00", 5))
+    with monkeypatch.context() as patch:
+        patch.setattr(file_sinks, "replace_partitions", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            stream_activities.merge_hourly_updates(spark, second, result)
+    stream_activities.merge_hourly_updates(spark, second, result)
+    got = sorted((r.account_crm_id, r.meeting_rows) for r in stream_activities.read_hourly_counts(spark, result).collect())
+    assert got == [("A", 5), ("B", 1)]

@@ -107,3 +107,26 @@ def test_keyed_table_holds_few_files_a_bucket(spark, db):
         spark.catalog.refreshTable(f"{db}.few_files")
         assert len(spark.table(f"{db}.few_files").inputFiles()) == 8
     assert spark.table(f"{db}.few_files").where("v = 2").count() == 4000
+
+
+def test_a_merge_stopped_while_replacing_buckets_is_completed(spark, db, monkeypatch):
+    target = f"{db}.stopped"
+    rows = spark.createDataFrame([(f"k{i}", 1) for i in range(50)], "k string, v int")
+    T.merge_latest(spark, target, rows, ["k"], F.col("v"), buckets=4)
+    batch = spark.createDataFrame([("k1", 2), ("new", 1)], "k string, v int")
+    finish = T.finish_merge
+
+    def stopped(spark, table):  # made-up stop after all touched buckets were deleted
+        if T.table_property(spark, table, T.PENDING_PROPERTY):
+            for bucket in range(4):
+                spark.sql(f"ALTER TABLE {table} DROP PARTITION ({T.BUCKET} = {bucket})")
+            raise KeyboardInterrupt
+        finish(spark, table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(T, "finish_merge", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            T.merge_latest(spark, target, spark.table(target).select("k", "v").unionByName(batch), ["k"], F.col("v"))
+    got = {r.k: r.v for r in T.merge_latest(spark, target, batch, ["k"], F.col("v")).collect()}
+    assert len(got) == 51 and got["k1"] == 2 and got["k2"] == 1
+    assert T.table_property(spark, target, T.PENDING_PROPERTY) is None
