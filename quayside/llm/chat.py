@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.relational import per_key_side
 from quayside.session import shared_dir
 
 END = "</s>"
@@ -64,35 +65,42 @@ def _circle_roots(jump: DataFrame, steps: int) -> DataFrame:
 
 def _walk(nodes: DataFrame, branches: int) -> DataFrame:
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
+    trees = per_key_side(nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("messages")))
+    up = F.when(F.col("known"), F.col("parent")).alias("up")
     jump = (
-        nodes.join(known, ["tree", "parent"], "left")
-        .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), F.col("score").alias("total"), F.lit(1).alias("size"))
+        nodes.join(known, ["tree", "parent"], "left").join(trees, "tree")
+        .select("tree", "node", up, F.col("score").alias("total"), F.lit(1).alias("size"), "messages")
         .checkpoint()
     )
     leaves = jump.select("tree", "node").join(
         jump.select("tree", F.col("up").alias("node")).where("node is not null"), ["tree", "node"], "left_anti"
     )
+    # after k rounds a message knows 2^k steps, so trees of that size are done and stay behind
     jumps = [jump]
-    longest = jump.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
-    while not jumps[-1].where("up is not null").isEmpty():
-        if 2 ** (len(jumps) - 1) > longest:  # still on the way: in a circle
-            endless = jumps[-1].where("up is not null").select("tree", "node")
-            roots = _circle_roots(jump.join(endless, ["tree", "node"], "left_semi"), len(jumps))
-            cut = nodes.join(roots.withColumn("root", F.lit(True)), ["tree", "node"], "left")
-            return _walk(cut.select("tree", "node", F.when(F.col("root").isNull(), F.col("parent")).alias("parent"), "score").checkpoint(), branches)
-        far = jumps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("total").alias("more"), F.col("size").alias("hops"))
+    longest = jump.agg(F.max("messages")).first()[0] or 0
+    while 2 ** (len(jumps) - 1) < longest:
+        climbing = jumps[-1].where(F.col("messages") > 2 ** (len(jumps) - 1))
+        far = climbing.select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("total").alias("more"), F.col("size").alias("hops"))
         jumps.append(
-            jumps[-1].join(far, ["tree", "up"], "left")
+            climbing.join(far, ["tree", "up"], "left")
             .select(
                 "tree", "node", F.col("top").alias("up"),
                 (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("size") + F.coalesce("hops", F.lit(0))).alias("size"),
+                (F.col("size") + F.coalesce("hops", F.lit(0))).alias("size"), "messages",
             )
             .checkpoint()
         )
+    done = jumps[-1]
+    for k, settled in enumerate(jumps[:-1]):
+        done = done.unionAll(settled.where(F.col("messages") <= 2**k))
+    endless = done.where("up is not null").select("tree", "node")
+    if not endless.isEmpty():  # still on the way: in a circle, or below one
+        roots = _circle_roots(jump.join(endless, ["tree", "node"], "left_semi"), len(jumps))
+        cut = nodes.join(roots.withColumn("root", F.lit(True)), ["tree", "node"], "left")
+        return _walk(cut.select("tree", "node", F.when(F.col("root").isNull(), F.col("parent")).alias("parent"), "score").checkpoint(), branches)
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("size")), "node")
     steps = (
-        leaves.join(jumps[-1], ["tree", "node"])
+        leaves.join(done, ["tree", "node"])
         .select("tree", "node", F.row_number().over(best).alias("rank"))
         .where(F.col("rank") <= branches)
         .select("tree", F.col("node").alias("path"), "rank", F.lit(0).alias("depth"), "node")
