@@ -112,3 +112,22 @@ def number_rows(
         name, (F.col("_qs_off") + local + F.lit(1)).cast("int")
     )
     return out.drop("_qs_pid", "_qs_mono", "_qs_off")
+
+
+def running_totals(df: DataFrame, order_by: str, names: Sequence[str]) -> DataFrame:
+    """Replace each named column by its sum over all rows up to and including this one.
+
+    ``order_by`` differs in all rows.  As in :func:`number_rows`, rows are range-partitioned,
+    summed inside each partition, and lifted by the sums of the partitions before, so no task
+    holds them all.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = df.repartitionByRange(parts, order_by).withColumn("_qs_pid", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_qs_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_qs_pid").agg(*[F.sum(c).alias(f"_qs_{i}") for i, c in enumerate(names)])
+    offsets = offsets.select("_qs_pid", *[F.coalesce(F.sum(f"_qs_{i}").over(before), F.lit(0)).alias(f"_qs_{i}") for i in range(len(names))])
+    inside = Window.partitionBy("_qs_pid").orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lifted = {c: F.sum(c).over(inside) + F.col(f"_qs_{i}") for i, c in enumerate(names)}
+    return tagged.join(F.broadcast(offsets), "_qs_pid").withColumns(lifted).select(*df.columns)

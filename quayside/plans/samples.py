@@ -123,6 +123,14 @@ def upsert_samples(spark: SparkSession, batch: DataFrame, table: str) -> DataFra
     return merge_latest(spark, table, batch.select(*SAMPLE.payload), ["sha256"], version_rank(SAMPLE.payload))
 
 
+def sync_samples(spark: SparkSession, dump: DataFrame, table: str) -> DataFrame:
+    """Bring the current-state sample table in line with a full dump: samples that the dump
+    lacks are deleted, all others get its latest version.  Returns the changes."""
+    from quayside.sinks.tables import sync_keyed_table
+
+    return sync_keyed_table(spark, table, latest_samples(dump.select(*SAMPLE.payload)), ["sha256"])
+
+
 def upsert_signatures(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     """Merge signature rows into the current-state table keyed by sid."""
     from quayside.sinks.tables import merge_latest

@@ -8,13 +8,13 @@ of their samples, and samples get what their signatures have gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions import numbers
+from quayside.functions import numbers, times
 from quayside.operators import relational
 from quayside.plans.feeds import SAMPLE, SIGNATURE
-from quayside.plans.samples import family_key, links, samples, signatures, version_rank
+from quayside.plans.samples import family_key, links, samples, signatures, version_rank, version_time
 from quayside.session import run_database
 from quayside.sinks.tables import replace_table
 from quayside.sources.tables import read_data_table
@@ -136,6 +136,84 @@ def sample_detection_report(spark: SparkSession, data_dir: str, table: str | Non
     return replace_table(spark, report, table or f"{run_database(spark, 'detections')}.sample_detections")
 
 
+def version_values(rows: DataFrame, key: str, payload, value: str) -> DataFrame:
+    """``(key, since, value)``: a feed's value from each of its version times on; NULL is before
+    any time.  Of versions with one time the last in version order counts."""
+    order = F.struct(*[F.col(c) for c in payload])
+    per = rows.groupBy(key, version_time().alias("since")).agg(F.max_by(F.struct(value), order).alias("_v"))
+    return per.select(key, "since", F.col(f"_v.{value}").alias(value))
+
+
+def values_at(asked: DataFrame, versions: DataFrame, key: str, value: str, at: str) -> DataFrame:
+    """``(key, at, value)``: the value in force at each asked time, for distinct (key, at).
+
+    Each time meets the versions of its own key only, and the latest that had begun is kept, in one
+    aggregation, so a key with very many times is worked on by many tasks."""
+    begun = asked.join(relational.per_key_side(versions), key).where(F.col("since").isNull() | (F.col("since") <= F.col(at)))
+    latest = begun.groupBy(key, at).agg(F.max_by(F.struct(value), F.struct("since")).alias("_v"))
+    return latest.select(key, at, F.col(f"_v.{value}").alias(value))
+
+
+def detections_as_exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every distinct link the sample's status and the signature's severity that were in
+    force when it was first exported, beside today's, to audit past detections."""
+    log = read_data_table(spark, data_dir, "link_exports").groupBy(F.col("link_id").alias("id")).agg(F.min("exported_at").alias("exported_at"))
+    out = links(spark, data_dir).select("id", "mid", "sid").distinct().join(log, "id", "left")
+    out = out.withColumn("_at", times.instant_to_utc(F.col("exported_at")))
+    sides = ((samples, "mid", SAMPLE, "status"), (signatures, "sid", SIGNATURE, "severity"))
+    for feed, key, layout, value in sides:
+        versions = version_values(feed(spark, data_dir).where(F.col(key).isNotNull()), key, layout.payload, value)
+        asked = out.select(key, "_at").where(F.col(key).isNotNull() & F.col("_at").isNotNull()).distinct()
+        then = values_at(asked, versions, key, value, "_at")
+        now = versions.groupBy(key).agg(F.max_by(F.struct(value), F.struct("since")).alias("_v"))
+        now = now.select(key, F.col(f"_v.{value}").alias(f"current_{value}"))
+        out = out.join(relational.per_key_side(then), [key, "_at"], "left").join(relational.per_key_side(now), key, "left")
+    return out.select("id", "mid", "sid", "exported_at", "status", "severity", "current_status", "current_severity")
+
+
+# -------------------------------------------------------------- protection
+
+VERSION_NUMBER = r"^[0-9]{1,18}\z"
+NO_END = 10**18  # above every version number
+
+
+def protection(signature_rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per product version that a signature's range begins or ends with: the signatures that apply
+    to it, and the samples that at least one of them matches.
+
+    Nothing is compared version by version.  A range adds one where it begins and takes it away
+    behind its end, and running totals give the counts.  The ranges of one sample's signatures are
+    first merged where they overlap, so that the sample counts once.
+    """
+    current = signature_rows.groupBy("sid").agg(F.max_by(F.struct("min_version", "max_version"), version_rank(SIGNATURE.payload)).alias("_now"))
+    low, high = F.col("_now.min_version"), F.col("_now.max_version")
+    number = lambda c: F.when(c.rlike(VERSION_NUMBER), c.try_cast("bigint"))
+    ranges = current.select("sid", number(low).alias("low"), F.when(high.isNull(), F.lit(NO_END)).otherwise(number(high)).alias("high"))
+    ranges = ranges.where("low <= high")
+
+    spans = pairs.join(relational.per_key_side(ranges), "sid").select("mid", "low", "high").distinct()
+    by_low = Window.partitionBy("mid").orderBy("low", "high")
+    reached = F.max("high").over(by_low.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("_starts", F.coalesce(F.col("low") > reached, F.lit(True)).cast("int"))
+    spans = spans.withColumn("_part", F.sum("_starts").over(by_low)).groupBy("mid", "_part").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+    def steps(rows: DataFrame, signature: int, sample: int) -> DataFrame:
+        ends = F.array(
+            *[F.struct(v.alias("version"), F.lit(n * signature).alias("signatures"), F.lit(n * sample).alias("samples"), F.lit(named).alias("named"))
+              for v, n, named in ((F.col("low"), 1, bool(signature)), (F.col("high") + 1, -1, False), (F.col("high"), 0, bool(signature)))]
+        )
+        return rows.select(F.inline(ends))
+
+    changes = steps(ranges, 1, 0).unionAll(steps(spans, 0, 1)).where(F.col("version") < NO_END)
+    each = changes.groupBy("version").agg(F.sum("signatures").alias("signatures"), F.sum("samples").alias("samples"), F.max("named").alias("named"))
+    return relational.running_totals(each, "version", ["signatures", "samples"]).where("named").drop("named")
+
+
+def protection_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many signatures apply to every product version and how many samples they detect."""
+    return protection(signatures(spark, data_dir), matched_pairs(links(spark, data_dir)))
+
+
 # --------------------------------------------------------------- orphans
 
 def orphan_link_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,3 +297,34 @@ SELECT export_batch, min(exported_at) AS exported_at, count(*) AS links, count(*
        count(*) FILTER (g) AS missing_signature, count(*) FILTER (s OR g) AS orphans, count(*) FILTER (s OR g) / count(*) AS orphan_share
 FROM l LEFT JOIN e ON e.link_id = l.id GROUP BY export_batch
 """
+
+PROTECTION_PER_VERSION_SQL = f"""
+WITH c AS ({_current("signatures", "sid", SIGNATURE.payload)}),
+r AS (SELECT sid, CAST(min_version AS BIGINT) AS low, CAST(coalesce(max_version, '{NO_END}') AS BIGINT) AS high FROM c
+      WHERE regexp_full_match(min_version, '[0-9]{{1,18}}') AND (max_version IS NULL OR regexp_full_match(max_version, '[0-9]{{1,18}}'))),
+a AS (SELECT * FROM r WHERE low <= high),
+v AS (SELECT low AS version FROM a UNION SELECT high FROM a WHERE high < {NO_END})
+SELECT version, count(DISTINCT a.sid) AS signatures, count(DISTINCT mid) AS samples
+FROM v JOIN a ON version BETWEEN low AND high LEFT JOIN ({_PAIRS}) p ON p.sid = a.sid GROUP BY version
+"""
+
+
+def _in_force(table: str, key: str, payload, value: str, at: str) -> str:
+    at_column = "CASE WHEN regexp_full_match(update_date, '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d') THEN try_cast(update_date AS TIMESTAMP) END"
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in payload)
+    return f"""SELECT l.id, l.mid, l.sid, v.{value} FROM l JOIN (SELECT *, {at_column} AS since FROM {table}) v ON v.{key} = l.{key}
+  WHERE {at} QUALIFY row_number() OVER (PARTITION BY l.id, l.mid, l.sid ORDER BY since DESC NULLS LAST, {", ".join(f"v.{o}" for o in order.split(", "))}) = 1"""
+
+
+_THEN = "since IS NULL AND exported_at IS NOT NULL OR since <= exported_at AT TIME ZONE 'UTC'"
+_SAME = "{0}.id = l.id AND {0}.mid IS NOT DISTINCT FROM l.mid AND {0}.sid = l.sid"
+DETECTIONS_AS_EXPORTED_SQL = f"""
+WITH l AS (SELECT DISTINCT id, mid, sid, exported_at FROM sample_signature_links
+           LEFT JOIN (SELECT link_id, min(exported_at) AS exported_at FROM link_exports GROUP BY 1) ON link_id = id),
+a AS ({_in_force("malware_samples", "mid", SAMPLE.payload, "status", _THEN)}),
+b AS ({_in_force("signatures", "sid", SIGNATURE.payload, "severity", _THEN)}),
+c AS ({_in_force("malware_samples", "mid", SAMPLE.payload, "status", "true")}),
+d AS ({_in_force("signatures", "sid", SIGNATURE.payload, "severity", "true")})
+SELECT l.id, l.mid, l.sid, exported_at, a.status, b.severity, c.status AS current_status, d.severity AS current_severity
+FROM l LEFT JOIN a ON {_SAME.format("a")} LEFT JOIN b ON {_SAME.format("b")} LEFT JOIN c ON {_SAME.format("c")} LEFT JOIN d ON {_SAME.format("d")}
+"""

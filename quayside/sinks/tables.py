@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.text import named_flags
 from quayside.session import run_folder
 from quayside.sources.files import read_parquet_glob
 
@@ -207,8 +208,42 @@ def _merge_buckets(
         return spark.table(table)
     stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
     both = stored.withColumn("_qs_src", F.lit(0)).unionByName(incoming.withColumn("_qs_src", F.lit(1)))
+    _replace_buckets(spark, table, _latest(both, [*keys, BUCKET], [*cols, BUCKET], rank))
+    return spark.table(table)
+
+
+def _replace_buckets(spark: SparkSession, table: str, rows: DataFrame) -> None:
     folder = run_folder(spark, "merge")
-    _latest(both, [*keys, BUCKET], [*cols, BUCKET], rank).write.parquet(folder)
+    rows.write.parquet(folder)
     spark.sql(f"ALTER TABLE {_q(table)} SET TBLPROPERTIES ('{PENDING_PROPERTY}' = '{folder}')")
     finish_merge(spark, table)
-    return spark.table(table)
+
+
+def sync_keyed_table(spark: SparkSession, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make a keyed table hold exactly ``rows`` (one for each key); returns what changed.
+
+    One row per changed key: ``change`` is ``inserted``, ``deleted`` or ``updated``, and
+    ``changed_columns`` lists the columns that differ after an update, in the order of
+    ``rows``.  NULL equals NULL.  Only buckets with a change are rewritten.  A second run
+    with the same rows reports and changes nothing.
+    """
+    finish_merge(spark, table)
+    buckets, values = key_buckets(spark, table), [c for c in rows.columns if c not in keys]
+    old = spark.table(table).select(*keys, F.struct(*values).alias("_old"))
+    both = old.join(rows.select(*keys, F.struct(*values).alias("_new")), list(keys), "full")
+    differ = named_flags([(c, ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))) for c in values])
+    updated = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    change = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "deleted").otherwise("updated")
+    compared = both.select(*keys, change.alias("change"), F.when(updated, differ).alias("changed_columns"))
+    folder = run_folder(spark, "changes")
+    compared.where("changed_columns is null or size(changed_columns) > 0").write.parquet(folder)
+    changes = spark.read.parquet(folder)
+
+    touched = [r[0] for r in changes.select(key_bucket(keys, buckets)).distinct().collect()]  # at most `buckets` ids
+    placed = rows.withColumn(BUCKET, key_bucket(keys, buckets)).where(F.col(BUCKET).isin(touched))
+    if touched:
+        _replace_buckets(spark, table, placed)
+        held = {r[0] for r in placed.select(BUCKET).distinct().collect()}
+        for bucket in set(touched) - held:  # all of its rows are gone
+            spark.sql(f"ALTER TABLE {_q(table)} DROP IF EXISTS PARTITION ({BUCKET} = {bucket})")
+    return changes

@@ -15,6 +15,8 @@ REPORTS = [
     (S.attribute_missing_families, S.ATTRIBUTE_MISSING_FAMILIES_SQL),
     (S.sample_detection_report, S.SAMPLE_DETECTION_REPORT_SQL),
     (S.orphan_link_trend, S.ORPHAN_LINK_TREND_SQL),
+    (S.protection_per_version, S.PROTECTION_PER_VERSION_SQL),
+    (S.detections_as_exported, S.DETECTIONS_AS_EXPORTED_SQL),
 ]
 
 
