@@ -15,7 +15,7 @@ from quayside.functions import numbers, times
 from quayside.operators import relational
 from quayside.plans.feeds import SAMPLE, SIGNATURE
 from quayside.plans.samples import family_key, links, samples, signatures, version_rank, version_time
-from quayside.session import run_database
+from quayside.session import run_database, run_folder
 from quayside.sinks.tables import replace_table
 from quayside.sources.tables import read_data_table
 
@@ -214,6 +214,43 @@ def protection_per_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return protection(signatures(spark, data_dir), matched_pairs(links(spark, data_dir)))
 
 
+# --------------------------------------------------------------- packages
+
+PACKAGE_SIZE = 100
+
+
+def select_package(pairs: DataFrame, size: int = PACKAGE_SIZE) -> DataFrame:
+    """Fill a package one signature at a time, next the one that adds the most samples (of equally
+    good ones the smallest text); it ends early when none adds any.
+
+    Samples with the same signatures count as one row with a number, so a choice needs no join:
+    rows that have a chosen signature drop out, and the others' numbers are added up by signature.
+    These rows are written once and read for every choice; one row a choice reaches the driver.
+    """
+    spark = pairs.sparkSession
+    kinds = pairs.groupBy("mid").agg(F.sort_array(F.collect_set("sid")).alias("sids"))
+    folder = run_folder(spark, "package")
+    kinds.groupBy("sids").agg(F.count(F.lit(1)).alias("n")).write.parquet(folder)
+    kinds = spark.read.parquet(folder).persist()
+    chosen: list[tuple] = []
+    while len(chosen) < size:
+        taken = F.lit([sid for _, sid, *_ in chosen]).cast("array<string>")
+        left = kinds.where(~F.arrays_overlap("sids", taken)).select(F.explode("sids").alias("sid"), "n")
+        best = left.groupBy("sid").agg(F.sum("n").alias("new")).orderBy(F.desc("new"), "sid").first()
+        if best is None:
+            break
+        chosen.append((len(chosen) + 1, best.sid, best.new, best.new + (chosen[-1][3] if chosen else 0)))
+    kinds.unpersist()
+    return spark.createDataFrame(chosen, "position int, sid string, new_samples bigint, detected_samples bigint")
+
+
+def signature_package_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the signatures for a size-limited package so that each adds the most samples not
+    yet detected."""
+    known = relational.per_key_side(signatures(spark, data_dir).select("sid").distinct())
+    return select_package(matched_pairs(links(spark, data_dir)).join(known, "sid", "left_semi"))
+
+
 # --------------------------------------------------------------- orphans
 
 def orphan_link_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import columns
-from quayside.plans.feeds import LINK, Feed, land
+from quayside.plans.feeds import FEEDS, LINK, Feed, land
 from quayside.session import run_instant
 from quayside.sources.files import DUMP_DIALECT, path_exists
 
@@ -92,6 +93,48 @@ def dedupe_link_stream(
     )
 
 
+def release_complete_links(
+    spark: SparkSession,
+    inbox: Mapping[str, str],
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append each distinct link to ``table_dir`` once, as soon as a sample with its mid and a
+    signature with its sid have arrived.
+
+    ``inbox`` maps the feeds' names to their dump folders, which fill in any order.  Waiting links
+    and the ids seen so far live in the state store, without a time limit, and survive a restart
+    with the checkpoint; for very large feeds use the RocksDB state store provider.
+    """
+    stream = lambda name: dump_stream(spark, FEEDS[name], inbox[name], max_files_per_trigger)
+    # The state's schema must not depend on which feed has new files, and Spark infers "never NULL"
+    # only where it sees rows; so keys are never NULL, and each side marks a missing id its own way.
+    key = lambda c, missing: F.coalesce(F.concat(F.lit("="), c), F.lit(missing))
+    mids = stream("sample").select(key("mid", "no sample").alias("_mid")).dropDuplicates()
+    sids = stream("signature").select(key("sid", "no signature").alias("_sid")).dropDuplicates()
+    links = stream("link").select("mid", "id", "sid").dropDuplicates()
+    links = links.select("*", key("mid", "none").alias("_wants_mid"), key("sid", "none").alias("_wants_sid"))
+    complete = links.join(mids, F.col("_wants_mid") == F.col("_mid")).join(sids, F.col("_wants_sid") == F.col("_sid"))
+    return (
+        complete.select("mid", "id", "sid")
+        .writeStream.format("parquet")
+        .option("path", table_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def link_release_state(spark: SparkSession, links: DataFrame, table_dir: str) -> DataFrame:
+    """Every distinct link row that has arrived, and whether it was released to ``table_dir``."""
+    keys = ["mid", "id", "sid"]
+    released = spark.read.schema("mid string, id string, sid string").parquet(table_dir).withColumn("_released", F.lit(True))
+    both = links.select(*keys).withColumn("_released", F.lit(False)).unionByName(released)
+    return both.groupBy(*keys).agg(F.max("_released").alias("released"))
+
+
 def ingest_new_dump_files(
     spark: SparkSession,
     feed: Feed,

@@ -51,3 +51,22 @@ def test_votes_less_the_usual_share(spark):
     assert [(r.mid, r.family, None if r.score is None else str(r.score)) for r in got.orderBy("mid").collect()] == [
         ("5", "b", "0.750000000"), ("6", None, None), ("7", None, None)
     ]
+
+
+@pytest.mark.parametrize("size", ["small_dir", "odd_dir"])
+def test_package_is_filled_greedily(spark, request, size):
+    data_dir = request.getfixturevalue(size)
+    known = {r.sid for r in S.signatures(spark, data_dir).collect()}
+    matched: dict[str, set] = {}
+    for r in S.links(spark, data_dir).collect():
+        if r.mid is not None and r.sid in known:
+            matched.setdefault(r.sid, set()).add(r.mid)
+    want, seen = [], set()
+    while len(want) < 100:
+        sid = min(matched, key=lambda s: (-len(matched[s] - seen), s))
+        new = len(matched[sid] - seen)
+        if not new:
+            break
+        seen |= matched[sid]
+        want.append((len(want) + 1, sid, new, len(seen)))
+    assert [tuple(r) for r in S.signature_package_selection(spark, data_dir).orderBy("position").collect()] == want

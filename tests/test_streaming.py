@@ -132,3 +132,31 @@ def test_hourly_counts_survive_a_stop_while_days_are_replaced(spark, scratch, mo
     stream_activities.merge_hourly_updates(spark, second, result)
     got = sorted((r.account_crm_id, r.meeting_rows) for r in stream_activities.read_hourly_counts(spark, result).collect())
     assert got == [("A", 5), ("B", 1)]
+
+
+@pytest.mark.parametrize("order", ["links first", "links last"])
+def test_links_wait_for_sample_and_signature(spark, scratch, order):
+    # made-up feeds; link 4 has no sample, link 5 no signature, link 6 no mid
+    links = [("m1", "1", "s1"), ("m2", "2", "s1"), ("m1", "3", "s2"), ("m9", "4", "s1"), ("m1", "5", "s9"), (None, "6", "s1")]
+    row = lambda feed, **own: [own.get(c, "x") for c in feed.payload]
+    waves = {
+        "link": [links[:3] + links[:1], links[2:] + [links[5]]],
+        "sample": [[row(feeds.SAMPLE, mid="m1"), row(feeds.SAMPLE, mid="m1", family="y")], [row(feeds.SAMPLE, mid="m2"), row(feeds.SAMPLE, mid="m1")]],
+        "signature": [[row(feeds.SIGNATURE, sid="s1")], [row(feeds.SIGNATURE, sid="s2"), row(feeds.SIGNATURE, sid="s1")]],
+    }
+    names = ["link", "sample", "signature"] if order == "links first" else ["signature", "sample", "link"]
+    inbox = {name: f"{scratch}/inbox/{name}" for name in names}
+    for folder in inbox.values():
+        os.makedirs(folder)
+    for k, name in enumerate(n for wave in (0, 1) for n in [(x, wave) for x in names]):
+        feed, wave = name
+        frame = spark.createDataFrame(waves[feed][wave], ", ".join(f"{c} string" for c in feeds.FEEDS[feed].payload))
+        file_sources.write_dump(frame, f"{scratch}/staged{k}", files=1)
+        _arrive([os.path.join(f"{scratch}/staged{k}", f) for f in os.listdir(f"{scratch}/staged{k}") if f.endswith(".csv")], inbox[feed])
+        if k % 2:
+            stream_feeds.release_complete_links(spark, inbox, f"{scratch}/released", f"{scratch}/ck").awaitTermination()
+    released = spark.read.parquet(f"{scratch}/released")
+    assert sorted(map(tuple, released.collect())) == sorted(links[:3])
+    state = stream_feeds.link_release_state(spark, spark.createDataFrame(links * 2, LINK_COLS), f"{scratch}/released").collect()
+    assert {r.id: r.released for r in state} == {"1": True, "2": True, "3": True, "4": False, "5": False, "6": False}
+    assert len(state) == 6
