@@ -7,8 +7,9 @@ follow each other more as in a random string, by the mean log-likelihood ratio o
 its transitions, is reported too.
 
 The models learn from labelled samples of the corpus itself: what the patterns find
-is random, other words and numbers are ordinary.  Both samples are bounded.  Everything
-runs on DataFrame functions.
+is random, other words, in either case, and numbers are ordinary.  Signs such as slashes
+and hyphens join both kinds, in paths and dates as in keys, so they say nothing.  Both
+samples are bounded.  Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ _QUICK = {"hex": r"[0-9a-f]{24,}", "access": r"AKIA[A-Z0-9]{16,}"}
 OTHER = r"[A-Za-z0-9+/_=-]{16,}"
 # whole words of letters or of digits; longer mixed strings could be either kind
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z_-]{6,}+|[0-9]{6,}+)(?![A-Za-z0-9+/_=-])"
-ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+SIGNS = "+/_=-"
+ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789" + SIGNS
 SAMPLE_DOCUMENTS = 2_000
-LEAST_RATIO = 0.5
+LEAST_RATIO = 0.3
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -81,9 +83,8 @@ def learn_ratios(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> list[flo
     """Log-likelihood ratio, random over ordinary, of every pair of characters.
 
     At most ``documents`` documents with a known secret and as many of all
-    documents are read, chosen by a hash of their ids.  A fifth of the random
-    model is uniform, so characters that the sample never joins may still follow
-    each other in a random string.
+    documents are read, chosen by a hash of their ids.  A fifth of each model is
+    uniform, since its sample never joins all characters that may follow each other.
     """
     texts = docs.where("text is not null").select(F.xxhash64("doc_id").alias("order"), "doc_id", "text")
     any_form = "|".join(f"(?:{_QUICK.get(k, p[0])})" for k, p in FORMS.items())
@@ -96,14 +97,18 @@ def learn_ratios(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> list[flo
             strings = F.transform(strings, lambda s: F.regexp_replace(s, r"[^A-Za-z0-9+/_=-]", ""))
         else:
             strings = F.regexp_extract_all(F.regexp_replace("text", any_form, " "), F.lit(ORDINARY), F.lit(0))
+            strings = F.concat(strings, F.transform(strings, F.upper))
         pairs = sample.select(F.explode(strings).alias("s")).where(F.length("s") > 5).select(F.explode(_transitions(F.col("s"))).alias("pair"))
         counts.append({r["pair"]: r["count"] for r in pairs.groupBy("pair").count().collect()})  # at most one row per pair
     size, ratios = len(ALPHABET), []
     for first in range(size):
         random, ordinary = ([c.get(first * size + k, 0) for k in range(size)] for c in counts)
-        for a, b in zip(random, ordinary):
-            likely = 0.8 * a / max(1, sum(random)) + (0.2 if sum(random) else 1.0) / size
-            ratios.append(math.log(likely) - math.log((b + 0.05) / (sum(ordinary) + 0.05 * size)))
+        for second, a, b in zip(ALPHABET, random, ordinary):
+            if second in SIGNS or ALPHABET[first] in SIGNS:
+                ratios.append(0.0)
+                continue
+            likely = [0.8 * n / max(1, sum(own)) + (0.2 if sum(own) else 1.0) / size for n, own in ((a, random), (b, ordinary))]
+            ratios.append(math.log(likely[0] / likely[1]))
     return ratios
 
 

@@ -43,3 +43,22 @@ def test_known_forms_and_random_strings(documents):
             assert not row.random
     assert [tuple(s)[::2] for s in next(r for r in found if r.doc_id == 906).random] == [(4, 36)]
     assert find_secrets(documents([])).count() == 0
+
+
+def test_ordinary_identifiers_are_left_alone(spark, data_root, documents):
+    # made-up paths, dates, numbers and constants against made-up keys, judged by a model of real text
+    rng = random.Random(12)
+    words = "docs reference python library json connection pool size max retry count user account report month total".split()
+    some = lambda n: [rng.choice(words) for _ in range(n)]
+    ordinary = ["docs/reference/python/library/json", "2024-01-02-15-30-00", "978-3-16-148410-0-12", "MAX_CONNECTION_POOL_SIZE_2"]
+    for _ in range(100):
+        ordinary += ["/".join(some(5)), "_".join(some(4)).upper(), "-".join(some(4)), f"{rng.randint(2000, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}_backup_{rng.choice(words)}"]
+    chars = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choice(chars) for _ in range(rng.randint(24, 44))) for _ in range(400)]
+    texts = {k: f"see {t} here" for k, t in enumerate(ordinary + keys)}
+    corpus = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    docs = corpus.unionByName(documents([(-1 - k, t) for k, t in texts.items()]).select("doc_id", "text"))
+    found = {-1 - r.doc_id for r in find_secrets(docs).where("doc_id < 0 and size(random) > 0").collect()}
+    assert not found & set(range(4))
+    assert len([k for k in found if k < len(ordinary)]) <= 0.01 * len(ordinary)
+    assert len([k for k in found if k >= len(ordinary)]) >= 0.95 * len(keys)
