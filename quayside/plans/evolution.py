@@ -16,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quayside.plans.schemas import concurrently, mapped_record, typed_empty_frame, collected_documents
+from quayside.plans.schemas import collected_documents, concurrently, mapped_record, typed_columns
 
 ADDED, SAME, RETYPED, ABSENT = "added", "same", "retyped", "absent"
 REPORT = "path string, table_name string, column_name string, change string, data_type string"
 
 
-def version_columns(spark: SparkSession, doc) -> tuple[str, list[T.StructField]] | None:
+def version_columns(doc) -> tuple[str, list[T.StructField]] | None:
     """Table name and columns of a schema document; None if it is invalid or names a
     column twice."""
     found = mapped_record(doc)
@@ -31,7 +31,7 @@ def version_columns(spark: SparkSession, doc) -> tuple[str, list[T.StructField]]
     names = [name.lower() for name in found[1].fieldNames()]
     if len(set(names)) < len(names):
         return None
-    return found[0], typed_empty_frame(spark, doc.content).schema.fields
+    return found[0], typed_columns(*found[1:]).fields
 
 
 def fold_version(table: list[T.StructField], version: list[T.StructField]) -> tuple[list[T.StructField], list[tuple[T.StructField, str]]]:
@@ -50,7 +50,7 @@ def fold_version(table: list[T.StructField], version: list[T.StructField]) -> tu
 def evolve_table(spark: SparkSession, table: str, columns: list[T.StructField]) -> None:
     """Create a table, or add the columns that it lacks at its end."""
     if not spark.catalog.tableExists(table):
-        spark.createDataFrame([], T.StructType(columns)).write.format("parquet").saveAsTable(table)
+        spark.catalog.createTable(table, source="parquet", schema=T.StructType(columns))
         return
     new = [T.StructField(f.name, f.dataType) for f in columns[len(spark.table(table).columns) :]]
     if new:
@@ -66,7 +66,7 @@ def evolve_tables(spark: SparkSession, root: str, database: str) -> DataFrame:
     """
     versions: dict[str, list[tuple]] = {}
     for doc in sorted(collected_documents(spark, root), key=lambda d: (d.modified_ms, d.path)):
-        found = version_columns(spark, doc)
+        found = version_columns(doc)
         if found:
             versions.setdefault(found[0].lower(), []).append((doc.path, *found))
 
