@@ -7,8 +7,9 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
-from quayside.plans.evolution import evolve_tables
+from quayside.plans.evolution import evolve_table, evolve_tables
 
 from conftest import rows_of
 
@@ -71,3 +72,12 @@ def test_rows_stay_and_read_null_in_new_columns(spark, scratch, database):
 
 def test_no_schemas(spark, scratch, database):
     assert evolve_tables(spark, scratch, database).count() == 0
+
+
+def test_new_table_takes_no_job(spark, database):
+    sc, group = spark.sparkContext, uuid.uuid4().hex
+    sc.setJobGroup(group, "counted")
+    evolve_table(spark, f"{database}.`made`", [T.StructField("id", T.LongType())])
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(sc.statusTracker().getJobIdsForGroup(group)) == 0
+    assert spark.table(f"{database}.made").dtypes == [("id", "bigint")]
