@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators import columns
+from quayside.operators import columns, relational
 from quayside.plans.feeds import FEEDS, LINK, Feed, land
 from quayside.session import run_instant
 from quayside.sources.files import DUMP_DIALECT, path_exists
 
 
 LEDGER = "file string, rows bigint, landed_at timestamp"
+LINK_KEYS = "mid string, id string, sid string"
 
 
 def dump_stream(spark: SparkSession, feed: Feed, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -103,25 +104,36 @@ def release_complete_links(
     """Append each distinct link to ``table_dir`` once, as soon as a sample with its mid and a
     signature with its sid have arrived.
 
-    ``inbox`` maps the feeds' names to their dump folders, which fill in any order.  Waiting links
-    and the ids seen so far live in the state store, without a time limit, and survive a restart
-    with the checkpoint; for very large feeds use the RocksDB state store provider.
+    ``inbox`` maps the feeds' names to their dump folders, which fill in any order.  Each
+    micro-batch first stores the keys that it brings as Parquet with the checkpoint; then all links
+    that have arrived and are not in the table yet meet all ids that have arrived, in ordinary
+    joins.  So links wait on disk, without a time limit, and not in the executors' memory.  A batch
+    that is repeated after a stop replaces its keys and adds only the links that the table lacks.
     """
-    stream = lambda name: dump_stream(spark, FEEDS[name], inbox[name], max_files_per_trigger)
-    # The state's schema must not depend on which feed has new files, and Spark infers "never NULL"
-    # only where it sees rows; so keys are never NULL, and each side marks a missing id its own way.
-    key = lambda c, missing: F.coalesce(F.concat(F.lit("="), c), F.lit(missing))
-    mids = stream("sample").select(key("mid", "no sample").alias("_mid")).dropDuplicates()
-    sids = stream("signature").select(key("sid", "no signature").alias("_sid")).dropDuplicates()
-    links = stream("link").select("mid", "id", "sid").dropDuplicates()
-    links = links.select("*", key("mid", "none").alias("_wants_mid"), key("sid", "none").alias("_wants_sid"))
-    complete = links.join(mids, F.col("_wants_mid") == F.col("_mid")).join(sids, F.col("_wants_sid") == F.col("_sid"))
+    arrived = f"{checkpoint_dir}/arrived"
+    wanted = {"link": LINK.payload, "sample": ["mid"], "signature": ["sid"]}
+    stream = lambda name: dump_stream(spark, FEEDS[name], inbox[name], max_files_per_trigger).select(
+        F.lit(name).alias("feed"), *[(F.col(c) if c in wanted[name] else F.lit(None).cast("string")).alias(c) for c in LINK.payload]
+    )
+    if not path_exists(spark, table_dir):
+        spark.createDataFrame([], LINK_KEYS).write.parquet(table_dir)
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("feed").parquet(f"{arrived}/batch={batch_id}")
+        rows = spark.read.schema(f"{LINK_KEYS}, feed string").parquet(arrived)
+        links, mids, sids = (rows.where(F.col("feed") == name).select(*wanted[name]) for name in wanted)
+        if any(part.isEmpty() for part in (mids, sids, links)):  # nothing can be complete yet
+            return
+        complete = links.join(relational.per_key_side(sids.distinct()), "sid", "left_semi")
+        complete = complete.join(relational.per_key_side(mids.distinct()), "mid", "left_semi").select(*LINK.payload).alias("complete")
+        released = spark.read.schema(LINK_KEYS).parquet(table_dir).alias("released")
+        known = [F.col(f"complete.{c}").eqNullSafe(F.col(f"released.{c}")) for c in LINK.payload]
+        complete.join(released, known, "left_anti").distinct().write.mode("append").parquet(table_dir)
+
     return (
-        complete.select("mid", "id", "sid")
-        .writeStream.format("parquet")
-        .option("path", table_dir)
+        stream("link").unionByName(stream("sample")).unionByName(stream("signature"))
+        .writeStream.foreachBatch(release)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -130,7 +142,7 @@ def release_complete_links(
 def link_release_state(spark: SparkSession, links: DataFrame, table_dir: str) -> DataFrame:
     """Every distinct link row that has arrived, and whether it was released to ``table_dir``."""
     keys = ["mid", "id", "sid"]
-    released = spark.read.schema("mid string, id string, sid string").parquet(table_dir).withColumn("_released", F.lit(True))
+    released = spark.read.schema(LINK_KEYS).parquet(table_dir).withColumn("_released", F.lit(True))
     both = links.select(*keys).withColumn("_released", F.lit(False)).unionByName(released)
     return both.groupBy(*keys).agg(F.max("_released").alias("released"))
 

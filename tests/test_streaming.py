@@ -160,3 +160,19 @@ def test_links_wait_for_sample_and_signature(spark, scratch, order):
     state = stream_feeds.link_release_state(spark, spark.createDataFrame(links * 2, LINK_COLS), f"{scratch}/released").collect()
     assert {r.id: r.released for r in state} == {"1": True, "2": True, "3": True, "4": False, "5": False, "6": False}
     assert len(state) == 6
+
+
+def test_released_links_stay_single_when_all_files_are_read_again(spark, scratch):
+    """Links wait on disk, not in streaming state, and a lost checkpoint repeats none of them."""
+    inbox = {name: f"{scratch}/again-{name}" for name in ("link", "sample", "signature")}
+    links = [("1", None, "7"), ("1", "2", "7"), ("1", "2", "7"), ("9", "3", "7")]
+    for feed, rows, schema in (("link", links, LINK_COLS), ("sample", [("1",)], "mid string"), ("signature", [("7",)], "sid string")):
+        frame = spark.createDataFrame(rows, schema)
+        columns = [c if c in frame.columns else F.lit("x").alias(c) for c in feeds.FEEDS[feed].payload]
+        file_sources.write_dump(frame.select(*columns), inbox[feed], files=1)
+    for k in range(2):
+        query = stream_feeds.release_complete_links(spark, inbox, f"{scratch}/again", f"{scratch}/again-ck{k}")
+        query.awaitTermination()
+        assert not any(p.stateOperators for p in query.recentProgress)
+        released = spark.read.parquet(f"{scratch}/again").select("mid", "id", "sid").collect()
+        assert sorted(map(str, map(tuple, released))) == ["('1', '2', '7')", "('1', None, '7')"]
