@@ -144,14 +144,23 @@ def version_values(rows: DataFrame, key: str, payload, value: str) -> DataFrame:
     return per.select(key, "since", F.col(f"_v.{value}").alias(value))
 
 
-def values_at(asked: DataFrame, versions: DataFrame, key: str, value: str, at: str) -> DataFrame:
-    """``(key, at, value)``: the value in force at each asked time, for distinct (key, at).
-
-    Each time meets the versions of its own key only, and the latest that had begun is kept, in one
-    aggregation, so a key with very many times is worked on by many tasks."""
-    begun = asked.join(relational.per_key_side(versions), key).where(F.col("since").isNull() | (F.col("since") <= F.col(at)))
-    latest = begun.groupBy(key, at).agg(F.max_by(F.struct(value), F.struct("since")).alias("_v"))
-    return latest.select(key, at, F.col(f"_v.{value}").alias(value))
+def with_value_at(asked: DataFrame, versions: DataFrame, key: str, value: str, at: str) -> DataFrame:
+    """Add the value in force at each row's time, and the latest one as ``current_<value>``.
+
+    Every version lasts until the next one of its key, so a row meets exactly one: that in force, or the
+    first one if none had begun or the row has no time.  One join serves both columns, and
+    the rows are dealt out by the key once."""
+    in_order = Window.partitionBy(key).orderBy(F.col("since").asc_nulls_first())
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    periods = versions.select(
+        F.col(key).alias("_key"), "since", F.lead("since").over(in_order).alias("_until"), F.col(value).alias("_then"),
+        (F.row_number().over(in_order) == 1).alias("_first"), F.last(value).over(whole).alias(f"current_{value}"),
+    )
+    time, since, until = F.col(at), F.col("since"), F.col("_until")
+    begun = since.isNull() | (since <= time)
+    meets = (begun & (until.isNull() | (time < until))) | (F.col("_first") & (time.isNull() | (time < since)))
+    met = asked.join(relational.per_key_side(periods), (F.col(key) == F.col("_key")) & meets, "left")
+    return met.select(*asked.columns, F.when(time.isNotNull() & begun, F.col("_then")).alias(value), f"current_{value}")
 
 
 def detections_as_exported(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,11 +172,7 @@ def detections_as_exported(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = ((samples, "mid", SAMPLE, "status"), (signatures, "sid", SIGNATURE, "severity"))
     for feed, key, layout, value in sides:
         versions = version_values(feed(spark, data_dir).where(F.col(key).isNotNull()), key, layout.payload, value)
-        asked = out.select(key, "_at").where(F.col(key).isNotNull() & F.col("_at").isNotNull()).distinct()
-        then = values_at(asked, versions, key, value, "_at")
-        now = versions.groupBy(key).agg(F.max_by(F.struct(value), F.struct("since")).alias("_v"))
-        now = now.select(key, F.col(f"_v.{value}").alias(f"current_{value}"))
-        out = out.join(relational.per_key_side(then), [key, "_at"], "left").join(relational.per_key_side(now), key, "left")
+        out = with_value_at(out, versions, key, value, "_at")
     return out.select("id", "mid", "sid", "exported_at", "status", "severity", "current_status", "current_severity")
 
 

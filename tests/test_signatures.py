@@ -53,6 +53,16 @@ def test_votes_less_the_usual_share(spark):
     ]
 
 
+def test_value_in_force_and_latest_value_come_from_one_join(spark):
+    versions = spark.createDataFrame([("k", None, "x"), ("k", 5, None), ("k", 9, "z"), ("late", 5, "y")], "key string, since int, status string")
+    asked = [("k", None), ("k", 4), ("k", 5), ("k", 8), ("k", 9), ("late", None), ("late", 4), ("late", 6), ("gone", 6), (None, 6)]
+    met = S.with_value_at(spark.createDataFrame(asked, "key string, at int"), versions, "key", "status", "at")
+    want = [None, "x", None, None, "z", None, None, "y", None, None]
+    latest = {"k": "z", "late": "y"}
+    assert sorted(map(tuple, met.collect()), key=repr) == sorted(((k, t, v, latest.get(k)) for (k, t), v in zip(asked, want)), key=repr)
+    assert met._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 @pytest.mark.parametrize("size", ["small_dir", "odd_dir"])
 def test_package_is_filled_greedily(spark, request, size):
     data_dir = request.getfixturevalue(size)
