@@ -74,30 +74,40 @@ def billionths(part: str, whole: str) -> Column:
     return F.expr(f"(2000000000 * cast({part} AS decimal(20,0)) + {whole}) div (2 * {whole})")
 
 
+ASKED_TOGETHER = 1_000  # samples of one signature that one task gives its votes to
+
+
 def attribute_families(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """A likely family for every sample (distinct mid) that has none.
 
     Each signature votes for the families of its samples, with their share among its samples less
     their share among all samples, so a signature that matches everything says little.  Votes are
     gathered once for each signature and added up for each sample.  Shares are whole billionths,
-    so the sums are exact and don't depend on their order.
+    so the sums are exact and don't depend on their order.  The samples of a common signature are
+    dealt out over several tasks, each with a copy of its votes.
     """
     named = rows.select("mid", F.nullif(family_key(), F.lit("")).alias("family")).where("mid is not null").distinct()
     has_family = named.where("family is not null")
-    known = relational.per_key_side(has_family.select("mid").distinct())
-    unnamed = relational.per_key_side(named.select("mid").distinct().join(known, "mid", "left_anti"))
+    known = relational.per_key_side(named.groupBy("mid").agg(F.max(F.col("family").isNotNull()).alias("known")))
+    unnamed = known.where("not known").select("mid")
 
-    total = known.agg(F.count(F.lit(1)).alias("all"))
+    total = known.agg(F.count_if("known").alias("all"))
     base = has_family.groupBy("family").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(total))  # one row
     base = base.select("family", billionths("n", "all").alias("base"))
 
+    matched = pairs.join(known, "mid")
+    voters = matched.groupBy("sid").agg(F.count_if("known").alias("all"), F.count_if(~F.col("known")).alias("asked")).where("all > 0 and asked > 0")
+    voters = relational.per_key_side(voters.select("sid", "all", F.ceil(F.col("asked") / ASKED_TOGETHER).cast("int").alias("parts")))
     votes = pairs.join(has_family, "mid").groupBy("sid", "family").agg(F.count(F.lit(1)).alias("n"))
-    voters = pairs.join(known, "mid", "left_semi").groupBy("sid").agg(F.count(F.lit(1)).alias("all"))
-    votes = relational.per_key_side(votes.join(voters, "sid").select("sid", "family", billionths("n", "all").alias("share")))
+    votes = votes.join(voters, "sid").select(
+        "sid", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "family", billionths("n", "all").alias("share")
+    )
 
-    asked = pairs.join(unnamed, "mid", "left_semi").join(relational.per_key_side(voters.select("sid")), "sid", "left_semi")
+    asked = matched.where("not known").join(voters, "sid").select("mid", "sid", F.pmod(F.xxhash64("mid"), "parts").cast("int").alias("part"))
     asked_of = relational.per_key_side(asked.groupBy("mid").agg(F.count(F.lit(1)).alias("signatures")))
-    summed = asked.join(votes, "sid").groupBy("mid", "family").agg(F.sum("share").alias("share"))
+    # Spark would merge or broadcast these rows, which are few and small, but each meets many votes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summed = asked.repartition(tasks, "sid", "part").join(votes.hint("merge"), ["sid", "part"]).groupBy("mid", "family").agg(F.sum("share").alias("share"))
     scored = summed.join(relational.per_key_side(base), "family").join(asked_of, "mid")
     score = F.col("share") - F.col("signatures") * F.col("base")
     best = scored.where(score > 0).groupBy("mid").agg(F.min(F.struct((-score).alias("lost"), "family")).alias("_best"))

@@ -53,6 +53,15 @@ def test_votes_less_the_usual_share(spark):
     ]
 
 
+def test_votes_for_the_samples_of_a_common_signature_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(S, "ASKED_TOGETHER", 7)
+    rows = [(f"n{k}", "a" if k % 4 else "b") for k in range(40)] + [("other", "b")] * 2 + [(f"u{k}", None) for k in range(100)]
+    pairs = [(m, "common") for m, _ in rows if m != "other"]
+    got = S.attribute_families(spark.createDataFrame(rows, "mid string, family string"), spark.createDataFrame(pairs, "mid string, sid string"))
+    assert {(r.family, str(r.score)) for r in got.collect()} == {("a", "0.018292683")}
+    assert got.count() == 100
+
+
 def test_value_in_force_and_latest_value_come_from_one_join(spark):
     versions = spark.createDataFrame([("k", None, "x"), ("k", 5, None), ("k", 9, "z"), ("late", 5, "y")], "key string, since int, status string")
     asked = [("k", None), ("k", 4), ("k", 5), ("k", 8), ("k", 9), ("late", None), ("late", 4), ("late", 6), ("gone", 6), (None, 6)]
