@@ -28,6 +28,7 @@ from quayside.operators import columns, relational
 from quayside.session import run_instant
 from quayside.sinks import files as file_sinks
 from quayside.sinks import tables as table_sinks
+from quayside.sources import dumps
 from quayside.sources import files as file_sources
 
 
@@ -130,7 +131,7 @@ def read_feed_dump(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> Dat
     groups: dict[tuple, list[str]] = {}
     for r in heads:
         groups.setdefault(tuple(r.columns), []).append(r.file)
-    reader = file_sources.read_dump_multiline if feed.multi_line else file_sources.read_dump
+    reader = dumps.read_large_dump if feed.multi_line else file_sources.read_dump
     parts = [columns.select_columns(reader(spark, files), feed.payload) for files in groups.values()]
     out = parts[0]
     for p in parts[1:]:
@@ -186,7 +187,7 @@ def land_signature_sample_links(spark: SparkSession, paths: Sequence[str], dst:
 
 def dump_to_parquet(spark: SparkSession, paths: Sequence[str], dst: str) -> DataFrame:
     """A multi-line dump to Parquet with header names and string values kept."""
-    file_sinks.write_parquet(file_sources.read_dump_multiline(spark, list(paths)), dst)
+    file_sinks.write_parquet(dumps.read_large_dump(spark, list(paths)), dst)
     return spark.read.parquet(dst)
 
 
